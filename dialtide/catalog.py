@@ -1,0 +1,86 @@
+"""Everything that can be run by name, for the command line and for schedulers."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from dialtide.plans.callbacks import facts, retries, summaries
+from dialtide.plans.calls import callers, cohort, handle_time, menus, phones
+from dialtide.plans.calls import volumes as call_volumes
+from dialtide.plans.orders import cancellations, contact_rates, customers
+from dialtide.plans.orders import volumes as order_volumes
+from dialtide.plans.quality import links, profiles
+from dialtide.plans.tickets import escalations, issues, resolution
+
+Task = Callable[..., DataFrame]
+
+
+def _by_name(*tasks: Task) -> dict[str, Task]:
+    return {task.__name__: task for task in tasks}
+
+
+REPORTS = _by_name(
+    facts.callback_requests,
+    facts.callback_dials,
+    facts.callback_call_context,
+    facts.callback_facts,
+    summaries.callback_funnel,
+    summaries.callback_turnaround,
+    summaries.attempts_to_connect,
+    summaries.callback_funnel_reconciliation,
+    summaries.callback_service_levels,
+    retries.callback_retry_yield,
+    retries.callback_chains,
+    order_volumes.orders_by_day,
+    order_volumes.orders_by_day_region,
+    order_volumes.orders_by_vehicle,
+    order_volumes.order_preview,
+    contact_rates.weekly_contact_rate,
+    contact_rates.weekly_contact_rate_excl_test,
+    contact_rates.contact_rate_subtotals,
+    contact_rates.order_support_footprint,
+    cancellations.driverless_orders,
+    cancellations.calls_per_cancelled_order,
+    customers.non_two_wheeler_customers,
+    customers.customer_retention_cohorts,
+    call_volumes.daily_call_volume,
+    call_volumes.queue_hourly_abandonment,
+    call_volumes.call_volume_spikes,
+    handle_time.handle_time_by_segment,
+    handle_time.agent_daily_scorecard,
+    handle_time.peak_concurrent_calls,
+    handle_time.approx_handle_time_quantiles,
+    menus.ivr_transit_paths,
+    menus.ivr_drop_outcomes,
+    menus.ivr_drop_summary,
+    menus.ivr_key_transitions,
+    cohort.cohort_calls_by_stage,
+    cohort.cohort_calls_by_stage_merged,
+    cohort.cohort_stage_totals,
+    cohort.cohort_calls_stage_filtered,
+    cohort.cohort_calls_ivr_split,
+    cohort.cohort_activity,
+    callers.repeat_contact_rate,
+    callers.top_calling_drivers,
+    callers.caller_identity_clusters,
+    phones.approx_rolling_callers,
+    phones.approx_frequent_phones,
+    issues.tickets_by_issue,
+    issues.tickets_by_raiser_issue,
+    issues.tickets_by_region,
+    issues.issue_pairs,
+    escalations.escalation_share,
+    escalations.escalation_percentages,
+    escalations.escalation_rate,
+    escalations.escalation_comments,
+    escalations.escalated_case_comments,
+    resolution.ticket_resolution,
+    resolution.ticket_sla_summary,
+    resolution.ticket_backlog_daily,
+    resolution.ticket_preceding_call,
+    links.link_integrity_audit,
+    links.sessions_without_legs,
+    links.ambiguous_dial_links,
+    profiles.caller_info_key_profile,
+    profiles.late_arrival_profile,
+)
