@@ -4,6 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from dialtide.jobs import callback_report, current_state, exports, extracts, landing
+from dialtide.models import callbacks as callback_models
+from dialtide.models import drivers, forecast, themes
+from dialtide.models import tickets as ticket_models
 from dialtide.plans.callbacks import facts, retries, summaries
 from dialtide.plans.calls import callers, cohort, handle_time, menus, phones
 from dialtide.plans.calls import volumes as call_volumes
@@ -11,6 +15,9 @@ from dialtide.plans.orders import cancellations, contact_rates, customers
 from dialtide.plans.orders import volumes as order_volumes
 from dialtide.plans.quality import links, profiles
 from dialtide.plans.tickets import escalations, issues, resolution
+from dialtide.streaming import callbacks as callback_streams
+from dialtide.streaming import calls as call_streams
+from dialtide.streaming import counts
 
 Task = Callable[..., DataFrame]
 
@@ -84,3 +91,40 @@ REPORTS = _by_name(
     profiles.caller_info_key_profile,
     profiles.late_arrival_profile,
 )
+
+JOBS = _by_name(
+    callback_report.callback_report_job,
+    callback_report.load_new_funnel_days,
+    callback_report.upsert_turnaround,
+    landing.land_call_responses,
+    landing.unified_call_legs,
+    landing.ingest_ticket_dump,
+    current_state.refresh_completed_orders,
+    exports.sorted_order_export,
+    extracts.extract_orders,
+    extracts.count_tickets_remotely,
+    extracts.parameterized_leg_query,
+)
+
+STREAMS = _by_name(
+    counts.stream_daily_call_volume,
+    counts.stream_escalation_windows,
+    call_streams.stream_enriched_responses,
+    call_streams.stream_session_state,
+    call_streams.stream_driver_episodes,
+    callback_streams.stream_callback_progress,
+    callback_streams.stream_abandoned_without_callback,
+)
+
+MODELS = _by_name(
+    callback_models.callback_connect_model,
+    callback_models.score_callbacks,
+    ticket_models.ticket_escalation_model,
+    ticket_models.score_tickets,
+    ticket_models.comment_issue_model,
+    themes.escalation_comment_themes,
+    forecast.call_volume_forecast,
+    drivers.driver_contact_segments,
+)
+
+TASKS = REPORTS | JOBS | STREAMS | MODELS

@@ -122,15 +122,18 @@ def upsert_turnaround(
     start: date = CALLBACK_START,
     as_of: date = AS_OF,
     campaign: str = CALLBACK_CAMPAIGN,
+    revisit_from: date | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Recompute a period's turnaround rows and correct the stored ones where late data moved them.
 
-    Only rows that differ are written, and days outside the period are not touched. ``change`` tells
-    readers what happened to a row since the first load: ``inserted``, ``updated`` or ``unchanged``.
+    Only rows that differ are written. ``change`` tells readers what happened to a row since the
+    first load: ``inserted``, ``updated`` or ``unchanged``. To leave settled days alone, give
+    ``revisit_from`` and not a later ``start``, which would also hide the legs stored before it.
     """
     keys = [*DIMENSIONS, "id", "hour"]
-    fresh = turnaround(CallbackFacts.read(spark, source, start, as_of, campaign))
+    revisited = (F.col("date") >= (revisit_from or start)) & (F.col("date") < as_of)
+    fresh = turnaround(CallbackFacts.read(spark, source, start, as_of, campaign)).where(revisited)
     baseline = fresh.withColumn("change", F.lit("unchanged"))
     path = target or new_folder(spark, "callback-turnaround")
     table = KeyedTable(spark, path, baseline.schema, keys, partition_by=["date"])
@@ -138,7 +141,7 @@ def upsert_turnaround(
         table.merge(baseline)
         return table.read()
 
-    stored = table.read().where((F.col("date") >= start) & (F.col("date") < as_of))
+    stored = table.read().where(revisited)
     waits = [name for name in fresh.columns if name not in keys]
     change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
     gone = F.col("new").isNull()

@@ -58,7 +58,7 @@ def driver_contact_segments(spark: SparkSession, source: Source, *, segments: in
     point = array_to_vector(F.array(*(F.log1p(name) for name in ACTIVITY)))
     distinct = drivers.groupBy(*ACTIVITY).count()
     size = distinct.count()
-    if size == 0:
+    if size < 2:
         return drivers.withColumn("segment", F.lit(0))
 
     laid_out = distinct.repartition(size // POINTS_PER_TASK + 1, *ACTIVITY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtide.operators.joins import lookup
-from dialtide.session import materialize
+from dialtide.session import materialize, scratch_tables
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -43,17 +43,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     paths are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). No
     neighbour list is ever collected, so a hub costs no more than its edges.
     """
-    merges: list[DataFrame] = []
-    edges = materialize(_simple(edges))
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = materialize(_simple(relabel(relabel(edges, "a", leaders), "b", leaders)))
+    with scratch_tables(edges.sparkSession) as store:
+        merges: list[DataFrame] = []
+        edges = store(_simple(edges))
+        while not edges.isEmpty():
+            leaders = store(_leaders(edges, seed=len(merges)))
+            merges.append(leaders)
+            edges = store(_simple(relabel(relabel(edges, "a", leaders), "b", leaders)))
 
-    components = edges.toDF("node", "component")
-    for leaders in reversed(merges):
-        components = relabel(leaders, "component", components)
-    return components.select("node", "component")
+        components = edges.toDF("node", "component")
+        for leaders in reversed(merges):
+            components = relabel(leaders, "component", components)
+        return materialize(components.select("node", "component"))
+
+
+def _jump(paths: DataFrame) -> DataFrame:
+    """Move each path that has not arrived at a root to the end of its ancestor's path."""
+    onward = paths.select(
+        F.col("id").alias("root_id"), F.struct("root_id", "depth", "arrived").alias("onward")
+    )
+    jumped = lookup(paths.where(~F.col("arrived")), onward, "root_id").select(
+        "id",
+        F.coalesce("onward.root_id", "root_id").alias("root_id"),
+        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+    )
+    return paths.where("arrived").unionByName(jumped)
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -67,15 +82,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("depth"),
         F.lit(False).alias("arrived"),
     )
-    while not paths.where(~F.col("arrived")).isEmpty():
-        onward = paths.select(
-            F.col("id").alias("root_id"), F.struct("root_id", "depth", "arrived").alias("onward")
-        )
-        jumped = lookup(paths.where(~F.col("arrived")), onward, "root_id").select(
-            "id",
-            F.coalesce("onward.root_id", "root_id").alias("root_id"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-            F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
-        )
-        paths = materialize(paths.where("arrived").unionByName(jumped))
-    return paths.drop("arrived")
+    with scratch_tables(links.sparkSession) as store:
+        while not paths.where(~F.col("arrived")).isEmpty():
+            paths = store(_jump(paths))
+        return materialize(paths.drop("arrived"))

@@ -78,12 +78,15 @@ def dense_rank(
 
     ``slice_by`` must never fall as ``order`` rises.
     """
-    within = Window.partitionBy(_SLICE).orderBy(F.asc_nulls_last(order))
-    sliced = _with_slice(rows, keys, slice_by).withColumn(
-        name, F.when(F.col(order).isNotNull(), F.dense_rank().over(within))
+    has_value = F.col(order).isNotNull()
+    sliced = _with_slice(rows.where(has_value), keys, slice_by).withColumn(
+        name, F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(order))
+    )
+    return (
+        _add_earlier_slices(sliced, keys, name, F.max(name))
+        .withColumn(name, F.col(name).cast("int"))
+        .unionByName(rows.where(~has_value), allowMissingColumns=True)
     )
-    ranked = _add_earlier_slices(sliced, keys, name, F.max(name))
-    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def top_per_key(

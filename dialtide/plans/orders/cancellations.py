@@ -9,7 +9,8 @@ from dialtide.functions.clock import local_week
 from dialtide.functions.numbers import rounded_ratio
 from dialtide.functions.periods import trailing_weeks
 from dialtide.functions.rules import cancel_attribution
-from dialtide.operators.joins import fan_out, keep_keys, split_join
+from dialtide.operators.intervals import explode_range
+from dialtide.operators.joins import keep_keys, split_join
 from dialtide.operators.ranking import latest_per_key
 from dialtide.plans.orders.selections import finished_orders, order_responses
 from dialtide.settings import AS_OF, CANCELLED, PLATFORM_CANCEL_REASONS
@@ -40,7 +41,9 @@ def driverless_orders(
             "reason_id",
         )
     )
-    return fan_out(orders, order_responses(spark, source), "id").select(*orders.columns)
+    counted = orders.join(order_responses(spark, source).groupBy("id").count(), "id", "left")
+    copies = F.coalesce("count", F.lit(1))
+    return explode_range(counted, F.lit(1), copies, "copy").select(*orders.columns)
 
 
 def calls_per_cancelled_order(

@@ -5,11 +5,11 @@ passed with ``--properties-file``. No address or credential appears in code.
 """
 
 import logging
-import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from time import sleep
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -90,7 +90,7 @@ class Database:
                 return land()
             except (Py4JJavaError, PySparkException) as error:
                 log.warning("Fetch %d of %d failed: %s", attempt, self.attempts, error)
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                sleep(self.first_pause_seconds * 2 ** (attempt - 1))
         return land()
 
     def exists(self, table: str) -> bool:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from dialtide.session import locate
 from dialtide.sources.schemas import no_rows
 
 LOAD, _WRITE, _DELETED = "_load", "_write", "_deleted"
@@ -39,7 +40,7 @@ class StoredTable:
 
     def loads(self) -> list[Load]:
         """The loads that make up the table, oldest first."""
-        files, pattern = self._locate(f"{self.path}/{LOAD}=*/{_WRITE}=*/{_MARKER}")
+        files, pattern = locate(self.spark, f"{self.path}/{LOAD}=*/{_WRITE}=*/{_MARKER}")
         folders = [marker.getPath().getParent().toString() for marker in files.globStatus(pattern)]
         current: list[Load] = []
         for load in sorted(map(_describe, folders)):
@@ -77,7 +78,7 @@ class StoredTable:
 
     def mark_complete(self, folder: str) -> None:
         """Make a written load visible, by creating one empty file."""
-        files, marker = self._locate(f"{folder}/{_MARKER}")
+        files, marker = locate(self.spark, f"{folder}/{_MARKER}")
         files.create(marker).close()
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -88,11 +89,6 @@ class StoredTable:
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         self.mark_complete(folder)
 
-    def _locate(self, path: str):
-        """Hadoop's file system and path objects, which reach wherever Spark itself can write."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
-
 
 def _describe(folder: str) -> Load:
     number, write = (part.split("=")[1] for part in folder.split("/")[-2:])

@@ -1,9 +1,13 @@
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from dialtide.session import CHECKPOINT_DIR, build_session
+from dialtide.sources.database import CONNECTION_PREFIX, Database
+from dialtide.sources.stored import StoredTable
 from tests.messy import messy_tables
 from tests.support import write_tables
 
@@ -45,9 +49,14 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +73,60 @@ def any_source(request) -> str:
 def tables(tmp_path_factory):
     """Builds a source folder from rows given by table name; the other tables are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def conf(spark):
+    """Sets session options that are otherwise unset, for the length of one test."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def connection(conf) -> str:
+    """The name of a new embedded database that lives in this process's memory."""
+    name = f"db_{uuid.uuid4().hex}"
+    conf({f"{CONNECTION_PREFIX}.{name}.url": f"jdbc:derby:memory:{name};create=true"})
+    return name
+
+
+@pytest.fixture
+def database(spark, connection) -> Database:
+    return Database.named(spark, connection)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Stops the enclosed job at its n-th load, when the files are written, and expects it to fail.
+
+    With a ``path``, only the loads of that table count.
+    """
+
+    @contextmanager
+    def stopping(count, error=Stopped, after_commit=False, path=None):
+        commit, seen = StoredTable.mark_complete, []
+
+        def commit_or_stop(table, folder):
+            seen.extend([folder] if path in (None, table.path) else [])
+            if len(seen) < count or after_commit:
+                commit(table, folder)
+            if len(seen) >= count:
+                raise Stopped(folder)
+
+        with monkeypatch.context() as patch, pytest.raises(error) as failure:
+            patch.setattr(StoredTable, "mark_complete", commit_or_stop)
+            yield failure
+
+    return stopping

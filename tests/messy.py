@@ -167,7 +167,7 @@ class _Maker(random.Random):
         }
 
 
-def messy_tables(seed: int) -> dict[str, list[dict]]:
+def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     make = _Maker(seed)
     reasons = {61: "Late", 62: "Late", 63: None, 68: "No driver", 70: "Unused"}
     vehicles = {95: "Truck", 96: "Truck", 97: "Bike", 98: None}
