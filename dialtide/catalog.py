@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dialtide.jobs import callback_report, current_state, exports, extracts, landing
+from dialtide.jobs import callback_report, current_state, exports, extracts, landing, layout
 from dialtide.models import callbacks as callback_models
 from dialtide.models import drivers, forecast, themes
 from dialtide.models import tickets as ticket_models
-from dialtide.plans.callbacks import facts, retries, summaries
+from dialtide.plans.callbacks import coverage, facts, retries, summaries
 from dialtide.plans.calls import callers, cohort, handle_time, menus, phones
 from dialtide.plans.calls import volumes as call_volumes
 from dialtide.plans.orders import cancellations, contact_rates, customers
@@ -34,8 +34,10 @@ REPORTS = _by_name(
     summaries.callback_funnel,
     summaries.callback_turnaround,
     summaries.attempts_to_connect,
-    summaries.callback_funnel_reconciliation,
-    summaries.callback_service_levels,
+    coverage.callback_funnel_all_requests,
+    coverage.callback_funnel_reconciliation,
+    coverage.callback_service_levels,
+    coverage.callback_time_to_connect,
     retries.callback_retry_yield,
     retries.callback_chains,
     order_volumes.orders_by_day,
@@ -89,6 +91,7 @@ REPORTS = _by_name(
     links.sessions_without_legs,
     links.ambiguous_dial_links,
     profiles.caller_info_key_profile,
+    profiles.queue_stage_agreement,
     profiles.late_arrival_profile,
 )
 
@@ -96,6 +99,7 @@ JOBS = _by_name(
     callback_report.callback_report_job,
     callback_report.load_new_funnel_days,
     callback_report.upsert_turnaround,
+    layout.lay_out_by_day,
     landing.land_call_responses,
     landing.unified_call_legs,
     landing.ingest_ticket_dump,

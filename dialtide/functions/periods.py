@@ -4,10 +4,12 @@ The offset to local time goes on the bounds and never on the column, so that the
 the file scan or the source database.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from dialtide.functions.clock import EPOCH, SECOND, timestamp_literal
 from dialtide.functions.numbers import as_column
@@ -33,24 +35,31 @@ def epoch_midnight(day: date) -> int:
 class Period:
     """From the local midnight that begins ``start`` to the one that begins ``end``.
 
-    A ``closed`` period includes that last instant, as the ticket and cost reports do.
+    A ``closed`` period includes that last instant, as the ticket and cost reports do. A period
+    without an ``end`` runs on for ever.
     """
 
     start: date
-    end: date
+    end: date | None = None
     closed: bool = False
 
     def contains(self, moment: Column | str) -> Column:
         """Whether a UTC timestamp lies in the period."""
-        return self._between(as_column(moment), midnight(self.start), midnight(self.end))
+        return self._between(as_column(moment), midnight)
 
     def contains_epoch(self, seconds: Column | str) -> Column:
         """Whether a time in epoch seconds lies in the period."""
-        low, high = epoch_midnight(self.start), epoch_midnight(self.end)
-        return self._between(as_column(seconds), low, high)
+        return self._between(as_column(seconds), epoch_midnight)
 
-    def _between(self, value: Column, low: Column | int, high: Column | int) -> Column:
-        return (value >= low) & (value <= high if self.closed else value < high)
+    def touches_day(self, day: Column | str) -> Column:
+        """Whether any instant of a local date lies in the period."""
+        return self._between(as_column(day), F.lit)
+
+    def _between(self, value: Column, bound: Callable[[date], Column | int]) -> Column:
+        begun = value >= bound(self.start)
+        if self.end is None:
+            return begun
+        return begun & (value <= bound(self.end) if self.closed else value < bound(self.end))
 
 
 def trailing_days(as_of: date, days: int, closed: bool = False) -> Period:

@@ -46,7 +46,7 @@ FINE_QUEUE_STAGES = (
     "accept_vicinity",
 )
 
-# For each first key in the drop menu, the last keys that end the path, and those that need no agent.
+# For each first key in the drop menu: the last keys that end a path, and those that need no agent.
 COMPLETE_PATHS = {"1": "123456", "2": "19"}
 SELF_SERVICE_PATHS = {"1": "1234", "2": "19"}
 
@@ -103,7 +103,7 @@ def order_relation(order_id: Column | str) -> Column:
 
 
 def order_status_label(status: Column | str) -> Column:
-    """The order's outcome as the callback reports see it: whatever is not completed is cancelled."""
+    """The order's outcome in the callback reports, where all but completed counts as cancelled."""
     code = as_column(status)
     return (
         F.when(code.isNull(), "NOR")

@@ -3,42 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtide.functions.clock import local_month
 from dialtide.operators.changes import differences
 from dialtide.operators.ranking import top_per_key
-from dialtide.plans.orders.selections import completed_orders
+from dialtide.plans.orders.selections import completed_orders, stored_completed_orders
 from dialtide.session import cached, new_folder
-from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, TIME, columns, conform
+from dialtide.sources.schemas import BIGINT, INT, TEXT, TIME, columns, conform
 from dialtide.sources.stored import KeyedTable
 from dialtide.sources.tables import Source
 
-COMPLETED_ORDERS = columns(
-    id=BIGINT,
-    customer_id=BIGINT,
-    order_id=TEXT,
-    vehicle_id=BIGINT,
-    month_start_date=DATE,
-    load_no=INT,
-)
 TICKET_STATES = columns(id=BIGINT, version=INT, status=TEXT, changed_at=TIME)
 
 
 def refresh_completed_orders(
     spark: SparkSession, source: Source, *, target: str | None = None
 ) -> DataFrame:
-    """Bring the stored table of completed orders, laid out by pickup month, in line with the source.
+    """Bring the stored table of completed orders, laid out by month, in line with the source.
 
     Orders are added, corrected and removed as needed, and only those are written. ``load_no`` is
     the number of the refresh that first wrote an order to its month.
     """
-    path = target or new_folder(spark, "completed-orders")
-    table = KeyedTable(spark, path, COMPLETED_ORDERS, ["id"], partition_by=["month_start_date"])
+    table = stored_completed_orders(spark, target or new_folder(spark, "completed-orders"))
     keys, values = ["id", "month_start_date"], ["customer_id", "order_id", "vehicle_id"]
-    fresh = (
-        completed_orders(spark, source)
-        .withColumn("month_start_date", local_month("picked_up_at"))
-        .select(*keys, *values)
-    )
+    fresh = completed_orders(spark, source).select(*keys, *values)
     load_no = F.coalesce("old.load_no", F.lit(table.last_load() + 1))
     gone = F.col("new").isNull()
     with cached(differences(table.read(), fresh, keys, values)) as changed:

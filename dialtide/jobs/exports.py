@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialtide.session import new_folder
+from dialtide.session import new_folder, shuffle_partitions
 from dialtide.sources.tables import Source, read_table
 
 # Spark numbers part files with five digits; beyond that, name order is no longer number order.
@@ -31,7 +31,7 @@ def sorted_order_export(
     in the order database. There are as many ``files`` as shuffle partitions unless stated.
     """
     folder = target or new_folder(spark, "sorted-orders")
-    files = min(files or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_FILES)
+    files = min(files or shuffle_partitions(spark), MAX_SORTED_FILES)
     order = [F.asc_nulls_last("geo_region_id"), F.desc_nulls_first("pickup_time"), F.asc("id")]
     orders = read_table(spark, source, "delivery_orders")
     orders.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(folder)

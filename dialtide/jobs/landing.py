@@ -71,7 +71,9 @@ def land_call_responses(
     )
 
 
-def unified_call_legs(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def unified_call_legs(
+    spark: SparkSession, source: Source, *, target: str | None = None
+) -> DataFrame:
     """Publish handled and abandoned legs as one table by day, marking each session's latest legs.
 
     A new leg can unseat one from any earlier day, so each run replaces the table.

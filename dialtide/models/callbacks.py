@@ -68,8 +68,9 @@ def request_examples(spark: SparkSession, source: Source) -> DataFrame:
         has_number=F.col("number").isNotNull(),
         answer_tenths=F.floor(10 * (answers + 1) / (dials + 2)),
     )
+    record = {"dials": F.sum, "answers": F.sum}
     return (
-        with_history(requests, callbacks, "number", "created_at", {"dials": F.sum, "answers": F.sum})
+        with_history(requests, callbacks, "number", "created_at", record)
         .join(own, "id", "left")
         .fillna(0, ["dials", "answers", "own_dials", "own_answers"])
         .select("id", "created_at", known.alias("traits"), "connected")
@@ -86,12 +87,13 @@ def callback_connect_model(
     examples = materialize(request_examples(spark, source).dropna(subset=["connected"]))
     earlier = F.col("created_at") < midnight(split)
     fitted = fit_odds(examples.where(earlier), "connected", model or new_folder(spark, "connect"))
-    return with_probability(examples.where(~earlier), fitted).select("id", "connected", "probability")
+    scored = with_probability(examples.where(~earlier), fitted)
+    return scored.select("id", "connected", "probability")
 
 
 def score_callbacks(
     spark: SparkSession, source: Source, *, model: str, since: date = AS_OF
 ) -> DataFrame:
-    """The chance that the first dial connects, by a stored model, for requests from ``since`` on."""
+    """By a stored model, the chance that the first dial connects, for requests from ``since``."""
     requests = request_examples(spark, source).where(F.col("created_at") >= midnight(since))
     return with_probability(requests, model).select("id", "probability")

@@ -44,7 +44,8 @@ def driver_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """The tightest of a few k-means runs, since one run can settle on a poor grouping."""
-    runs = (KMeans(k=segments, weightCol="count", seed=seed).fit(points) for seed in range(RESTARTS))
+    kmeans = KMeans(k=segments, weightCol="count")
+    runs = (kmeans.setSeed(seed).fit(points) for seed in range(RESTARTS))
     return min(runs, key=lambda model: model.summary.trainingCost)
 
 

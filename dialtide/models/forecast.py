@@ -28,10 +28,11 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
 
 
 def _shares(history: DataFrame, part: str) -> DataFrame:
+    share = safe_ratio("sessions", grand_total(history, "sessions"))
     return (
         history.groupBy(part)
         .agg(F.sum("sessions").alias("sessions"))
-        .select(part, safe_ratio("sessions", grand_total(history, "sessions")).alias(f"{part}_share"))
+        .select(part, share.alias(f"{part}_share"))
     )
 
 

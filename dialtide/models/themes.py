@@ -44,10 +44,10 @@ def _phrases(comments: DataFrame) -> DataFrame:
 def _whole_phrases(phrases: DataFrame) -> DataFrame:
     """Leave out the phrases that mostly occur as part of a longer one."""
     phrase, mentions, none = F.col("phrase"), F.col("mentions"), F.lit(0).cast("long")
-    parts = (F.slice(phrase, first, F.size(phrase) - 1) for first in (1, 2))
+    parts = (F.slice(phrase, first, F.size(phrase) - 1).alias("phrase") for first in (1, 2))
     claims = F.array(
         F.struct(phrase, mentions, none.alias("as_part")),
-        *(F.struct(p.alias("phrase"), none.alias("mentions"), mentions.alias("as_part")) for p in parts),
+        *(F.struct(part, none.alias("mentions"), mentions.alias("as_part")) for part in parts),
     )
     return (
         phrases.select("issue", F.inline(claims))
@@ -68,7 +68,7 @@ def escalation_comment_themes(
 ) -> DataFrame:
     """The ``count`` most mentioned phrases that set each issue's escalations apart from the others.
 
-    ``mentions`` counts the clauses that hold the phrase, and ``comments`` all comments on the issue.
+    ``mentions`` counts the phrase's occurrences, and ``comments`` all comments on the issue.
     ``lift`` is the phrase's rate per comment over its smoothed rate under all other issues; asking
     for ``min_lift`` removes the stock phrases that agents write everywhere.
     """

@@ -23,7 +23,7 @@ MAX_WEIGHTS = 1 << 24
 
 
 def case_examples(spark: SparkSession, source: Source) -> DataFrame:
-    """Each case that has details, with the ``traits`` known at its first, and if it ``escalated``."""
+    """Each case that has details: the ``traits`` known at the first, and if it ``escalated``."""
     first = F.min(F.struct("created_at", "id", "issue_v2", "order_stage_v2"))
     details = (
         read_table(spark, source, "sf_case_cc_details")
@@ -60,7 +60,8 @@ def ticket_escalation_model(
     examples = materialize(case_examples(spark, source))
     earlier = F.col("created_at") < midnight(split)
     fitted = fit_odds(examples.where(earlier), "escalated", model or new_folder(spark, "escalate"))
-    return with_probability(examples.where(~earlier), fitted).select("id", "escalated", "probability")
+    scored = with_probability(examples.where(~earlier), fitted)
+    return scored.select("id", "escalated", "probability")
 
 
 def score_tickets(

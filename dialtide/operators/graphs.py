@@ -38,16 +38,17 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with one node of its ``component``.
 
-    ``edges`` has the columns ``a`` and ``b``. Each pass merges every node into a pseudo-randomly
-    chosen leader nearby, which shrinks any graph by a constant factor on average, however long its
-    paths are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). No
-    neighbour list is ever collected, so a hub costs no more than its edges.
+    ``edges`` has the columns ``a`` and ``b``. In each pass every node picks a pseudo-random leader
+    nearby and merges into that leader's leader. This shrinks any graph by a constant factor on
+    average, however long its paths are (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). No neighbour list is ever collected, so a hub costs no more than its edges.
     """
     with scratch_tables(edges.sparkSession) as store:
         merges: list[DataFrame] = []
         edges = store(_simple(edges))
         while not edges.isEmpty():
-            leaders = store(_leaders(edges, seed=len(merges)))
+            nearest = _leaders(edges, seed=len(merges))
+            leaders = store(relabel(nearest, "component", nearest))
             merges.append(leaders)
             edges = store(_simple(relabel(relabel(edges, "a", leaders), "b", leaders)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dialtide.functions.clock import HOUR, MINUTE, from_epoch, micros
 from dialtide.functions.numbers import as_flag, floor_div
+from dialtide.session import shuffle_partitions
 
 RANGE_CHUNK = 1 << 20
 
@@ -23,12 +24,17 @@ def explode_range(
     return (
         rows.where(first <= last)
         .withColumn("_start", F.explode(F.sequence(first, last, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(rows.sparkSession))
         .withColumn(name, F.explode(F.sequence(start, F.least(start + (chunk - 1), last))))
         .drop("_start")
     )
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Turn counted rows back into that many copies each."""
+    return explode_range(rows, F.lit(1), times, "_copy").drop("_copy")
+
+
 def hourly_concurrency(spans: DataFrame, start: Column, end: Column) -> DataFrame:
     """Per clock hour that a span touches: ``hour_start``, ``peak`` overlap and ``busy_micros``.
 

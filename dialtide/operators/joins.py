@@ -3,8 +3,8 @@
 Spark splits an oversized join partition only if both inputs come straight from a shuffle, if no
 later step relies on the join's partitioning, and, in an outer join, only on the preserved side. A
 plain join to an aggregate on the join key meets none of this reliably, and sends the whole hot key
-to one task. The joins here add a second key, the *lane*, which makes both sides shuffle for the join
-alone. They carry no broadcast hints: Spark broadcasts a side once it has measured it as small.
+to one task. The joins here add a second key, the *lane*, which makes both sides shuffle for the
+join alone. They carry no broadcast hints: Spark broadcasts a side once it has measured it as small.
 """
 
 from collections.abc import Sequence

@@ -1,6 +1,6 @@
 """Callback requests, the dials made for them and the calls in which they were asked for."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from dialtide.functions import rules
 from dialtide.functions.clock import HOUR, SECOND, slot_of, time_bucket, to_epoch, to_local
 from dialtide.functions.numbers import as_flag
-from dialtide.functions.periods import Period, midnight
+from dialtide.functions.periods import Period
 from dialtide.functions.text import blank_to_null, phone_suffix, placeholder_id
+from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import fan_out, keep_keys, lookup, split_join
 from dialtide.operators.ranking import dense_rank
 from dialtide.session import materialize
@@ -79,16 +80,21 @@ class CallbackFacts:
         hour = slot_of("dialed_time_ist", HOUR)
         return dense_rank(self.dials, ["id"], "dialed_time_ist", hour, "call_rank")
 
-    def segments(self) -> DataFrame:
-        """The report segments of each call, with the number of its ``contexts`` in each.
+    def in_segments(self, rows: DataFrame, keep_incomplete: bool = False) -> DataFrame:
+        """Repeat ``rows`` under each report segment of their call.
 
-        A context without a city or a vehicle belongs to no segment.
+        ``context_rows`` is the number of context rows that the segment stands for. A call without
+        context, city or vehicle has no segment; ``keep_incomplete`` keeps its rows, with nulls.
         """
-        return (
-            self.contexts.dropna(subset=["city", "vehicle_id"])
-            .groupBy("source_id", *CONTEXT_DIMENSIONS)
-            .agg(F.count("*").alias("contexts"))
+        contexts = self.contexts
+        if not keep_incomplete:
+            contexts = contexts.where(F.col("city").isNotNull() & F.col("vehicle_id").isNotNull())
+        segments = contexts.groupBy("source_id", *CONTEXT_DIMENSIONS).count()
+        key_lists = self.key_lists.groupBy("source_id").agg(F.count("*").alias("key_lists"))
+        weighted = lookup(segments, key_lists, "source_id").withColumn(
+            "context_rows", F.col("count") * F.coalesce("key_lists", F.lit(1))
         )
+        return split_join(rows, weighted, "source_id", "left" if keep_incomplete else "inner", "id")
 
 
 def _links(spark: SparkSession, source: Source, requests: DataFrame) -> DataFrame:
@@ -102,8 +108,8 @@ def _links(spark: SparkSession, source: Source, requests: DataFrame) -> DataFram
 def _campaign_legs(spark: SparkSession, source: Source, start: date, campaign: str) -> DataFrame:
     """The campaign's legs from ``start`` on. There is no upper bound: dials follow requests."""
     return (
-        read_legs(spark, source)
-        .where((F.col("campaign_id") == campaign) & (F.col("created_at") >= midnight(start)))
+        read_legs(spark, source, Period(start))
+        .where(F.col("campaign_id") == campaign)
         .select(
             F.col("id").alias("disposed_call_id"),
             "system_disposition",
@@ -182,20 +188,16 @@ def callback_requests(
 ) -> DataFrame:
     """A period's callback requests, with their local time and the trip stage (``vicinity``)."""
     local = to_local("created_at")
-    return (
-        read_table(spark, source, "outbound_request_logs")
-        .where(Period(start, as_of).contains("created_at"))
-        .select(
-            "id",
-            "mobile",
-            "status",
-            "source_id",
-            time_bucket(local, SECOND).alias("requested_time_ist"),
-            to_epoch("created_at").alias("epoch_requested_time"),
-            local.cast("date").alias("date"),
-            F.hour(local).alias("hour"),
-            rules.request_stage("order_call_stage").alias("vicinity"),
-        )
+    return read_table(spark, source, "outbound_request_logs", Period(start, as_of)).select(
+        "id",
+        "mobile",
+        "status",
+        "source_id",
+        time_bucket(local, SECOND).alias("requested_time_ist"),
+        to_epoch("created_at").alias("epoch_requested_time"),
+        local.cast("date").alias("date"),
+        F.hour(local).alias("hour"),
+        rules.request_stage("order_call_stage").alias("vicinity"),
     )
 
 
@@ -255,15 +257,11 @@ def callback_facts(
     with nulls. ``flag`` marks requests that count as unique, ``attempted`` dials that rang, and
     ``connected_attempts`` repeats the rank of a dial that connected.
     """
-    facts = CallbackFacts.read(spark, source, start, as_of, campaign).snapshot()
-    link_key = F.struct("id", "disposed_call_id").alias("link")
-    dials = split_join(
-        _links(spark, source, facts.requests).select(link_key),
-        facts.ranked_dials().select(link_key, "*"),
-        "link",
-    )
-    contexts = fan_out(facts.contexts, facts.key_lists, "source_id")
-    return fan_out(fan_out(facts.requests, dials, "id"), contexts, "source_id").select(
+    facts = CallbackFacts.read(spark, source, start, as_of, campaign)
+    dials = replace(facts, dials=materialize(facts.dials)).ranked_dials()
+    distinct_rows = facts.in_segments(fan_out(facts.requests, dials, "id"), keep_incomplete=True)
+    repeats = F.coalesce("copies", F.lit(1)) * F.coalesce("context_rows", F.lit(1))
+    return repeat_rows(distinct_rows, repeats).select(
         "id",
         "mobile",
         "status",

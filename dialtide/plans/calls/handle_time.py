@@ -50,10 +50,10 @@ def handle_time_by_segment(
     A session's leg time counts once for each of its responses in the segment. Both sides are
     reduced to one row per session and multiplied, in place of pairing responses with legs.
     """
-    in_period = Period(start, end, closed=True).contains("created_at")
+    period = Period(start, end, closed=True)
     segments = _caller_segments()
 
-    responses = read_table(spark, source, "caller_responses").where(in_period)
+    responses = read_table(spark, source, "caller_responses", period)
     for table, role in (("delivery_orders", "order"), ("drivers", "driver")):
         vehicles = read_table(spark, source, table).select(
             F.col("id").alias(f"{role}_id"), F.col("vehicle_id").alias(f"{role}_vehicle")
@@ -61,8 +61,7 @@ def handle_time_by_segment(
         responses = lookup(responses, vehicles, f"{role}_id", spread_by="id")
     weights = responses.groupBy("customer_crt_id").agg(*filtered_counts(segments))
     times = (
-        read_legs(spark, source)
-        .where(in_period)
+        read_legs(spark, source, period)
         .groupBy("customer_crt_id")
         .agg(F.sum(_handle_ms()).cast(WIDE_INTEGER).alias("handle_ms"))
     )
@@ -107,7 +106,7 @@ def agent_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def peak_concurrent_calls(spark: SparkSession, source: Source) -> DataFrame:
-    """Per local hour, the most agent calls in progress at once and their total time, for staffing."""
+    """Per local hour, the most agent calls in progress at once and their time, for staffing."""
     start = epoch_micros(to_local("dialed_time"))
     end = start + rules.known_handle_ms() * MICROS_PER_MILLI
     return hourly_concurrency(read_table(spark, source, "disposed_calls"), start, end).select(

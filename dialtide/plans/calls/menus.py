@@ -33,9 +33,8 @@ def _driver_responses(spark: SparkSession, source: Source, menu: str) -> DataFra
 def _number_calls(calls: DataFrame) -> DataFrame:
     """Add each row's rank by ``call_id`` within its order, and the order's number of calls."""
     calls = materialize(calls.withColumn("call", F.struct("order_id", "call_id")))
-    ties = slice_by_range(
-        calls.groupBy("order_id", "call_id").count(), ["order_id", F.asc_nulls_last("call_id")], "part"
-    )
+    order = ["order_id", F.asc_nulls_last("call_id")]
+    ties = slice_by_range(calls.groupBy("order_id", "call_id").count(), order, "part")
     places = total_before(ties, ["order_id"], "call_id", "count", F.col("part"), "earlier")
     totals = calls.groupBy("order_id").agg(F.count("call_id").alias("total_attempts"))
     numbers = split_join(places, totals, "order_id").select(
@@ -144,7 +143,8 @@ def ivr_key_transitions(spark: SparkSession, source: Source) -> DataFrame:
     legs = read_table(spark, source, "abandoned_calls").where(F.col("dtmf_inputs").isNotNull())
     keys = F.array_remove(F.split("dtmf_inputs", ","), "")
     steps = F.arrays_zip(
-        F.array_prepend(keys, "START").alias("from_key"), F.array_append(keys, "END").alias("to_key")
+        F.array_prepend(keys, "START").alias("from_key"),
+        F.array_append(keys, "END").alias("to_key"),
     )
     leaving = F.sum("transitions").over(Window.partitionBy("ivr", "from_key"))
     return (

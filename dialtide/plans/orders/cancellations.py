@@ -9,7 +9,7 @@ from dialtide.functions.clock import local_week
 from dialtide.functions.numbers import rounded_ratio
 from dialtide.functions.periods import trailing_weeks
 from dialtide.functions.rules import cancel_attribution
-from dialtide.operators.intervals import explode_range
+from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import keep_keys, split_join
 from dialtide.operators.ranking import latest_per_key
 from dialtide.plans.orders.selections import finished_orders, order_responses
@@ -42,8 +42,7 @@ def driverless_orders(
         )
     )
     counted = orders.join(order_responses(spark, source).groupBy("id").count(), "id", "left")
-    copies = F.coalesce("count", F.lit(1))
-    return explode_range(counted, F.lit(1), copies, "copy").select(*orders.columns)
+    return repeat_rows(counted, F.coalesce("count", F.lit(1))).select(*orders.columns)
 
 
 def calls_per_cancelled_order(

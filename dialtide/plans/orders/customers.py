@@ -8,23 +8,35 @@ from pyspark.sql import functions as F
 from dialtide.functions.clock import local_week
 from dialtide.functions.numbers import safe_ratio
 from dialtide.functions.periods import epoch_midnight
-from dialtide.plans.orders.selections import completed_orders, order_responses
+from dialtide.plans.orders.selections import (
+    completed_orders,
+    order_responses,
+    stored_completed_orders,
+)
 from dialtide.settings import TWO_WHEELER
 from dialtide.sources.tables import Source
 
 
 def non_two_wheeler_customers(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2023, 2, 28)
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = date(2023, 2, 28),
+    stored: str | None = None,
 ) -> DataFrame:
-    """Customers who completed an order on a larger vehicle by the end of the ``cutoff`` month."""
-    next_month = (cutoff.replace(day=1) + timedelta(days=31)).replace(day=1)
-    return (
-        completed_orders(spark, source)
-        .where(F.col("pickup_time") < epoch_midnight(next_month))
-        .where(F.col("order_id").isNotNull() & (F.col("vehicle_id") != TWO_WHEELER))
-        .select("customer_id")
-        .distinct()
-    )
+    """Customers who completed an order on a larger vehicle by the end of the ``cutoff`` month.
+
+    With ``stored``, the orders come from the table that the refresh job keeps at that path.
+    """
+    if stored is None:
+        next_month = (cutoff.replace(day=1) + timedelta(days=31)).replace(day=1)
+        in_time = F.col("pickup_time") < epoch_midnight(next_month)
+        orders = completed_orders(spark, source).where(in_time)
+    else:
+        in_time = F.col("month_start_date") <= cutoff
+        orders = stored_completed_orders(spark, stored).read().where(in_time)
+    larger_vehicle = F.col("order_id").isNotNull() & (F.col("vehicle_id") != TWO_WHEELER)
+    return orders.where(larger_vehicle).select("customer_id").distinct()
 
 
 def customer_retention_cohorts(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtide.functions.clock import from_epoch
+from dialtide.functions.clock import from_epoch, local_month
 from dialtide.functions.periods import Period
 from dialtide.settings import CANCELLED, COMPLETED, ORDINARY_ORDER
+from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, columns
+from dialtide.sources.stored import KeyedTable
 from dialtide.sources.tables import Source, read_table
 
+STORED_COMPLETED_ORDERS = columns(
+    id=BIGINT,
+    customer_id=BIGINT,
+    order_id=TEXT,
+    vehicle_id=BIGINT,
+    month_start_date=DATE,
+    load_no=INT,
+)
+
 
 def finished_orders(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
     """Ordinary orders that were completed or cancelled, with ``picked_up_at`` as a UTC timestamp.
@@ -24,12 +35,19 @@ def finished_orders(spark: SparkSession, source: Source, period: Period | None =
 
 
 def completed_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """The finished orders that were completed and have not been deleted."""
-    return finished_orders(spark, source).where(
-        (F.col("status") == COMPLETED) & F.col("deleted_at").isNull()
+    """The finished orders that were completed and not deleted, with their local pickup month."""
+    return (
+        finished_orders(spark, source)
+        .where((F.col("status") == COMPLETED) & F.col("deleted_at").isNull())
+        .withColumn("month_start_date", local_month("picked_up_at"))
     )
 
 
+def stored_completed_orders(spark: SparkSession, path: str) -> KeyedTable:
+    """The table in which the refresh job keeps the completed orders, laid out by month."""
+    return KeyedTable(spark, path, STORED_COMPLETED_ORDERS, ["id"], ["month_start_date"])
+
+
 def order_responses(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """The responses that concern an order: that order's ``id``, and ``columns``."""
     return (

@@ -62,7 +62,7 @@ def orders_by_vehicle(
 
 
 def order_preview(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
-    """A first look at the order table that is the same every time: the orders with the lowest ids."""
+    """A first look at the order table that is the same every time: the lowest ids."""
     return (
         read_table(spark, source, "delivery_orders")
         .select(F.col("id").alias("order_id"), "geo_region_id", "vehicle_id", "pickup_time")

@@ -66,13 +66,11 @@ def link_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
 def sessions_without_legs(
     spark: SparkSession, source: Source, *, start: date = MONTH_START, end: date = MONTH_END
 ) -> DataFrame:
-    """A period's call sessions that have no leg at any date, and so are missing from handle time."""
-    responses = read_table(spark, source, "caller_responses").where(
-        Period(start, end, closed=True).contains("created_at")
-        & F.col("customer_crt_id").isNotNull()
-    )
+    """A period's sessions that have no leg at any date, and so are missing from handle time."""
+    responses = read_table(spark, source, "caller_responses", Period(start, end, closed=True))
+    in_sessions = responses.where(F.col("customer_crt_id").isNotNull())
     return (
-        exclude_keys(responses, read_legs(spark, source), "customer_crt_id")
+        exclude_keys(in_sessions, read_legs(spark, source), "customer_crt_id")
         .groupBy("customer_crt_id")
         .agg(
             F.count_distinct("id").alias("responses"), F.min("created_at").alias("first_created_at")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.functions.clock import elapsed_seconds, local_day
-from dialtide.functions.text import json_entries
+from dialtide.functions.numbers import as_flag, safe_ratio
+from dialtide.functions.rules import queue_stage_fine
+from dialtide.functions.text import json_entries, json_text
 from dialtide.operators.joins import union_all
 from dialtide.sources.tables import Source, read_table
 
@@ -34,6 +36,30 @@ def caller_info_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def queue_stage_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Per queue, how often the trip stage inferred from its name is the one recorded with the call.
+
+    The stage reports fall back on keywords where no stage was recorded, and keywords also match
+    inside words: ``north`` reads as ``nor``. Queues with a low ``agreement`` are being misread.
+    """
+    recorded = F.lower(F.trim(json_text("caller_info", "order_call_stage")))
+    inferred = queue_stage_fine("queue_name", "ivr", unknown_label="unknown")
+    stage, responses = F.col("stage"), F.col("responses")
+    return (
+        read_table(spark, source, "caller_responses")
+        .groupBy("queue_name", "ivr", recorded.alias("stage"))
+        .agg(F.count_distinct("id").alias("responses"))
+        .withColumn("inferred_stage", inferred)
+        .groupBy("queue_name", "inferred_stage")
+        .agg(
+            F.sum(responses).alias("responses"),
+            F.sum(responses * as_flag(stage.isNotNull())).alias("recorded"),
+            F.sum(responses * as_flag(stage == F.col("inferred_stage"))).alias("agreeing"),
+        )
+        .withColumn("agreement", safe_ratio("agreeing", "recorded"))
+    )
+
+
 def late_arrival_profile(
     spark: SparkSession, source: Source, *, late_seconds: int = 3600
 ) -> DataFrame:

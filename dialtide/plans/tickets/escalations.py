@@ -16,9 +16,7 @@ from dialtide.sources.tables import Source, read_table
 
 
 def _recent_details(spark: SparkSession, source: Source, as_of: date, days: int) -> DataFrame:
-    return read_table(spark, source, "sf_case_cc_details").where(
-        trailing_days(as_of, days, closed=True).contains("created_at")
-    )
+    return read_table(spark, source, "sf_case_cc_details", trailing_days(as_of, days, closed=True))
 
 
 def _count_details(details: DataFrame, *keys: str) -> DataFrame:
@@ -93,12 +91,9 @@ def escalated_case_comments(
     end: date = date(2023, 4, 4),
     threshold: int = 1000,
 ) -> DataFrame:
-    """Agents' comments on the issues escalated in more than ``threshold`` of a period's new cases."""
-    cases = (
-        read_table(spark, source, "sf_cases")
-        .where(Period(start, end, closed=True).contains("created_at"))
-        .select(F.col("id").alias("case_cc_id"))
-    )
+    """Agents' comments on issues escalated in more than ``threshold`` of a period's new cases."""
+    period = Period(start, end, closed=True)
+    cases = read_table(spark, source, "sf_cases", period).select(F.col("id").alias("case_cc_id"))
     details = read_table(spark, source, "sf_case_cc_details").where(is_escalated())
     escalations = split_join(details, cases, "case_cc_id", "left_semi")
     return _comments_on_heavy_issues(escalations, "case_cc_id", threshold)

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from dialtide import settings
 from dialtide.functions.clock import (
@@ -22,11 +21,11 @@ from dialtide.operators.history import with_history
 from dialtide.operators.joins import split_join, union_all
 from dialtide.operators.percentiles import group_percentiles
 from dialtide.operators.ranking import top_per_key
-from dialtide.sources.schemas import BIGINT, INT, TEXT, columns, conform
+from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, columns, conform
 from dialtide.sources.tables import Source, read_table
 
 TICKET_COUNTS = columns(
-    month=DateType(),
+    month=DATE,
     geo_region_name=TEXT,
     order_stage_v2=TEXT,
     issue_v2=TEXT,
@@ -66,8 +65,7 @@ def ticket_resolution(
         .agg(F.count("*").alias("entries"))
     )
     counts = (
-        read_table(spark, source, "sf_cases")
-        .where(Period(start, end, closed=True).contains("created_at"))
+        read_table(spark, source, "sf_cases", Period(start, end, closed=True))
         .withColumn("month", local_month("created_at"))
         .withColumns(resolution_flags(elapsed_seconds("created_at", "closed_at")))
         .join(entries, "id", "left")
@@ -109,7 +107,8 @@ def ticket_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
     """
     region = "geo_region_name"
     opened_on = local_day("created_at")
-    closed_on = F.when(F.col("closed_at").isNotNull(), F.greatest(local_day("closed_at"), opened_on))
+    stamped_on = local_day("closed_at")
+    closed_on = F.when(stamped_on < opened_on, opened_on).otherwise(stamped_on)
     spans = (
         read_table(spark, source, "sf_cases")
         .groupBy(region, opened_on.alias("opened_on"), closed_on.alias("closed_on"))
@@ -138,7 +137,7 @@ def ticket_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ticket_preceding_call(spark: SparkSession, source: Source, *, hours: int = 24) -> DataFrame:
-    """Every ticket with the last call about its order in the ``hours`` up to its opening, if any."""
+    """Every ticket with the last call, if any, about its order in the ``hours`` before it."""
     numbers = read_table(spark, source, "delivery_orders").select(
         F.col("id").alias("order_id"), F.col("order_id").alias("crn")
     )

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +31,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -67,9 +73,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that cuts a loop's lineage by writing a table, valid until the block ends.
 
-    A checkpoint inherits its plan's size estimate, which each pass of a self-join raises to a higher
-    power until planning stalls. A written table has its true size. The tables go into a new folder
-    of their own, and only that folder is removed afterwards.
+    A checkpoint inherits its plan's size estimate, which each pass of a self-join raises to a
+    higher power until planning stalls. A written table has its true size. The tables go into a new
+    folder of their own, and only that folder is removed afterwards.
     """
     folder = new_folder(spark, "scratch")
 

@@ -151,7 +151,9 @@ class Database:
         low, high = self._scan(bounds).first()
         if low is None:
             return self._scan(relation)
-        return self._scan(relation, partitionColumn=column, lowerBound=f"{low}", upperBound=f"{high}")
+        return self._scan(
+            relation, partitionColumn=column, lowerBound=str(low), upperBound=str(high)
+        )
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         merged = {**DEFAULT_OPTIONS, **self.options, "dbtable": table}

@@ -44,7 +44,7 @@ def read_fields(spark: SparkSession, folder: str, schema: StructType) -> DataFra
         multiLine="true",
         enforceSchema="false",
         columnNameOfCorruptRecord=BROKEN_RECORD,
-        # An empty field is always null. Naming a text that never occurs keeps "" from being null too.
+        # An empty field is always null. Naming a text that never occurs keeps "" from being so too.
         nullValue=uuid.uuid4().hex,
     ).csv(folder, texts)
 

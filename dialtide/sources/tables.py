@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialtide.functions.periods import Period
 from dialtide.sources.schemas import SCHEMAS, check_schema, conform
 
+# An optional partition column of the source tables: the local date of ``created_at``.
+STORED_ON = "stored_on"
+
 
 class TableReader(Protocol):
     """A place that holds tables by name, such as a catalog schema or a database."""
@@ -33,15 +37,28 @@ def _as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return source[name] if isinstance(source, Mapping) else source.read(name)
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A source table with its declared columns and types."""
+def read_table(
+    spark: SparkSession, source: Source, name: str, created_in: Period | None = None
+) -> DataFrame:
+    """A source table with its declared columns and types, or the part stored in a period.
+
+    Where the table is partitioned by ``stored_on``, only the period's partitions are read.
+    """
+    schema = SCHEMAS[name]
     if isinstance(source, str | PathLike):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
-    return conform(_as_stored(spark, source, name), SCHEMAS[name])
+        rows = spark.read.schema(schema).parquet(table_path(source, name))
+    else:
+        rows = _as_stored(spark, source, name)
+    found = rows.schema
+    if created_in is not None:
+        rows = rows.where(created_in.contains("created_at"))
+        if STORED_ON in found.names:
+            rows = rows.where(created_in.touches_day(STORED_ON))
+    return rows if found == schema else conform(rows, schema)
 
 
 def read_checked(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """As :func:`read_table`, but a missing or retyped column is an error and not nulls or a cast."""
+    """As :func:`read_table`, but a missing or retyped column is an error, not nulls or a cast."""
     rows = _as_stored(spark, source, name)
     check_schema(name, rows.schema)
     return conform(rows, SCHEMAS[name])
@@ -60,8 +77,9 @@ def stack_legs(disposed: DataFrame, abandoned: DataFrame) -> DataFrame:
     return handled.unionByName(given_up.select(*handled.columns))
 
 
-def read_legs(spark: SparkSession, source: Source) -> DataFrame:
-    """All call legs; see :func:`stack_legs`."""
+def read_legs(spark: SparkSession, source: Source, created_in: Period | None = None) -> DataFrame:
+    """All call legs, or those stored in a period; see :func:`stack_legs`."""
     return stack_legs(
-        read_table(spark, source, "disposed_calls"), read_table(spark, source, "abandoned_calls")
+        read_table(spark, source, "disposed_calls", created_in),
+        read_table(spark, source, "abandoned_calls", created_in),
     )

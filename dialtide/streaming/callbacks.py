@@ -149,7 +149,8 @@ def stream_abandoned_without_callback(
     def apply(new: DataFrame, load: int) -> None:
         new_calls = _of_kind(new, "call", *calls.columns)
         new_requests = _of_kind(new, "request", *requests.columns)
-        known_requests = within_range(log_once(log, new_requests, load), new_calls, "slot", margin=1)
+        history = log_once(log, new_requests, load)
+        known_requests = within_range(history, new_calls, "slot", margin=1)
         listed_calls = within_range(table.read(), new_requests, "slot", margin=1)
         table.merge(
             upserts=_mark_covered(new_calls, known_requests).where(~F.col("covered")),

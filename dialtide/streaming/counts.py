@@ -32,8 +32,9 @@ def stream_daily_call_volume(
     The stream's state knows which sessions each count has seen, so a batch only adds the new ones.
     """
     table = KeyedTable(spark, target or new_folder(spark, "daily-volume"), DAILY_VOLUME, ["day"])
+    caller = F.col("caller_type")
     counted_in = F.array(
-        *(F.when(F.col("caller_type").isin(*types), name) for name, types in VOLUME_MEASURES.items())
+        *(F.when(caller.isin(*types), name) for name, types in VOLUME_MEASURES.items())
     )
     sightings = (
         read_stream(spark, source, "caller_responses", batch_bytes)

@@ -24,11 +24,14 @@ _STATE_ON_DISK = {
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int) -> DataFrame:
-    """A table of a source folder as a stream of its files, with the declared schema."""
+    """A table of a source folder as a stream of its files, at any depth and of any age."""
     # Given as a pattern, the table may be a single file as well as a folder of files.
     pattern = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True)
+        .parquet(pattern)
+    )
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which exposes any reliance on the session's zone."""
+    """A session in a zone with daylight saving, to expose any reliance on the session's zone."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "dialtide-tests",

@@ -26,8 +26,13 @@ MENUS = [
     "Transit", "accept_vicinity_no_waypoint", "ivr_null", "",
 ]
 DISPOSITIONS = ["CONNECTED", "CONNECTED", "connected", "BUSY", "CALL_HANGUP", "CALL_DROP", "FAILED"]
-KEY_LISTS = ["", "1", "2", "1,4", "1,6", "1,3,7", "2,9", "2,", ",,", "11,*,#", " 1,1", "NoDTMFFound"]
-ISSUES = ["Fare", "Fare", "fare", "Delay", "Fare;Delay", "App; Fare", "App;;App", ";", "", "Zoë;App"]
+KEY_LISTS = [
+    "", "1", "2", "1,4", "1,6", "1,3,7", "2,9", "2,", ",,", "11,*,#", " 1,1", "NoDTMFFound",
+]
+ISSUES = [
+    "Fare", "Fare", "fare", "Delay", "Fare;Delay", "App; Fare", "App;;App", ";", "", "Zoë;App",
+]
+ORIGINS = ["disposed", "disposed", "abandoned", "abandoned", "other"]
 ACTIONS = ["Escalate To Ops", "Called;ESCALATE TO city", "Escalate  To Ops", "Escalated", ""]
 COMMENTS = ['said "late", twice', "line one\nline two", "back\\slash", "  पैसे कट गए ", "", None]
 
@@ -129,7 +134,7 @@ class _Maker(random.Random):
         return {
             "outbound_request_log_id": self.key(120) or 2,
             "disposition_id": self.key(300),
-            "disposition_type": self.maybe("disposed", "disposed", "abandoned", "abandoned", "other"),
+            "disposition_type": self.maybe(*ORIGINS),
         }
 
     def case(self, number: int) -> dict:

@@ -21,6 +21,7 @@ from dialtide.jobs.exports import sorted_order_export
 from dialtide.jobs.extracts import parameterized_leg_query
 from dialtide.jobs.landing import ingest_ticket_dump, land_call_responses, unified_call_legs
 from dialtide.plain_sql import statement
+from dialtide.plans.orders.customers import non_two_wheeler_customers
 from dialtide.sources.schemas import SCHEMAS, SchemaMismatch
 from dialtide.sources.tables import read_table
 from dialtide.sources.warehouse import FolderWarehouse
@@ -85,7 +86,8 @@ def test_late_rows_correct_the_published_turnaround(spark, messy, tmp_path, stop
     early = {name: read_table(spark, messy, name) for name in SCHEMAS}
     for name in ("caller_responses", "disposed_calls"):
         early[name] = early[name].where(F.col("created_at") < midnight(date(2023, 3, 30)))
-    first = {row[:11]: row[11:-1] for row in rows_of(upsert_turnaround(spark, early, target=target))}
+    published = rows_of(upsert_turnaround(spark, early, target=target))
+    first = {row[:11]: row[11:-1] for row in published}
     with stop_at(1):
         upsert_turnaround(spark, messy, target=target)
 
@@ -168,7 +170,8 @@ def test_completed_orders_follow_their_source(spark, tables, tmp_path):
     ]
     refresh_completed_orders(spark, tables(delivery_orders=[done] * 4), target=str(tmp_path))
     for _ in range(2):
-        table = refresh_completed_orders(spark, tables(delivery_orders=changed), target=str(tmp_path))
+        source = tables(delivery_orders=changed)
+        table = refresh_completed_orders(spark, source, target=str(tmp_path))
         assert rows_of(table, "id", "vehicle_id", "month_start_date", "load_no") == [
             (1, 97, march, 1),
             (3, None, march, 1),
@@ -178,6 +181,12 @@ def test_completed_orders_follow_their_source(spark, tables, tmp_path):
     assert not list(tmp_path.glob("_load=3/**/*.parquet"))
 
 
+def test_the_customer_list_can_be_read_from_the_stored_orders(spark, messy, empty, tmp_path):
+    refresh_completed_orders(spark, messy, target=str(tmp_path))
+    customers = non_two_wheeler_customers(spark, empty, stored=str(tmp_path))
+    assert_matches_statement(customers, messy, "non_two_wheeler_customers")
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 0)])
 def test_the_highest_ticket_version_wins_in_any_order(spark, tmp_path, order):
     early, late = datetime(2023, 2, 1), datetime(2023, 3, 1)
@@ -194,7 +203,8 @@ def test_the_highest_ticket_version_wins_in_any_order(spark, tmp_path, order):
 
 def test_exported_files_follow_the_order_by_name(spark, sample, tmp_path):
     target = str(tmp_path / "export")
-    places = rows_of(sorted_order_export(spark, sample, target=target, files=12), "sort_position", "id")
+    exported = sorted_order_export(spark, sample, target=target, files=12)
+    places = rows_of(exported, "sort_position", "id")
     files = sorted(Path(target).glob("*.parquet"))
     in_files = [key for file in files for key in pq.read_table(file)["id"].to_pylist()]
     assert len(files) == 12 and places == list(enumerate(in_files, 1))

@@ -45,7 +45,9 @@ def detail(comment, issue, **values):
         (ticket_escalation_model, score_tickets, "escalated", "escalation_outcomes", 0.80),
     ],
 )
-def test_a_classifier_ranks_held_out_rows(spark, sample, tmp_path, train, score, label, outcomes, least):
+def test_a_classifier_ranks_held_out_rows(
+    spark, sample, tmp_path, train, score, label, outcomes, least
+):
     path = str(tmp_path / "model")
     scored = train(spark, sample, model=path)
     assert_matches_statement(scored.drop("probability"), sample, outcomes)
@@ -58,7 +60,10 @@ def test_a_classifier_ranks_held_out_rows(spark, sample, tmp_path, train, score,
 
 @pytest.mark.parametrize(
     ("train", "outcomes"),
-    [(callback_connect_model, "first_dial_outcomes"), (ticket_escalation_model, "escalation_outcomes")],
+    [
+        (callback_connect_model, "first_dial_outcomes"),
+        (ticket_escalation_model, "escalation_outcomes"),
+    ],
 )
 def test_a_classifier_scores_every_messy_row(spark, messy, train, outcomes):
     scored = train(spark, messy)
@@ -120,7 +125,8 @@ def test_the_forecast_covers_the_week_and_ignores_the_future(spark, any_source):
 
     responses = read_table(spark, any_source, "caller_responses")
     past = {"caller_responses": responses.where(F.col("response_ts") < midnight(TRAINING_END))}
-    assert [value for _, _, value in rows_of(call_volume_forecast(spark, past))] == pytest.approx(values)
+    blind = [value for _, _, value in rows_of(call_volume_forecast(spark, past))]
+    assert blind == pytest.approx(values)
 
 
 def test_the_forecast_continues_steady_growth(spark, tables):

@@ -31,13 +31,15 @@ def rng():
 
 def test_joins_return_what_plain_joins_do(spark, rng):
     left = spark.createDataFrame([(rng.choice(KEYS), n) for n in range(40)], "key string, n int")
-    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", None), (None, 4)], "key string, m int")
+    matches = [("hot", 1), ("hot", 2), ("a", None), (None, 4)]
+    right = spark.createDataFrame(matches, "key string, m int")
     assert_rows(joins.split_join(left, right, "key"), left.join(right, "key").collect())
     outer = left.join(right, "key", "left").collect()
     assert_rows(joins.lookup(left, right, "key", spread_by="n"), outer)
     assert_rows(joins.fan_out(left, right, "key"), outer)
     assert_rows(joins.keep_keys(left, right, "key"), left.join(right, "key", "semi").collect())
-    assert_rows(joins.exclude_keys(left, right, "key", "n"), left.join(right, "key", "anti").collect())
+    unmatched = left.join(right, "key", "anti").collect()
+    assert_rows(joins.exclude_keys(left, right, "key", spread_by="n"), unmatched)
 
 
 def test_fallback_lookup_keeps_the_nulls_of_a_matching_primary_row(spark):
@@ -76,7 +78,8 @@ def test_total_before_across_sampled_ranges(spark, rng, conf):
     conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [*sorted(["", "é", *(f"call-{n}" for n in range(60))]), None]
     weights = {(rng.choice(KEYS), rng.choice(texts)): rng.randint(1, 5) for _ in range(200)}
-    frame = spark.createDataFrame([(*k, w) for k, w in weights.items()], "key string, text string, w int")
+    rows = [(*key, weight) for key, weight in weights.items()]
+    frame = spark.createDataFrame(rows, "key string, text string, w int")
     parts = ranking.slice_by_range(frame, ["key", F.asc_nulls_last("text")], "part")
     assert parts.where("key = 'hot'").select("part").distinct().count() > 1
 
@@ -89,14 +92,16 @@ def test_total_before_across_sampled_ranges(spark, rng, conf):
 
 
 def test_latest_per_key_keeps_ties(spark):
-    frame = spark.createDataFrame([("s", 1, "a"), ("s", 2, "b"), ("s", 2, "c")], "key string, t int, leg string")
+    rows = [("s", 1, "a"), ("s", 2, "b"), ("s", 2, "c")]
+    frame = spark.createDataFrame(rows, "key string, t int, leg string")
     assert rows_of(ranking.latest_per_key(frame, ["key"], "t"), "leg") == [("b",), ("c",)]
 
 
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
 def test_weighted_percentiles_are_exact(spark, rng, slice_width):
     percents = [0, 10, 50, 95, 99, 100]
-    rows = [(rng.choice(KEYS), rng.choice([None, *range(-30, 30)]), rng.randint(1, 3)) for _ in range(150)]
+    choices = [None, *range(-30, 30)]
+    rows = [(rng.choice(KEYS), rng.choice(choices), rng.randint(1, 3)) for _ in range(150)]
     rows += [("single", 5, 1), ("blank", None, 2)]
     groups = defaultdict(list)
     for key, value, weight in rows:
@@ -183,13 +188,15 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark, rng):
 
     odd_edges = [(5000, 5000), (None, 1), (1, 0), (1, 0)]
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges + odd_edges, "a long, b long"))):
+    graph = spark.createDataFrame(edges + odd_edges, "a long, b long")
+    for node, component in rows_of(connected_components(graph)):
         found[component].append(node)
     assert sorted(found.values()) == sorted(sorted(group) for group in set(members.values()))
 
 
 def test_roots_of_a_deep_chain_and_a_bushy_tree(spark, rng):
-    parents = {n: n - 1 for n in range(1, 300)} | {n: rng.randrange(1000, n) for n in range(1001, 1100)}
+    parents = {n: n - 1 for n in range(1, 300)}
+    parents |= {n: rng.randrange(1000, n) for n in range(1001, 1100)}
 
     def climb(node, depth=0):
         return climb(parents[node], depth + 1) if node in parents else (node, depth)

@@ -48,7 +48,11 @@ def one_callback(tables):
 
     def build(*dials, order_id=1, mobile="0000000001"):
         legs = [
-            {"campaign_id": "38", "system_disposition": outcome, "dialed_time": ASKED + timedelta(seconds=wait)}
+            {
+                "campaign_id": "38",
+                "system_disposition": outcome,
+                "dialed_time": ASKED + timedelta(seconds=wait),
+            }
             for wait, outcome in dials
         ]
         response = {"customer_crt_id": "s", "caller_type": 2, "caller_info": '{"user_city": "A"}'}
@@ -93,7 +97,8 @@ def test_later_connections_are_hidden_unless_the_first_dial_connected(spark, one
 
 
 def test_attempt_percentiles_interpolate_and_then_cut_down(spark, one_callback):
-    source = one_callback((30, "CONNECTED"), (4000, "BUSY"), (4000, "FAILED"), (90_000, "CONNECTED"))
+    tied_second_dials = [(4000, "BUSY"), (4000, "FAILED")]
+    source = one_callback((30, "CONNECTED"), *tied_second_dials, (90_000, "CONNECTED"))
     found = dict(rows_of(attempts_to_connect(spark, source), "percentile", "connected_attempts"))
     assert found == {
         **{f"percentil_{percent}": 1 for percent in (10, 20, 30, 40)},
@@ -114,7 +119,8 @@ def test_class_averages_count_all_sessions_of_the_order(spark, tables):
         {"order_id": 1, "customer_crt_id": session, "caller_info": f'{{"channel": "{channel}"}}'}
         for session, channel in {"a": "inbound", "b": "outbound", "c": "outbound"}.items()
     ]
-    report = weekly_contact_rate(spark, tables(delivery_orders=[order()] * 2, caller_responses=responses))
+    source = tables(delivery_orders=[order()] * 2, caller_responses=responses)
+    report = weekly_contact_rate(spark, source)
     names = ["avg_inbound_enquires", "avg_non_ivr_enquires", "perc_orders_with_inbound_calls"]
     assert rows_of(report, *names) == [(3.0, None, 0.5)]
 
@@ -134,7 +140,8 @@ def test_calls_per_cancelled_order_counts_only_orders_with_a_call(spark, tables)
         disposed_calls=[{"id": 1, "customer_crt_id": "s"}],
         abandoned_calls=[{"id": 1, "customer_crt_id": "s"}, {"id": 2, "customer_crt_id": "s"}],
     )
-    assert rows_of(calls_per_cancelled_order(spark, source)) == [(None, date(2023, 3, 27), 1, 2, 2.0)]
+    report = calls_per_cancelled_order(spark, source)
+    assert rows_of(report) == [(None, date(2023, 3, 27), 1, 2, 2.0)]
 
 
 def test_an_abandoned_session_lowers_the_average_handle_time(spark, tables):
@@ -214,8 +221,12 @@ def test_phones_link_accounts_only_through_sessions_that_have_an_account(spark,
     phones = {"a": [1, 2], "b": [2], "c": [3], "d": [3], "nobody": [3, 4], "e": [4], "silent": []}
     callers = [("a", 9), ("b", 10), ("c", 10), ("d", 11), ("e", 12), ("silent", 13), ("silent", 14)]
     source = tables(
-        caller_responses=[{"customer_crt_id": s, "caller_type": 1, "driver_id": d} for s, d in callers],
-        disposed_calls=[{"customer_crt_id": s, "phone": f"{n:010d}"} for s in phones for n in phones[s]],
+        caller_responses=[
+            {"customer_crt_id": s, "caller_type": 1, "driver_id": driver} for s, driver in callers
+        ],
+        disposed_calls=[
+            {"customer_crt_id": s, "phone": f"{n:010d}"} for s in phones for n in phones[s]
+        ],
     )
     assert rows_of(caller_identity_clusters(spark, source)) == [
         ("driver:10", "driver:10", 3),
@@ -247,7 +258,9 @@ def test_orders_may_come_from_another_source_than_tickets(spark, tables):
     assert rows_of(joined, "tickets", "fcr", "vehicle_id") == [(1, 0, 97)]
 
 
-@pytest.mark.parametrize(("report", "default"), [(escalation_comments, 500), (escalated_case_comments, 1000)])
+@pytest.mark.parametrize(
+    ("report", "default"), [(escalation_comments, 500), (escalated_case_comments, 1000)]
+)
 def test_comments_come_in_order_of_issue(spark, messy, report, default):
     comments = report(spark, messy, threshold=1)
     assert_matches_sql(comments, messy, statement(report.__name__).replace(f"> {default}", "> 1"))

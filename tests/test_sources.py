@@ -99,8 +99,9 @@ def test_a_keyed_table_shows_the_newest_version(spark, frame, tmp_path, max_load
 
 def test_a_dump_returns_every_text_unchanged(spark, tmp_path):
     # Awkward texts made up for the test.
-    texts = [None, "", " ", '""', '"', 'a"b', ",", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
-    texts += [" padded ", "\ttab", "#hash", "null", "\\N", "पैसे 🚚", "﻿mark", "a\0b", "x" * 50_000]
+    texts = [None, "", " ", '""', '"', 'a"b', ",", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
+    texts += ["\r", " padded ", "\ttab", "#hash", "null", "\\N", "पैसे 🚚", "﻿mark", "a\0b"]
+    texts.append("x" * 50_000)
     schema = columns(note=TEXT, id=BIGINT, at=TIME, last=TEXT)
     rows = [(text, n, datetime(2023, 3, 12, 2, 30, 0, n), text) for n, text in enumerate(texts)]
     rows.append((None, None, None, None))
@@ -117,7 +118,8 @@ def test_a_dump_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_a_stored_query_takes_key_sets_of_any_size(spark, tables):
-    source = tables(disposed_calls=[{"campaign_id": "38"}] * 3, abandoned_calls=[{"campaign_id": "38"}])
+    leg = {"campaign_id": "38"}
+    source = tables(disposed_calls=[leg] * 3, abandoned_calls=[leg])
 
     def legs(*keys):
         leg_ids = spark.createDataFrame([(key,) for key in keys], "key long")

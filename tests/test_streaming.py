@@ -85,7 +85,8 @@ def test_shuffled_arrivals_with_stops_before_and_after_a_commit(inbox, messy, st
 def test_a_late_response_fuses_two_episodes(inbox):
     def response(minute, session):
         at = NOON + timedelta(minutes=minute)
-        return {"id": minute, "caller_type": 1, "driver_id": 1, "response_ts": at, "customer_crt_id": session}
+        caller = {"caller_type": 1, "driver_id": 1}
+        return {"id": minute, **caller, "response_ts": at, "customer_crt_id": session}
 
     inbox.deliver(caller_responses=[response(0, "a"), response(60, "a"), response(91, None)])
     assert rows_of(inbox.run(stream_driver_episodes), "responses") == [(1,)] * 3
@@ -97,7 +98,8 @@ def test_a_late_response_fuses_two_episodes(inbox):
 
 
 def test_a_late_request_withdraws_a_listed_call(inbox):
-    dialed, grace, instant = NOON + timedelta(minutes=7), timedelta(minutes=10), timedelta(microseconds=1)
+    dialed = NOON + timedelta(minutes=7)
+    grace, instant = timedelta(minutes=10), timedelta(microseconds=1)
     asked = {"a": dialed - instant, "b": dialed, "c": dialed + grace, "d": dialed + grace + instant}
     calls = [{"customer_crt_id": s, "call_type": "inbound", "dialed_time": dialed} for s in asked]
     inbox.deliver(abandoned_calls=calls, outbound_request_logs=[])
