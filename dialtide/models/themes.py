@@ -7,40 +7,60 @@ from dialtide.functions import rules
 from dialtide.functions.numbers import safe_ratio
 from dialtide.functions.text import json_text, words
 from dialtide.operators.aggregates import grand_total
-from dialtide.operators.joins import split_join
+from dialtide.operators.joins import exclude_keys, split_join
 from dialtide.operators.ranking import top_per_key
 from dialtide.session import materialize
 from dialtide.settings import COMMENT_KEY
 from dialtide.sources.tables import Source, read_table
 
 NO_ISSUE = "(no issue)"
-CLAUSE_END = r"[.,;:!?।\n]+| - "
+CLAUSE_END = r"[.,;:!?।\n]+\s*| - "
 
 # A theme is a phrase of this many words.
 SHORTEST, LONGEST = 2, 8
 
-# A phrase gives way to a longer one that accounts for this share of its mentions.
+# A phrase gives way to a longer one that accounts for ABSORBING_SHARE of its mentions. A longer one
+# that accounts for less than VARIANT_SHARE of a theme is only a variant of that theme.
 ABSORBING_SHARE = 0.8
+VARIANT_SHARE = 0.25
+
+
+def _with_runs(rows: DataFrame, word_list: str, name: str) -> DataFrame:
+    """Repeat each row for every run of its words that is long and short enough to be a theme."""
+    size, length = F.size(word_list), F.col("length")
+    return (
+        rows.where(size >= SHORTEST)
+        .withColumn("length", F.explode(F.sequence(F.lit(SHORTEST), F.least(size, F.lit(LONGEST)))))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), size - length + 1)))
+        .withColumn(name, F.slice(word_list, F.col("first"), length))
+    )
 
 
 def _phrases(comments: DataFrame) -> DataFrame:
     """Per issue, the mentions of every run of words within a clause. Equal clauses are cut once."""
-    size = F.size("words")
-    return (
-        comments.withColumn(
-            "clause", F.explode(F.array_distinct(F.split(F.lower("comment"), CLAUSE_END)))
-        )
+    split = F.array_distinct(F.split(F.lower("comment"), CLAUSE_END))
+    clauses = (
+        comments.withColumn("clause", F.explode(split))
         .groupBy("issue", "clause")
         .agg(F.sum("comments").alias("mentions"))
         .withColumn("words", words("clause"))
-        .where(size >= SHORTEST)
-        .withColumn("length", F.explode(F.sequence(F.lit(SHORTEST), F.least(size, F.lit(LONGEST)))))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), size - F.col("length") + 1)))
-        .groupBy("issue", F.slice("words", F.col("first"), F.col("length")).alias("phrase"))
+    )
+    return (
+        _with_runs(clauses, "words", "phrase")
+        .groupBy("issue", "phrase")
         .agg(F.sum("mentions").alias("mentions"))
     )
 
 
+def _without_variants(themes: DataFrame) -> DataFrame:
+    """Leave out the themes that merely add some words to a far more common theme."""
+    cores = themes.select("issue", F.col("phrase").alias("run"), F.col("mentions").alias("of_run"))
+    variants = split_join(_with_runs(themes, "phrase", "run"), cores, ["issue", "run"]).where(
+        F.col("mentions") < F.col("of_run") * VARIANT_SHARE
+    )
+    return exclude_keys(themes, variants, ["issue", "phrase"])
+
+
 def _whole_phrases(phrases: DataFrame) -> DataFrame:
     """Leave out the phrases that mostly occur as part of a longer one."""
     phrase, mentions, none = F.col("phrase"), F.col("mentions"), F.lit(0).cast("long")
@@ -96,6 +116,7 @@ def escalation_comment_themes(
         .where((F.col("lift") >= min_lift) | (F.col("elsewhere") == 0))
         .withColumn("theme", F.array_join("phrase", " "))
     )
-    return top_per_key(themes, ["issue"], [F.desc("mentions"), "theme"], count, "place").select(
+    distinct = _without_variants(materialize(themes))
+    return top_per_key(distinct, ["issue"], [F.desc("mentions"), "theme"], count, "place").select(
         "issue", "place", "theme", "mentions", "comments", "lift"
     )

@@ -5,6 +5,7 @@ SELECT r.id, k.disposition_id AS disposed_call_id, l.system_disposition,
        right(l.phone, 10) AS phone
 FROM {{callback_requests}} r
 JOIN outbound_call_dispositions k ON k.outbound_request_log_id = r.id
-LEFT JOIN {{all_legs}} l
-  ON l.id = k.disposition_id AND l.campaign_id = '38'
- AND l.created_at + INTERVAL 330 MINUTE >= '2023-03-01'
+LEFT JOIN (
+    SELECT * FROM {{all_legs}}
+    WHERE campaign_id = '38' AND created_at + INTERVAL 330 MINUTE >= '2023-03-01'
+) l ON l.id = k.disposition_id

@@ -168,11 +168,14 @@ def test_themes_are_whole_phrases_peculiar_to_an_issue(spark, tables):
         *[detail("Second contact: toll was added", " fare")] * 4,
         *[detail("Second contact. " + "filler " * 3000 + ". Driver came late", "Delay")] * 5,
         *[detail("Second contact: solved on the call", "Delay", actions_taken_v2="Refund")] * 9,
+        *[detail("Second contact: app crashed", "App")] * 12,
+        *[detail("Second contact: says app crashed", "App")] * 3,
         detail(None, None),
     ]
     themes = escalation_comment_themes(spark, tables(sf_case_cc_details=details))
     found = rows_of(themes.where(~F.col("theme").contains("filler")), "issue", "theme", "mentions")
     assert found == [
+        ("app", "app crashed", 15),
         ("delay", "driver came late", 5),
         ("fare", "charged twice for one trip", 6),
         ("fare", "toll was added", 4),
