@@ -224,8 +224,8 @@ def callback_call_context(
 ) -> DataFrame:
     """The calls in which callbacks were asked for: city, menu, caller, order, vehicle and keys."""
     requests = callback_requests(spark, source, start=start, as_of=as_of)
-    contexts = call_contexts(spark, source, requests)
-    return fan_out(contexts, _key_lists(spark, source, requests), "source_id").select(
+    key_lists = materialize(_key_lists(spark, source, requests))
+    return fan_out(call_contexts(spark, source, requests), key_lists, "source_id").select(
         "source_id",
         "order_id",
         "driver_id",

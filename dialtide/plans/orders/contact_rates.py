@@ -28,9 +28,6 @@ def _contact_rates(spark: SparkSession, source: Source, orders: DataFrame) -> Da
         local_week("picked_up_at").alias("order_week"),
         rules.cancel_attribution("status", "cancel_reason_id").alias("status"),
     )
-    responses = order_responses(spark, source, "customer_crt_id", "ivr", "caller_info").where(
-        F.col("customer_crt_id").isNotNull()
-    )
 
     direct = F.col("ivr") == NO_MENU
     inbound, outbound = F.col("channel") == "inbound", F.col("channel") == "outbound"
@@ -43,7 +40,8 @@ def _contact_rates(spark: SparkSession, source: Source, orders: DataFrame) -> Da
         "non_ivr_outbound_": direct & outbound,
     }
     calls = (
-        split_join(responses, orders.select("id"), "id", "left_semi")
+        order_responses(spark, source, "customer_crt_id", "ivr", "caller_info")
+        .where(F.col("customer_crt_id").isNotNull())
         .withColumn("channel", json_text("caller_info", "channel"))
         .groupBy("id")
         .agg(

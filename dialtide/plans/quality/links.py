@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.functions.periods import Period
-from dialtide.operators.joins import exclude_keys, split_join, union_all
+from dialtide.operators.joins import split_join, union_all
 from dialtide.settings import CALLBACK_CAMPAIGN, MONTH_END, MONTH_START
 from dialtide.sources.tables import Source, read_legs, read_table
 
@@ -43,9 +43,11 @@ def _audit(spark: SparkSession, source: Source, link: Link) -> DataFrame:
     known = union_all(
         *(read_table(spark, source, table).select(link.key) for table in link.targets)
     ).select(F.col(link.key).alias("value"), F.lit(True).alias("known"))
+    if link.key != "id" or len(link.targets) > 1:
+        known = known.distinct()
     orphan = value.isNotNull() & F.col("known").isNull()
     return (
-        used.join(known.distinct(), "value", "left")
+        used.join(known, "value", "left")
         .agg(
             F.lit(link.table).alias("source_table"),
             F.lit(link.column).alias("source_column"),
@@ -67,14 +69,15 @@ def sessions_without_legs(
     spark: SparkSession, source: Source, *, start: date = MONTH_START, end: date = MONTH_END
 ) -> DataFrame:
     """A period's sessions that have no leg at any date, and so are missing from handle time."""
-    responses = read_table(spark, source, "caller_responses", Period(start, end, closed=True))
-    in_sessions = responses.where(F.col("customer_crt_id").isNotNull())
+    with_legs = read_legs(spark, source).select("customer_crt_id").distinct()
     return (
-        exclude_keys(in_sessions, read_legs(spark, source), "customer_crt_id")
+        read_table(spark, source, "caller_responses", Period(start, end, closed=True))
+        .where(F.col("customer_crt_id").isNotNull())
         .groupBy("customer_crt_id")
         .agg(
             F.count_distinct("id").alias("responses"), F.min("created_at").alias("first_created_at")
         )
+        .join(with_legs, "customer_crt_id", "left_anti")
     )
 
 

@@ -60,7 +60,8 @@ def escalation_rate(
 def _comments_on_heavy_issues(escalations: DataFrame, unit: str, threshold: int) -> DataFrame:
     """The comments, in order of issue, on issues with over ``threshold`` distinct ``unit`` values.
 
-    The sort goes on to the detail's id, which lets it divide a dominant issue among tasks.
+    The sort goes on to the detail's id and the partition it came from, which lets it divide a
+    dominant issue, and even the copies of one detail, among tasks.
     """
     heavy = (
         escalations.groupBy("issue_v2")
@@ -70,8 +71,9 @@ def _comments_on_heavy_issues(escalations: DataFrame, unit: str, threshold: int)
     return (
         split_join(escalations, heavy, "issue_v2", "left_semi")
         .select("issue_v2", "id", json_text("extra_data", COMMENT_KEY).alias("ticket_comment"))
-        .orderBy("issue_v2", "id")
-        .drop("id")
+        .withColumn("part", F.spark_partition_id())
+        .orderBy("issue_v2", "id", "part")
+        .drop("id", "part")
     )
 
 

@@ -11,6 +11,9 @@ from dialtide.sources.stored import StoredTable
 from tests.messy import messy_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny stages, for which the JVM's optimizing compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +26,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_DIR: str(home / "shared"),
         },

@@ -6,12 +6,14 @@ import pytest
 
 from dialtide.functions.periods import epoch_midnight
 from dialtide.plain_sql import statement
-from dialtide.plans.callbacks.facts import callback_facts
+from dialtide.plans.callbacks.coverage import callback_funnel_reconciliation
+from dialtide.plans.callbacks.facts import CallbackFacts, callback_facts
 from dialtide.plans.callbacks.summaries import (
+    attempts,
     attempts_to_connect,
     callback_funnel,
-    callback_funnel_reconciliation,
     callback_turnaround,
+    turnaround,
 )
 from dialtide.plans.calls.callers import caller_identity_clusters, repeat_contact_rate
 from dialtide.plans.calls.cohort import (
@@ -96,6 +98,13 @@ def test_later_connections_are_hidden_unless_the_first_dial_connected(spark, one
     assert row[11:] == (30, 90, None, 30, 90, None, None, None, None)
 
 
+def test_what_the_published_tables_hide_can_be_shown(spark, one_callback):
+    facts = CallbackFacts.read(spark, one_callback((30, "BUSY"), (90, "CONNECTED"), order_id=None))
+    waits = turnaround(facts, keep_incomplete=True, anchor_first=False)
+    assert rows_of(waits, "vehicle_id", "second_connected_tat") == [(None, 90)]
+    assert rows_of(attempts(facts, keep_incomplete=True), "connected_attempts") == [(2,)] * 11
+
+
 def test_attempt_percentiles_interpolate_and_then_cut_down(spark, one_callback):
     tied_second_dials = [(4000, "BUSY"), (4000, "FAILED")]
     source = one_callback((30, "CONNECTED"), *tied_second_dials, (90_000, "CONNECTED"))
