@@ -12,7 +12,7 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from dialtide.catalog import TASKS, Task
+from dialtide.registry import TASKS, Task
 from dialtide.session import build_session
 from dialtide.sources.database import Database
 from dialtide.sources.tables import TableReader

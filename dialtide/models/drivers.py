@@ -14,7 +14,7 @@ from dialtide.sources.tables import Source, read_table
 ACTIVITY = ("completed_orders", "cancelled_orders", "or_calls", "nor_calls")
 
 RESTARTS = 3
-POINTS_PER_TASK = 1_000_000
+MIN_TASKS, POINTS_PER_TASK = 4, 1_000_000
 
 
 def driver_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,7 +62,7 @@ def driver_contact_segments(spark: SparkSession, source: Source, *, segments: in
     if size < 2:
         return drivers.withColumn("segment", F.lit(0))
 
-    laid_out = distinct.repartition(size // POINTS_PER_TASK + 1, *ACTIVITY)
+    laid_out = distinct.repartition(MIN_TASKS + size // POINTS_PER_TASK, *ACTIVITY)
     with cached(laid_out.sortWithinPartitions(*ACTIVITY).withColumn("features", point)) as points:
         model = _best_clustering(points, segments)
     centres = model.clusterCenters()

@@ -10,6 +10,19 @@ from dialtide.functions.numbers import floor_div
 SLICE_WIDTH = 1 << 16
 
 
+def _percentile(percent: int) -> Column:
+    """Over histogram rows, where ``reach`` counts the values up to and including the row's own."""
+    hundredths = f"((`values` - 1) * {percent:d})"
+    low = f"min(value) FILTER (WHERE reach > {hundredths} DIV 100)"
+    high = f"min(value) FILTER (WHERE reach > ({hundredths} + 99) DIV 100)"
+    return F.expr(f"({low} * 100 + ({high} - {low}) * ({hundredths} % 100)) / 100 AS p{percent:d}")
+
+
+def _up_to(limit: int) -> Column:
+    within_limit = F.when(F.col("value") <= limit, F.col("count")).otherwise(0)
+    return F.sum(within_limit).alias(f"up_to_{limit}")
+
+
 def group_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,23 +66,9 @@ def group_percentiles(
     placed = histogram.join(slices, ["group", "slice"]).withColumn(
         "reach", F.col("offset") + F.sum("count").over(within)
     )
-
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reach") > position, F.col("value")))
-
-    def percentile(percent: int) -> Column:
-        hundredths = (F.col("values") - 1) * percent
-        low = value_at(floor_div(hundredths, 100))
-        high = value_at(floor_div(hundredths + 99, 100))
-        return ((low * 100 + (high - low) * (hundredths % 100)) / 100).alias(f"p{percent}")
-
-    def up_to(limit: int) -> Column:
-        within_limit = F.when(F.col("value") <= limit, F.col("count")).otherwise(0)
-        return F.sum(within_limit).alias(f"up_to_{limit}")
-
     return (
         placed.groupBy("group", "values")
-        .agg(F.sum("rows").alias("rows"), *map(up_to, limits), *map(percentile, percents))
+        .agg(F.sum("rows").alias("rows"), *map(_up_to, limits), *map(_percentile, percents))
         .select("group.*", "*")
         .drop("group")
     )

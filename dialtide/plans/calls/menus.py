@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialtide.functions.numbers import safe_ratio
+from dialtide.functions.numbers import as_flag, safe_ratio
 from dialtide.functions.rules import ivr_outcome_flags
 from dialtide.functions.text import dtmf_steps, mentions
 from dialtide.operators.aggregates import filtered_counts
+from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import keep_keys, split_join
 from dialtide.operators.ranking import slice_by_range, total_before
 from dialtide.session import materialize
@@ -14,29 +15,37 @@ from dialtide.settings import DRIVER_CALLER, NO_MENU
 from dialtide.sources.tables import Source, read_table
 
 
-def _driver_responses(spark: SparkSession, source: Source, menu: str) -> DataFrame:
-    """Drivers' responses in the menus named after ``menu``, about orders that have a region."""
+def _visits(spark: SparkSession, source: Source, menu: str) -> DataFrame:
+    """The number of drivers' ``responses`` per session, order and menu named after ``menu``.
+
+    Only orders that have a region count.
+    """
     orders = (
         read_table(spark, source, "delivery_orders")
         .where(F.col("geo_region_id").isNotNull())
         .select(F.col("id").alias("order_id"), "geo_region_id")
     )
-    responses = (
+    visits = (
         read_table(spark, source, "caller_responses")
         .where(F.col("caller_type") == DRIVER_CALLER)
         .where(mentions("ivr", menu) & ~mentions("ivr", "customer"))
-        .select("customer_crt_id", "order_id", "ivr")
+        .groupBy("customer_crt_id", "order_id", "ivr")
+        .agg(F.count("*").alias("responses"))
     )
-    return split_join(responses, orders, "order_id")
+    return split_join(visits, orders, "order_id")
 
 
 def _number_calls(calls: DataFrame) -> DataFrame:
-    """Add each row's rank by ``call_id`` within its order, and the order's number of calls."""
+    """Add each row's rank by ``call_id`` within its order, and the order's number of calls.
+
+    A row stands for as many calls as it has ``responses``.
+    """
     calls = materialize(calls.withColumn("call", F.struct("order_id", "call_id")))
-    order = ["order_id", F.asc_nulls_last("call_id")]
-    ties = slice_by_range(calls.groupBy("order_id", "call_id").count(), order, "part")
-    places = total_before(ties, ["order_id"], "call_id", "count", F.col("part"), "earlier")
-    totals = calls.groupBy("order_id").agg(F.count("call_id").alias("total_attempts"))
+    ties = calls.groupBy("order_id", "call_id").agg(F.sum("responses").alias("tied"))
+    parts = slice_by_range(ties, ["order_id", F.asc_nulls_last("call_id")], "part")
+    places = total_before(parts, ["order_id"], "call_id", "tied", F.col("part"), "earlier")
+    identified = F.col("responses") * as_flag(F.col("call_id").isNotNull())
+    totals = calls.groupBy("order_id").agg(F.sum(identified).alias("total_attempts"))
     numbers = split_join(places, totals, "order_id").select(
         F.struct("order_id", "call_id").alias("call"),
         (F.col("earlier") + 1).cast("int").alias("call_sequence"),
@@ -49,10 +58,10 @@ def _abandoned_paths(spark: SparkSession, source: Source, menu: str) -> DataFram
     legs = read_table(spark, source, "abandoned_calls").select(
         "customer_crt_id", "call_id", "call_list_id", "dtmf_inputs"
     )
-    calls = split_join(legs, _driver_responses(spark, source, menu), "customer_crt_id")
+    calls = split_join(legs, _visits(spark, source, menu), "customer_crt_id")
     regions = read_table(spark, source, "geo_regions").withColumnRenamed("id", "geo_region_id")
     return (
-        _number_calls(calls.drop("customer_crt_id"))
+        repeat_rows(_number_calls(calls.drop("customer_crt_id")), F.col("responses"))
         .join(regions, "geo_region_id", "left")
         .select(
             "order_id",
@@ -98,15 +107,15 @@ def ivr_drop_summary(spark: SparkSession, source: Source) -> DataFrame:
         "_dropoff": (keys != "") & ~complete,
     }
     is_call = F.col("call_id").isNotNull()
-    legs = read_table(spark, source, "abandoned_calls")
+    visits = materialize(_visits(spark, source, "drop"))
+    legs = keep_keys(read_table(spark, source, "abandoned_calls"), visits, "customer_crt_id")
     leg_counts = legs.groupBy("customer_crt_id").agg(
         *filtered_counts({f"calls{name}": is_call & test for name, test in endings.items()})
     )
-    visits = _driver_responses(spark, source, "drop").groupBy("customer_crt_id", "order_id").count()
     orders = (
         split_join(visits, leg_counts, "customer_crt_id")
         .groupBy("order_id")
-        .agg(*(F.sum(F.col(f"calls{n}") * F.col("count")).alias(f"calls{n}") for n in endings))
+        .agg(*(F.sum(F.col(f"calls{n}") * F.col("responses")).alias(f"calls{n}") for n in endings))
     )
 
     callers = {"one_time": F.col("calls") == 1, "repeated": F.col("calls") > 1}

@@ -13,6 +13,7 @@ from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import keep_keys, split_join
 from dialtide.operators.ranking import latest_per_key
 from dialtide.plans.orders.selections import finished_orders, order_responses
+from dialtide.session import materialize
 from dialtide.settings import AS_OF, CANCELLED, PLATFORM_CANCEL_REASONS
 from dialtide.sources.tables import Source, read_legs, read_table
 
@@ -63,11 +64,12 @@ def calls_per_cancelled_order(
         .join(reasons, "cancel_reason_id", "left")
         .select("id", "name", local_week("picked_up_at").alias("order_week"))
     )
-    responses = order_responses(spark, source, "customer_crt_id")
-    called = responses.select("id", F.lit(True).alias("called")).distinct()
+    responses = order_responses(spark, source, "customer_crt_id").distinct()
+    contacts = materialize(split_join(responses, orders, "id"))
+    called = contacts.select("id", F.lit(True).alias("called")).distinct()
     order_rows = orders.join(called, "id", "left").select(*keys, "called")
 
-    sessions = split_join(responses, orders, "id").select(*keys, "customer_crt_id").distinct()
+    sessions = contacts.drop("id").distinct()
     legs = keep_keys(read_legs(spark, source), sessions, "customer_crt_id")
     last_legs = latest_per_key(legs, ["customer_crt_id"], "created_at").select(
         "customer_crt_id", F.col("id").alias("leg_id")

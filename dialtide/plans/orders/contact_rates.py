@@ -108,7 +108,7 @@ def contact_rate_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         "geo_region_id",
         rules.vehicle_class("vehicle_id").alias("vehicle_name"),
     )
-    calls = order_responses(spark, source, "customer_crt_id").dropna()
+    calls = order_responses(spark, source, "customer_crt_id").dropna().distinct()
     called = calls.select("id", F.lit(True).alias("called")).distinct()
     order_counts = (
         orders.join(called, "id", "left")

@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from dialtide import cli
-from dialtide.catalog import TASKS
 from dialtide.plans.orders.volumes import orders_by_day
+from dialtide.registry import TASKS
 from dialtide.session import CHECKPOINT_DIR, new_folder, shared_folder
 from dialtide.sources.tables import read_table
 from dialtide.sources.warehouse import FolderWarehouse

@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from dialtide.catalog import REPORTS
 from dialtide.functions.periods import trailing_days
 from dialtide.jobs.layout import lay_out_by_day
 from dialtide.operators import joins
 from dialtide.operators.ranking import top_per_key
+from dialtide.registry import REPORTS
 from dialtide.sources.tables import read_table
 from dialtide.streaming.calls import stream_session_state
 from tests.support import assert_matches_statement

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dialtide.catalog import STREAMS
+from dialtide.registry import STREAMS
 from dialtide.sources.stored import StoredTable
 from dialtide.sources.tables import table_path
 from dialtide.streaming.callbacks import stream_abandoned_without_callback, stream_callback_progress
