@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtide.session import cached
+from dialtide.session import cached, locate
 from dialtide.sources.schemas import SCHEMAS, no_rows
 from dialtide.sources.stored import KeyedTable, StoredTable
 from dialtide.sources.tables import table_path
@@ -97,7 +97,10 @@ def maintain(
     load. Spark repeats the batch that was under way when a run stopped; the table's own load count
     tells whether that batch had already taken effect.
     """
-    spark = stream.sparkSession
+    spark, progress = stream.sparkSession, f"{table.path}/_stream"
+    files, progress_folder = locate(spark, progress)
+    if table.last_load() and not files.exists(progress_folder):
+        raise RuntimeError(f"{table.path} holds rows that did not come from a stream.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         load, done = batch_id + 1, table.last_load()
@@ -112,7 +115,7 @@ def maintain(
 
     writer = stream.writeStream.foreachBatch(apply_once).outputMode("update")
     with _state_on_disk(spark):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{table.path}/_stream")
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:

@@ -124,8 +124,17 @@ def test_a_leg_that_comes_last_connects_its_request(inbox):
 
 
 def test_a_target_that_something_else_filled_is_refused(inbox):
+    StoredTable(inbox.spark, inbox.target).append(inbox.spark.range(1))
+    inbox.deliver(caller_responses=[{"response_ts": NOON}])
+    with pytest.raises(RuntimeError, match="did not come from a stream"):
+        inbox.run(stream_daily_call_volume)
+
+
+def test_a_target_that_ran_ahead_of_its_stream_is_refused(inbox):
+    inbox.deliver(caller_responses=[{"response_ts": NOON}])
+    inbox.run(stream_daily_call_volume)
     for _ in range(2):
         StoredTable(inbox.spark, inbox.target).append(inbox.spark.range(1))
     inbox.deliver(caller_responses=[{"response_ts": NOON}])
-    with pytest.raises(StreamingQueryException, match="has 2 loads"):
+    with pytest.raises(StreamingQueryException, match="has 3 loads"):
         inbox.run(stream_daily_call_volume)
