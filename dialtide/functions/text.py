@@ -11,8 +11,11 @@ PHONE_DIGITS = 10
 
 
 def mentions(text: Column | str, keyword: str) -> Column:
-    """Whether ``keyword`` occurs anywhere, in any case. An underscore matches any character."""
-    return as_column(text).ilike(f"%{keyword}%")
+    """Whether an ASCII ``keyword`` occurs anywhere, in any case; ``_`` matches any character.
+
+    ``ilike`` would do, but its first use makes each JVM spend seconds building Unicode case tables.
+    """
+    return as_column(text).rlike("(?is)" + re.escape(keyword).replace("_", "."))
 
 
 def blank_to_null(text: Column | str) -> Column:

@@ -59,14 +59,9 @@ class CallbackFacts:
     ) -> "CallbackFacts":
         """The facts of the requests made from ``start`` up to the day before ``as_of``."""
         requests = callback_requests(spark, source, start=start, as_of=as_of)
-        links = (
-            _links(spark, source, requests)
-            .groupBy("id", "disposed_call_id")
-            .agg(F.count("*").alias("copies"))
-        )
         return cls(
             requests,
-            lookup(links, _campaign_legs(spark, source, start, campaign), "disposed_call_id", "id"),
+            _counted_dials(spark, source, requests, start, campaign),
             call_contexts(spark, source, requests),
             _key_lists(spark, source, requests),
         )
@@ -94,15 +89,8 @@ class CallbackFacts:
         weighted = lookup(segments, key_lists, "source_id").withColumn(
             "context_rows", F.col("count") * F.coalesce("key_lists", F.lit(1))
         )
-        return split_join(rows, weighted, "source_id", "left" if keep_incomplete else "inner", "id")
-
-
-def _links(spark: SparkSession, source: Source, requests: DataFrame) -> DataFrame:
-    links = read_table(spark, source, "outbound_call_dispositions").select(
-        F.col("outbound_request_log_id").alias("id"),
-        F.col("disposition_id").alias("disposed_call_id"),
-    )
-    return split_join(links, requests.select("id"), "id", "left_semi")
+        how = "left" if keep_incomplete else "inner"
+        return split_join(rows, weighted, "source_id", how, spread_by="id")
 
 
 def _campaign_legs(spark: SparkSession, source: Source, start: date, campaign: str) -> DataFrame:
@@ -121,6 +109,24 @@ def _campaign_legs(spark: SparkSession, source: Source, start: date, campaign: s
     )
 
 
+def _counted_dials(
+    spark: SparkSession, source: Source, requests: DataFrame, start: date, campaign: str
+) -> DataFrame:
+    """Each distinct link of ``requests`` with its legs, and the number of its ``copies``."""
+    links = (
+        read_table(spark, source, "outbound_call_dispositions")
+        .groupBy(
+            F.col("outbound_request_log_id").alias("id"),
+            F.col("disposition_id").alias("disposed_call_id"),
+        )
+        .agg(F.count("*").alias("copies"))
+    )
+    wanted = split_join(links, requests.select("id"), "id", "left_semi")
+    legs = _campaign_legs(spark, source, start, campaign)
+    dials = lookup(wanted, legs, "disposed_call_id", spread_by="id")
+    return dials.select("id", *legs.columns, "copies")
+
+
 def _in_requesting_calls(
     spark: SparkSession, source: Source, table: str, requests: DataFrame
 ) -> DataFrame:
@@ -214,9 +220,9 @@ def callback_dials(
     A link finds its leg by id alone, so an id used in both leg tables matches twice. A link whose
     leg is missing stays, with null leg columns.
     """
-    links = _links(spark, source, callback_requests(spark, source, start=start, as_of=as_of))
-    legs = _campaign_legs(spark, source, start, campaign)
-    return lookup(links, legs, "disposed_call_id", spread_by="id").select("id", *legs.columns)
+    requests = callback_requests(spark, source, start=start, as_of=as_of)
+    dials = _counted_dials(spark, source, requests, start, campaign)
+    return repeat_rows(dials, F.col("copies")).drop("copies")
 
 
 def callback_call_context(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dialtide.functions import rules
 from dialtide.functions.numbers import holds
 from dialtide.functions.text import json_text
-from dialtide.operators.aggregates import distinct_counts
+from dialtide.operators.aggregates import filtered_counts
 from dialtide.operators.joins import fallback_lookup, lookup, split_join
 from dialtide.settings import NO_MENU, TWO_WHEELER
 from dialtide.sources.tables import Source, read_table
@@ -27,9 +27,10 @@ def _cohort(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _of_cohort(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    members = _cohort(spark, source).select("driver_id")
-    return split_join(read_table(spark, source, table), members, "driver_id", "left_semi")
+def _of_cohort(spark: SparkSession, source: Source, table: str, *columns: str) -> DataFrame:
+    """The distinct values of ``columns`` in each test driver's rows of ``table``."""
+    rows = read_table(spark, source, table).select("driver_id", *columns).distinct()
+    return split_join(rows, _cohort(spark, source).select("driver_id"), "driver_id", "left_semi")
 
 
 def place_responses(responses: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -43,14 +44,14 @@ def _count_by_stage(spark: SparkSession, source: Source, unknown_label: str) ->
         json_text("caller_info", "order_call_stage"),
         rules.queue_stage_fine("queue_name", "ivr", unknown_label),
     )
-    responses = _of_cohort(spark, source, "caller_responses").select(
-        "id", "order_id", "driver_id", stage.alias("vicinity")
-    )
+    responses = _of_cohort(
+        spark, source, "caller_responses", "id", "order_id", "caller_info", "queue_name", "ivr"
+    ).withColumn("vicinity", stage)
     orders = read_table(spark, source, "delivery_orders")
     return (
         place_responses(responses, orders, _cohort(spark, source).select("driver_id", *PLACEMENT))
         .groupBy(*PLACEMENT, "vicinity")
-        .agg(F.count_distinct("id").alias("total_calls"))
+        .agg(F.count("*").alias("total_calls"))
     )
 
 
@@ -121,11 +122,12 @@ def cohort_calls_ivr_split(spark: SparkSession, source: Source) -> DataFrame:
         "total_ivr_calls": F.col("ivr") != NO_MENU,
         "total_non_ivr_calls": F.col("ivr") == NO_MENU,
     }
-    responses = _of_cohort(spark, source, "caller_responses").withColumn(
-        "vicinity_state", rules.queue_stage_coarse("queue_name")
+    calls = (
+        _of_cohort(spark, source, "caller_responses", "id", "queue_name", "ivr")
+        .groupBy("driver_id", rules.queue_stage_coarse("queue_name").alias("vicinity_state"))
+        .agg(*filtered_counts(measures))
     )
-    calls = distinct_counts(responses, ["driver_id", "vicinity_state"], "id", measures)
-    served = _of_cohort(spark, source, "delivery_orders").select("driver_id", *PLACEMENT).distinct()
+    served = _of_cohort(spark, source, "delivery_orders", *PLACEMENT)
     drivers = _cohort(spark, source).select("driver_id").join(served, "driver_id", "left")
     without_queue = rules.queue_stage_coarse(F.lit(None))
     return (
@@ -147,11 +149,9 @@ def cohort_activity(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("total_orders"))
     )
     calls = (
-        _of_cohort(spark, source, "caller_responses")
+        _of_cohort(spark, source, "caller_responses", "id", "response_ts")
         .groupBy("driver_id")
-        .agg(
-            F.count_distinct("id").alias("total_calls"), F.max("response_ts").alias("last_call_at")
-        )
+        .agg(F.count("*").alias("total_calls"), F.max("response_ts").alias("last_call_at"))
     )
     flagged, listed = holds("is_test"), F.col("on_test_list")
     return (

@@ -53,13 +53,19 @@ def handle_time_by_segment(
     period = Period(start, end, closed=True)
     segments = _caller_segments()
 
-    responses = read_table(spark, source, "caller_responses", period)
+    responses = (
+        read_table(spark, source, "caller_responses", period)
+        .groupBy("customer_crt_id", "order_id", "driver_id", "customer_id")
+        .count()
+    )
     for table, role in (("delivery_orders", "order"), ("drivers", "driver")):
         vehicles = read_table(spark, source, table).select(
             F.col("id").alias(f"{role}_id"), F.col("vehicle_id").alias(f"{role}_vehicle")
         )
-        responses = lookup(responses, vehicles, f"{role}_id", spread_by="id")
-    weights = responses.groupBy("customer_crt_id").agg(*filtered_counts(segments))
+        responses = lookup(responses, vehicles, f"{role}_id", spread_by="customer_crt_id")
+    weights = responses.groupBy("customer_crt_id").agg(
+        *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in segments.items())
+    )
     times = (
         read_legs(spark, source, period)
         .groupBy("customer_crt_id")
@@ -68,9 +74,7 @@ def handle_time_by_segment(
 
     measures = []
     for name in segments:
-        present = F.col(name) > 0
-        sessions = F.count_if(present)
-        total_ms = F.sum(F.when(present, F.col("handle_ms") * F.col(name)))
+        sessions, total_ms = F.count(name), F.sum(F.col("handle_ms") * F.col(name))
         measures.append(sessions.alias(f"{name}_calls"))
         measures.append(
             rounded_ratio(total_ms, sessions * MILLIS_PER_SECOND).alias(f"{name}_calls_aht")

@@ -98,12 +98,11 @@ def ambiguous_dial_links(
 
     twins = legs("disposed").join(legs("abandoned"), "disposition_id")
     both = F.col("disposed_in_campaign") & F.col("abandoned_in_campaign")
-    keys = ["request_id", "disposition_id"]
-    findings = ["disposed_outcome", "abandoned_outcome", "both_in_campaign"]
-    return (
-        split_join(read_table(spark, source, "outbound_call_dispositions"), twins, "disposition_id")
-        .withColumns({"request_id": F.col("outbound_request_log_id"), "both_in_campaign": both})
-        .groupBy(*keys, *findings)
+    links = (
+        read_table(spark, source, "outbound_call_dispositions")
+        .groupBy(F.col("outbound_request_log_id").alias("request_id"), "disposition_id")
         .agg(F.count("*").alias("link_rows"))
-        .select(*keys, "link_rows", *findings)
+    )
+    return split_join(links, twins, "disposition_id").select(
+        *links.columns, "disposed_outcome", "abandoned_outcome", both.alias("both_in_campaign")
     )

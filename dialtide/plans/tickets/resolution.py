@@ -141,10 +141,10 @@ def ticket_preceding_call(spark: SparkSession, source: Source, *, hours: int = 2
     numbers = read_table(spark, source, "delivery_orders").select(
         F.col("id").alias("order_id"), F.col("order_id").alias("crn")
     )
-    calls = split_join(read_table(spark, source, "caller_responses"), numbers, "order_id").select(
-        "crn",
-        F.col("response_ts").alias("at"),
-        F.struct("response_ts", "id", "queue_name").alias("call"),
+    call = ["response_ts", "id", "queue_name"]
+    responses = read_table(spark, source, "caller_responses").select("order_id", *call).distinct()
+    calls = split_join(responses, numbers, "order_id").select(
+        "crn", F.col("response_ts").alias("at"), F.struct(*call).alias("call")
     )
     cases = read_table(spark, source, "sf_cases").select(
         F.col("id").alias("case_id"), "crn", F.col("created_at").alias("at")

@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,7 +27,7 @@ RECOMMENDED_CONF = {
 def build_session(
     app_name: str = "dialtide", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
+    """Start a session with the recommended settings. The library also runs in any other."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)

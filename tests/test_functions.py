@@ -73,6 +73,11 @@ def test_floor_division_is_exact_for_large_and_negative_numbers(evaluate):
     assert evaluate(lambda v: numbers.floor_div(v, 10), *values) == [v // 10 for v in values]
 
 
+def test_only_the_underscore_of_a_keyword_is_a_wildcard(evaluate):
+    found = evaluate(lambda name: text.mentions(name, "a_b.c"), "xA\nB.Cx", "a🚚b.c", "a_bxc", None)
+    assert found == [True, True, False, None]
+
+
 def test_phones(evaluate):
     # Made-up numbers.
     phones = ["+000123456789", "0123456789 ", "123", "anonymous", "٠١٢٣٤٥٦٧٨٩", None]
