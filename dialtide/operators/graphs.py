@@ -1,6 +1,6 @@
 """Graph walks made of joins and aggregates, in a logarithmic number of passes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtide.operators.joins import lookup
@@ -17,13 +17,20 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
+    """For each node, whichever of itself and its neighbours comes first in a shuffled order.
+
+    Seed 0 keeps the natural order, which settles cliques and stars around a least node at once.
+    """
+
+    def place(node: Column) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else node
+
     a, b = F.col("a"), F.col("b")
-    first_end = F.when(F.xxhash64(F.lit(seed), a) <= F.xxhash64(F.lit(seed), b), a).otherwise(b)
+    first_end = F.when(place(a) <= place(b), a).otherwise(b)
     return (
         edges.select(F.explode(F.array(a, b)).alias("node"), first_end.alias("component"))
         .groupBy("node")
-        .agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component"))
+        .agg(F.min_by("component", place(F.col("component"))).alias("component"))
     )
 
 

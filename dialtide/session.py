@@ -9,6 +9,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes a frame and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -47,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="dialtide-")
     if context.getCheckpointDir() is None:
@@ -72,8 +76,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to a new ``path``, and read them back without their lineage.
+
+    Spark is told to release the shuffle files behind them at once, not at some later garbage
+    collection, so a job of several heavy steps needs disk for only one of them at a time.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.options(**(options or {})).parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def keep_table(rows: DataFrame, label: str) -> DataFrame:
+    """As :func:`materialize`, but as a table whose true size the planner knows."""
+    return write_table(rows, new_folder(rows.sparkSession, label))
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that cuts a loop's lineage by writing a table, valid until the block ends.
 
     A checkpoint inherits its plan's size estimate, which each pass of a self-join raises to a
@@ -81,14 +106,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     folder of their own, and only that folder is removed afterwards.
     """
     folder = new_folder(spark, "scratch")
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield store
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         files, own_folder = locate(spark, folder)
         files.delete(own_folder, True)
