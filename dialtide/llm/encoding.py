@@ -26,7 +26,7 @@ _CALL_BYTES = 32 << 10
 # Ordinary and awkward boundaries, on which a tokenizer must prove that it respects them.
 _TRIAL_TEXTS = [
     "Plain words, and it's 12.50 each.  Two spaces,\nthen\ta tab \n and no end ",
-    "  été ́x ΟΔΟΣ. ΟΔΟΣ a  b▁ c 世界 🙂 a... <s> a  <|endoftext|> b",
+    "  été \u0301x ΟΔΟΣ. ΟΔΟΣ a\u00a0 b▁ c 世界 🙂 a... <s> a  <|endoftext|> b",
     "",
 ]
 
@@ -85,7 +85,8 @@ def _load_json(path: str) -> _Library:
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return _Library(encode, encode, "", [token.replace("Ġ", " ") for token in tokenizer.get_vocab()])
+    tokens = tokenizer.decode_batch([[id_] for id_ in tokenizer.get_vocab().values()])
+    return _Library(encode, encode, "", tokens)
 
 
 def _encode_all(encode: Encode, segments: pa.Array) -> pa.Array:
