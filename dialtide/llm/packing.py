@@ -12,18 +12,20 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.llm.arrays import binary_runs
-from dialtide.llm.corpus import corpus_size, document_texts, read_corpus
+from dialtide.llm.corpus import corpus_size, document_texts, read_corpus, text_or_empty
 from dialtide.llm.encoding import ENCODING_BATCH_BYTES, tokenizer_path, worker_encoder
 from dialtide.llm.tasks import Columns, map_batches, map_groups
+from dialtide.session import materialize
 
 ID_BYTES = 4
 # Pieces that are packed together. Each pool ends in one part-filled sequence, and takes time that
 # grows with the square of this number.
 POOL_PIECES = 2000
+_BYTES_PER_TOKEN = 4
 
 _PIECES = (
     "doc_id long, start long, length long, loss_tokens long, doc_tokens long, "
@@ -68,24 +70,40 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
     return bins, offsets
 
 
+def _joined(binaries: str) -> Column:
+    return F.aggregate(binaries, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+
+
+def _loss_cuts(max_loss: int) -> Column:
+    """0, every place at which an example's mask would exceed ``max_loss``, and the example's end."""
+    runs = F.regexp_extract_all("loss_mask", F.lit(f"(?:0*+1){{1,{max_loss}}}+0*+|0++"), 0)
+    ends = F.aggregate(
+        runs,
+        F.array(F.lit(0)),
+        lambda so_far, run: F.array_append(so_far, F.element_at(so_far, -1) + F.octet_length(run)),
+    )
+    return F.coalesce(ends, F.array(F.lit(0), "doc_tokens"))
+
+
 def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
-    """An example that fits a sequence stays whole; any other is cut into pieces that must fit."""
-    ones = F.octet_length(F.replace("loss_mask", F.lit("0"))).cast("long")
-    total, start, step = F.col("doc_tokens"), F.col("start"), F.col("step")
-    fits_loss = F.coalesce(ones, total) <= limits.loss_tokens
-    longest = F.when(fits_loss, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
-    mask = F.col("loss_mask").cast("binary").substr(start + 1, step).cast("string")
+    """An example that fits a sequence stays whole; any other is cut where a limit is reached."""
+    start, length, end = F.col("start"), F.col("length"), F.get("cuts", F.col("stretch") + 1)
+    unmasked_step = min(limits.tokens, limits.loss_tokens)
+    step = F.when(F.col("loss_mask").isNull(), unmasked_step).otherwise(limits.tokens)
+    ones = F.octet_length(F.replace("loss_mask", F.lit("0")))
     return (
         examples.select(F.col("doc_id").cast("long"), "ids", "loss_mask")
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("int"))
-        .where(total > 0)
-        .withColumn("step", longest)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), total - 1, step)))
-        .withColumn("length", F.least(step, total - start))
-        .withColumn("ids", F.col("ids").substr(start * ID_BYTES + 1, step * ID_BYTES))
-        .withColumn("loss_mask", mask)
-        .withColumn("loss_tokens", F.coalesce(ones, "length"))
-        .drop("step")
+        .where(F.col("doc_tokens") > 0)
+        .withColumn("cuts", _loss_cuts(limits.loss_tokens))
+        .select("*", F.posexplode_outer("cuts").alias("stretch", "first"))
+        .withColumn("start", F.explode(F.sequence("first", end - 1, step)))
+        .withColumn("length", F.least(step, end - start))
+        .withColumn("ids", F.col("ids").substr(start * ID_BYTES + 1, length * ID_BYTES))
+        .withColumn("loss_mask", F.col("loss_mask").cast("binary").substr(start + 1, length))
+        .withColumn("loss_mask", F.col("loss_mask").cast("string"))
+        .withColumn("loss_tokens", F.coalesce(ones, length))
+        .drop("cuts", "stretch", "first")
     )
 
 
@@ -121,6 +139,17 @@ def pack_examples(
     return map_groups(pooled, "pool", pack, _PIECES)
 
 
+def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """The rows with ``ids``, which end in ``end_id``, in place of their ``text``."""
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        ids = worker_encoder(tokenizer).encode(batch["text"], end_id)
+        return {"ids": binary_runs(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())}
+
+    others = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
+    return map_batches(texts, encode, f"{others}, ids binary", batch_bytes=ENCODING_BATCH_BYTES)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()
 ) -> DataFrame:
@@ -130,17 +159,35 @@ def pack_documents(
     table gives no pieces. For ids and other columns see :mod:`dialtide.llm.corpus`.
     """
     texts = document_texts(docs)
+    rows, size = corpus_size(texts)
+    examples = _encoded(texts.withColumn("loss_mask", F.lit(None).cast("string")), tokenizer, end_id)
+    longest = min(limits.tokens, limits.loss_tokens)
+    return pack_examples(examples, limits, rows + size // (_BYTES_PER_TOKEN * longest))
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        ids = worker_encoder(tokenizer).encode(batch["text"], end_id)
-        packed = binary_runs(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
-        return {"ids": packed, "loss_mask": pa.nulls(len(batch))}
 
-    examples = map_batches(
-        texts, encode, "doc_id long, ids binary, loss_mask string", "text", ENCODING_BATCH_BYTES
+def pack_conversations(
+    turns: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), role: str = "assistant"
+) -> DataFrame:
+    """Pack chats (``conv_id``, ``turn``, ``role``, ``text``); only turns of ``role`` bear loss.
+
+    A chat is one example, under ``doc_id``: its turns in order, each followed by ``end_id``. A
+    repeated row counts once and a row without a chat is left out. A null text is empty, and a turn
+    without a number comes first.
+    """
+    bears_loss = F.col("role").eqNullSafe(role).cast("int").cast("string").alias("bears_loss")
+    distinct = (
+        turns.where(F.col("conv_id").isNotNull())
+        .select(F.col("conv_id").alias("doc_id"), "turn", bears_loss, text_or_empty())
+        .distinct()
     )
-    rows, size = corpus_size(texts)
-    return pack_examples(examples, limits, rows + size // (ID_BYTES * limits.tokens))
+    mask = F.repeat("bears_loss", (F.octet_length("ids") / ID_BYTES).cast("int")).alias("mask")
+    examples = (
+        _encoded(distinct, tokenizer, end_id)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", mask, "ids"))).alias("turns"))
+        .withColumns({"ids": _joined("turns.ids"), "loss_mask": F.array_join("turns.mask", "")})
+    )
+    return pack_examples(materialize(examples.drop("turns")), limits)
 
 
 def assemble_sequences(pieces: DataFrame, width: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -152,13 +199,13 @@ def assemble_sequences(pieces: DataFrame, width: int = 2048, pad_id: int = 0) ->
     segment = F.struct("offset", "length", "ids", mask.alias("loss_mask"))
     length = F.col("length").cast("int")
     padded = F.when(F.bit_count(length) == 1, length).otherwise(width)
-    ids = F.aggregate("segments.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         pieces.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(segment)).alias("segments"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
-            F.rpad(ids, padded * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
+            F.rpad(_joined("segments.ids"), padded * ID_BYTES, padding).alias("ids"),
             F.rpad(F.array_join("segments.loss_mask", ""), padded, "0").alias("loss_mask"),
             F.col("segments.length").alias("segment_lengths"),
         )
