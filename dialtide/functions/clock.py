@@ -60,26 +60,26 @@ def time_bucket(moment: Column | str, length: timedelta) -> Column:
     return from_epoch(slot_of(moment, length), length)
 
 
-def to_local(moment: Column | str) -> Column:
+def to_local(moment: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
     """The local reading of a UTC time."""
-    return as_column(moment) + F.lit(UTC_OFFSET)
+    return as_column(moment) + F.lit(offset)
 
 
-def local_hour(moment: Column | str) -> Column:
+def local_hour(moment: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
     """The start of the local clock hour of a UTC time, in local time."""
-    return time_bucket(to_local(moment), HOUR)
+    return time_bucket(to_local(moment, offset), HOUR)
 
 
-def local_day(moment: Column | str) -> Column:
+def local_day(moment: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
     """The local date of a UTC time."""
-    return to_local(moment).cast("date")
+    return to_local(moment, offset).cast("date")
 
 
-def local_week(moment: Column | str) -> Column:
+def local_week(moment: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
     """The Monday of the local week of a UTC time."""
-    return F.trunc(local_day(moment), "week")
+    return F.trunc(local_day(moment, offset), "week")
 
 
-def local_month(moment: Column | str) -> Column:
+def local_month(moment: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
     """The first day of the local month of a UTC time."""
-    return F.trunc(local_day(moment), "month")
+    return F.trunc(local_day(moment, offset), "month")

@@ -11,24 +11,24 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dialtide.functions.clock import EPOCH, SECOND, timestamp_literal
+from dialtide.functions.clock import EPOCH, MICROSECOND, SECOND, timestamp_literal
 from dialtide.functions.numbers import as_column
 from dialtide.settings import UTC_OFFSET
 
 
-def utc_start(day: date) -> datetime:
+def utc_start(day: date, offset: timedelta = UTC_OFFSET) -> datetime:
     """The UTC time at which a local day begins."""
-    return datetime.combine(day, time()) - UTC_OFFSET
+    return datetime.combine(day, time()) - offset
 
 
-def midnight(day: date) -> Column:
+def midnight(day: date, offset: timedelta = UTC_OFFSET) -> Column:
     """The start of a local day as a UTC constant."""
-    return timestamp_literal(utc_start(day))
+    return timestamp_literal(utc_start(day, offset))
 
 
-def epoch_midnight(day: date) -> int:
+def epoch_midnight(day: date, offset: timedelta = UTC_OFFSET) -> int:
     """The start of a local day in epoch seconds."""
-    return (utc_start(day) - EPOCH) // SECOND
+    return (utc_start(day, offset) - EPOCH) // SECOND
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,13 @@ class Period:
     """From the local midnight that begins ``start`` to the one that begins ``end``.
 
     A ``closed`` period includes that last instant, as the ticket and cost reports do. A period
-    without an ``end`` runs on for ever.
+    without an ``end`` runs on for ever. Local time is ``offset`` ahead of UTC.
     """
 
     start: date
     end: date | None = None
     closed: bool = False
+    offset: timedelta = UTC_OFFSET
 
     def contains(self, moment: Column | str) -> Column:
         """Whether a UTC timestamp lies in the period."""
@@ -52,22 +53,30 @@ class Period:
         return self._between(as_column(seconds), epoch_midnight)
 
     def touches_day(self, day: Column | str) -> Column:
-        """Whether any instant of a local date lies in the period."""
-        return self._between(as_column(day), F.lit)
+        """Whether any instant of a date of the home market, as partitions use, lies in the period."""
+        lead = self.offset - UTC_OFFSET
+        begun = as_column(day) >= utc_start(self.start, lead).date()
+        if self.end is None:
+            return begun
+        end = utc_start(self.end, lead)
+        return begun & (as_column(day) <= (end if self.closed else end - MICROSECOND).date())
 
-    def _between(self, value: Column, bound: Callable[[date], Column | int]) -> Column:
-        begun = value >= bound(self.start)
+    def _between(self, value: Column, bound: Callable[[date, timedelta], Column | int]) -> Column:
+        begun = value >= bound(self.start, self.offset)
         if self.end is None:
             return begun
-        return begun & (value <= bound(self.end) if self.closed else value < bound(self.end))
+        end = bound(self.end, self.offset)
+        return begun & (value <= end if self.closed else value < end)
 
 
-def trailing_days(as_of: date, days: int, closed: bool = False) -> Period:
+def trailing_days(
+    as_of: date, days: int, closed: bool = False, offset: timedelta = UTC_OFFSET
+) -> Period:
     """The last ``days`` whole days before ``as_of``."""
-    return Period(as_of - timedelta(days=days), as_of, closed)
+    return Period(as_of - timedelta(days=days), as_of, closed, offset)
 
 
-def trailing_weeks(as_of: date, weeks: int) -> Period:
+def trailing_weeks(as_of: date, weeks: int, offset: timedelta = UTC_OFFSET) -> Period:
     """The last ``weeks`` whole weeks, Monday to Sunday, before the week of ``as_of``."""
     monday = as_of - timedelta(days=as_of.weekday())
-    return Period(monday - timedelta(weeks=weeks), monday)
+    return Period(monday - timedelta(weeks=weeks), monday, offset=offset)

@@ -1,6 +1,6 @@
 """Business rules that turn source codes and free text into the labels and flags of the reports."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -118,10 +118,14 @@ def vehicle_class(vehicle_id: Column | str) -> Column:
     return F.when(code.isNull(), "ND").when(code == settings.TWO_WHEELER, "2w").otherwise("Trucks")
 
 
-def cancel_attribution(status: Column | str, reason_id: Column | str) -> Column:
+def cancel_attribution(
+    status: Column | str,
+    reason_id: Column | str,
+    platform_reasons: Collection[int] = settings.PLATFORM_CANCEL_REASONS,
+) -> Column:
     """The outcome of a finished order. A cancellation without a reason is laid on the platform."""
-    cancelled = as_column(status) == settings.CANCELLED
-    by_others = ~as_column(reason_id).isin(*settings.PLATFORM_CANCEL_REASONS)
+    cancelled, reason = as_column(status) == settings.CANCELLED, as_column(reason_id)
+    by_others = reason.isNotNull() & ~reason.isin(*platform_reasons)
     return (
         F.when(cancelled & by_others, "cancelled without attribution")
         .when(cancelled, "cancelled with attribution")
@@ -177,11 +181,13 @@ def ivr_outcome_flags(steps: Mapping[str, Column]) -> dict[str, Column]:
     }
 
 
-def resolution_flags(seconds: Column) -> dict[str, Column]:
+def resolution_flags(
+    seconds: Column, limits: settings.ResolutionLimits = settings.HOME.resolution_limits
+) -> dict[str, Column]:
     """Which time-to-close targets a ticket met; none if it is still open."""
     return {
-        "resolved_in_four_hours": as_flag(seconds <= settings.FOUR_HOURS),
-        "resolved_in_a_day": as_flag(seconds <= settings.ONE_DAY),
-        "resolved_in_2_day": as_flag(seconds <= settings.TWO_DAYS),
-        "fcr": as_flag(seconds <= settings.FIRST_CONTACT),
+        "resolved_in_four_hours": as_flag(seconds <= limits.resolved_in_four_hours),
+        "resolved_in_a_day": as_flag(seconds <= limits.resolved_in_a_day),
+        "resolved_in_2_day": as_flag(seconds <= limits.resolved_in_2_day),
+        "fcr": as_flag(seconds <= limits.fcr),
     }

@@ -9,6 +9,13 @@ from dialtide.functions.numbers import as_column
 
 PHONE_DIGITS = 10
 
+# The grammar of RFC 8259 for an object without nested values. No part of it ever backtracks.
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null|true|false|{_NUMBER}){_SPACE}"
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
+
 
 def mentions(text: Column | str, keyword: str) -> Column:
     """Whether an ASCII ``keyword`` occurs anywhere, in any case; ``_`` matches any character.
@@ -67,11 +74,20 @@ def dtmf_steps(keys: Column | str) -> dict[str, Column]:
     }
 
 
+def json_object(text: Column | str) -> Column:
+    """The text if all of it is one flat, standard JSON object; else null.
+
+    Spark's own parsers accept single quotes and ignore whatever follows an object, each in its own
+    way. Every reader of key-value text goes through this test, so that all agree on what it holds.
+    """
+    return F.when(as_column(text).rlike(_FLAT_OBJECT), as_column(text))
+
+
 def json_entries(text: Column | str) -> Column:
-    """A flat JSON object as a map; null for anything else, such as text that was cut off."""
-    return F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    """A :func:`json_object` as a map; null for anything else, such as text that was cut off."""
+    return F.from_json(json_object(text), "map<string,string>")
 
 
 def json_text(text: Column | str, key: str) -> Column:
-    """The decoded value of one key; null if it is absent or the text is unreadable."""
-    return F.get_json_object(text, f"$['{key}']")
+    """The decoded value of one key; null if it is absent or the text is no :func:`json_object`."""
+    return F.get_json_object(json_object(text), f"$['{key}']")

@@ -1,6 +1,10 @@
 """Codes of the source systems, and the calendar that reports use unless told otherwise."""
 
+import json
+import re
+from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 # The business runs on UTC+05:30 all year; the source tables hold UTC.
 UTC_OFFSET = timedelta(hours=5, minutes=30)
@@ -43,3 +47,43 @@ FIRST_CONTACT = 10
 FOUR_HOURS = 14_400
 ONE_DAY = 86_400
 TWO_DAYS = 172_800
+
+
+class ResolutionLimits(NamedTuple):
+    """The most seconds to close a ticket, named after the report columns that flag them."""
+
+    fcr: int = FIRST_CONTACT
+    resolved_in_four_hours: int = FOUR_HOURS
+    resolved_in_a_day: int = ONE_DAY
+    resolved_in_2_day: int = TWO_DAYS
+
+
+@dataclass(frozen=True)
+class Market:
+    """The rules that differ between the markets that the business runs in."""
+
+    name: str = "default"
+    utc_offset: timedelta = UTC_OFFSET
+    platform_cancel_reasons: tuple[int, ...] = PLATFORM_CANCEL_REASONS
+    resolution_limits: ResolutionLimits = ResolutionLimits()
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[^\W_][\w-]*", self.name):
+            raise ValueError(f"A market's name must do as a folder name, which {self.name!r} won't.")
+
+    @classmethod
+    def from_json(cls, text: str) -> "Market":
+        """From a ``name`` and any of ``offset_minutes``, ``cancel_reasons`` and ``limits``."""
+        given = json.loads(text)
+        market = cls(
+            given.pop("name", ""),
+            timedelta(minutes=given.pop("offset_minutes", UTC_OFFSET.total_seconds() / 60)),
+            tuple(given.pop("cancel_reasons", PLATFORM_CANCEL_REASONS)),
+            ResolutionLimits(*given.pop("limits", ())),
+        )
+        if given:
+            raise ValueError(f"Unknown market settings: {', '.join(given)}.")
+        return market
+
+
+HOME = Market()

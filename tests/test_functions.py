@@ -1,4 +1,5 @@
-from datetime import date, datetime
+import json
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,23 @@ def test_json_that_is_cut_off_has_no_keys(evaluate):
     assert evaluate(text.json_entries, *texts[:-1])[2:] == [{}, *[None] * 4]
 
 
+def test_json_must_be_one_whole_standard_object_of_any_length(evaluate):
+    # Deliberately broken texts, made up for the test.
+    broken = ['{"a": "x"} y', '{"a": "x"}{}', "{'a': 'x'}", '{"a": "x",}', '{"a": "x\ny"}']
+    assert evaluate(lambda info: text.json_text(info, "a"), *broken) == [None] * 5
+    assert evaluate(text.json_entries, *broken) == [None] * 5
+    long = json.dumps({**{f"key {n}": None for n in range(5000)}, "a": 'é"\\\n' * 20_000})
+    assert evaluate(lambda info: text.json_text(info, "a"), long) == [json.loads(long)["a"]]
+
+
+def test_a_period_of_another_market_touches_the_home_days_that_it_overlaps(evaluate):
+    days = [date(2023, 3, day) for day in range(1, 5)]
+    expected = {-3: [False, True, True, False], 5.5: [False, True, False, False]}
+    for hours, touched in {**expected, 9: [True, True, False, False]}.items():
+        period = Period(days[1], days[2], offset=timedelta(hours=hours))
+        assert evaluate(period.touches_day, *days) == touched
+
+
 def test_key_presses_are_read_by_position(evaluate):
     def steps(keys):
         return F.struct(*text.dtmf_steps(keys).values())
