@@ -7,7 +7,7 @@ passed with ``--properties-file``. No address or credential appears in code.
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from time import sleep
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from dialtide.session import materialize
 from dialtide.sources.schemas import conform
+from dialtide.sources.warehouse import JointAppend
 
 CONNECTION_PREFIX = "spark.dialtide.connection"
 
@@ -111,35 +112,47 @@ class Database:
         again. So the tasks fill a staging table, and one transaction moves its rows over if their
         number is right. The database lays out its own tables; ``partition_by`` has no effect.
         """
-        rows = materialize(rows)
-        expected = rows.count()
-        self._write(rows.limit(0), table, "append")
+        with self.joint_load() as append:
+            append(table, rows, partition_by)
+
+    @contextmanager
+    def joint_load(self) -> Iterator[JointAppend]:
+        """As :meth:`append`, with one transaction for all the tables at the end of the block."""
+        loads: dict[str, DataFrame] = {}
+
+        def hold(table: str, rows: DataFrame, _partition_by: Sequence[str]) -> DataFrame:
+            loads[table] = materialize(rows)
+            self._write(loads[table].limit(0), table, "append")
+            return loads[table]
+
+        yield hold
         for attempt in range(1, self.attempts):
             try:
-                return self._append_through_staging(table, rows, expected)
+                return self._append_through_staging(loads)
             except AppendFailed as error:
                 log.warning("Append %d of %d was undone: %s", attempt, self.attempts, error)
-        return self._append_through_staging(table, rows, expected)
+        return self._append_through_staging(loads)
 
     def execute(self, command: str) -> None:
         """Run one statement that returns no rows."""
         with self._transaction() as statement:
             statement.execute(command)
 
-    def _append_through_staging(self, table: str, rows: DataFrame, expected: int) -> None:
-        staging = ".".join([*table.split(".")[:-1], f"dialtide_load_{uuid.uuid4().hex}"])
-        names = ", ".join(map(self._quote, rows.columns))
-        self._write(rows.limit(0), staging, "errorifexists")
-        try:
-            self._write(rows, staging, "append")
+    def _append_through_staging(self, loads: Mapping[str, DataFrame]) -> None:
+        with ExitStack() as cleanup:
+            moves = []
+            for table, rows in loads.items():
+                staging = ".".join([*table.split(".")[:-1], f"dialtide_load_{uuid.uuid4().hex}"])
+                self._write(rows.limit(0), staging, "errorifexists")
+                cleanup.callback(self.execute, f"DROP TABLE {staging}")
+                self._write(rows, staging, "append")
+                names = ", ".join(map(self._quote, rows.columns))
+                move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+                moves.append((table, move, rows.count()))
             with self._transaction() as statement:
-                moved = statement.executeLargeUpdate(
-                    f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-                )
-                if moved != expected:
-                    raise AppendFailed(f"{moved} rows arrived for {table} in place of {expected}.")
-        finally:
-            self.execute(f"DROP TABLE {staging}")
+                for table, move, expected in moves:
+                    if (moved := statement.executeLargeUpdate(move)) != expected:
+                        raise AppendFailed(f"{table} got {moved} rows in place of {expected}.")
 
     def _scan(self, relation: str, **options: str) -> DataFrame:
         merged = {**DEFAULT_OPTIONS, **self.options, **options, "dbtable": relation}
@@ -166,7 +179,11 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed only if the block ends without an error."""
-        java = self.spark._jvm.java
+        jvm = self.spark._jvm
+        if driver := self.options.get("driver"):
+            # Only Spark's class loader sees a driver that came with ``--jars``.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        java = jvm.java
         properties = java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, value)

@@ -1,6 +1,6 @@
 """The declared columns of the source tables. Every timestamp is zone-less and holds UTC."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DateType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -107,14 +108,25 @@ SCHEMAS = {
     "cancel_reasons": columns(id=BIGINT, name=TEXT, attribution=TEXT, source=TEXT),
 }
 
+# Columns of keys and values. They are declared as JSON text, but a source may hold them as maps.
+KEY_VALUE_COLUMNS = {"caller_responses": "caller_info", "sf_case_cc_details": "extra_data"}
+KEY_VALUES = MapType(TEXT, TEXT)
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, cast to its types."""
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    """Exactly the columns of ``schema``, cast to its types. A map becomes text as JSON."""
+    maps = {field.name.lower() for field in rows.schema if isinstance(field.dataType, MapType)}
+
+    def converted(field: StructField) -> Column:
+        if field.name.lower() in maps and field.dataType == TEXT:
+            return F.to_json(field.name)
+        return F.col(field.name).cast(field.dataType)
+
+    return rows.select(*(converted(field).alias(field.name) for field in schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -126,6 +138,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def check_schema(name: str, found: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless ``found`` has every declared column of the table."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    if types.get(KEY_VALUE_COLUMNS.get(name)) == KEY_VALUES.simpleString():
+        types[KEY_VALUE_COLUMNS[name]] = TEXT.simpleString()
     problems = [
         f"{field.name} is {types.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in SCHEMAS[name]

@@ -6,8 +6,9 @@ readers take only the folders that were marked complete afterwards. Nothing is r
 holds on object stores too. A table has one writer at a time.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,45 +20,63 @@ from dialtide.session import locate
 from dialtide.sources.schemas import no_rows
 
 LOAD, _WRITE, _DELETED = "_load", "_write", "_deleted"
-_MARKER = "_COMPLETE"
+_MARKER, _JOINT_MARKERS = "_COMPLETE", "_joint_loads"
 
 
 class Load(NamedTuple):
-    """A finished write. One that ``replaces`` the table makes all earlier loads obsolete."""
+    """A finished write. It stands for all loads from ``first`` through its own ``number``."""
 
     number: int
-    replaces: bool
+    first: int
     folder: str
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    files, marker = locate(spark, path)
+    files.create(marker).close()
+
+
+def complete_joint_load(spark: SparkSession, root: str, name: str) -> None:
+    """Make the loads of that ``joint_load`` name visible in all tables under ``root`` at once."""
+    _touch(spark, f"{root}/{_JOINT_MARKERS}/{name}")
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under ``path``, kept as ``_load=<number>/_write=<unique name>/<partitions>``."""
+    """A table under ``path``, kept as ``_load=<number>/_write=<mode>-<unique name>/<partitions>``.
+
+    What is appended under a ``joint_load`` name waits for :func:`complete_joint_load`.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    joint_load: str | None = None
 
     def loads(self) -> list[Load]:
-        """The loads that make up the table, oldest first."""
-        files, pattern = locate(self.spark, f"{self.path}/{LOAD}=*/{_WRITE}=*/{_MARKER}")
-        folders = [marker.getPath().getParent().toString() for marker in files.globStatus(pattern)]
-        current: list[Load] = []
-        for load in sorted(map(_describe, folders)):
-            current = [load] if load.replaces else [*current, load]
-        return current
+        """The loads that make up the table, oldest first. Superseded ones are not even opened."""
+        return sorted(self._newest_first())
 
     def last_load(self) -> int:
         """The number of the latest load; 0 if the table does not exist yet."""
-        return max((load.number for load in self.loads()), default=0)
+        return next((load.number for load in self._newest_first()), 0)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as the next load."""
-        self._write(rows, "append")
+    def obsolete_folders(self) -> list[str]:
+        """The superseded loads, which a retention job may delete once their readers are done."""
+        live = {load.number for load in self.loads()}
+        numbers = (n for n in self._numbers() if n not in live and n < max(live, default=0))
+        return [f"{self.path}/{LOAD}={number}" for number in numbers]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Readers see the old rows until the new ones are there."""
-        self._write(rows, "replace")
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as the next load, and return them as written."""
+        return self._write(rows, f"joint{self.joint_load}" if self.joint_load else "append")
+
+    def replace(self, rows: DataFrame, since: int = 1) -> DataFrame:
+        """Put ``rows`` in place of the loads from number ``since`` on, by default of all.
+
+        Readers see the old rows until the new ones are there.
+        """
+        return self._write(rows, f"replace{since}")
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. With a ``schema``, an absent or empty table reads as no rows."""
@@ -76,23 +95,54 @@ class StoredTable:
             return no_rows(self.spark, numbered)
         return reader.schema(numbered).parquet(*folders).select(*numbered.names)
 
+    def size_of(self, load: Load) -> int:
+        """The bytes of a load's files."""
+        files, folder = locate(self.spark, load.folder)
+        return files.getContentSummary(folder).getLength()
+
     def mark_complete(self, folder: str) -> None:
         """Make a written load visible, by creating one empty file."""
-        files, marker = locate(self.spark, f"{folder}/{_MARKER}")
-        files.create(marker).close()
+        _touch(self.spark, f"{folder}/{_MARKER}")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        folder = f"{self.path}/{LOAD}={self.last_load() + 1}/{_WRITE}={mode}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, mode: str) -> DataFrame:
+        number = self.last_load() + 1
+        folder = f"{self.path}/{LOAD}={number}/{_WRITE}={mode}-{uuid.uuid4().hex}"
         if self.partition_by:
             # Few files for a small partition, and as many tasks as it takes for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         self.mark_complete(folder)
-
-
-def _describe(folder: str) -> Load:
-    number, write = (part.split("=")[1] for part in folder.split("/")[-2:])
-    return Load(int(number), write.startswith("replace"), folder)
+        return self.read_loads([Load(number, number, folder)], rows.schema).drop(LOAD)
+
+    def _matches(self, pattern: str) -> str:
+        """The paths under the table that match, as one text: a call per path would be slow."""
+        files, path = locate(self.spark, f"{self.path}/{pattern}")
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(path))
+        return apache.commons.lang3.ArrayUtils.toString(paths)
+
+    def _numbers(self) -> list[int]:
+        return sorted(map(int, re.findall(rf"/{LOAD}=(\d+)[,}}]", self._matches(f"{LOAD}=*"))))
+
+    def _finished(self, number: int) -> Load | None:
+        markers = self._matches(f"{LOAD}={number}/{_WRITE}=*/{_MARKER}")
+        pattern = rf"({_WRITE}=(append|replace|joint)(\w*)-\w+)/{_MARKER}"
+        for write, mode, detail in re.findall(pattern, markers):
+            if mode != "joint" or self._is_complete(detail):
+                first = int(detail or 1) if mode == "replace" else number
+                return Load(number, first, f"{self.path}/{LOAD}={number}/{write}")
+        return None
+
+    def _is_complete(self, joint_load: str) -> bool:
+        files, marker = locate(self.spark, f"{self.path}/../{_JOINT_MARKERS}/{joint_load}")
+        return files.exists(marker)
+
+    def _newest_first(self) -> Iterator[Load]:
+        covered_from = float("inf")
+        for number in reversed(self._numbers()):
+            if number < covered_from and (load := self._finished(number)):
+                covered_from = load.first
+                yield load
 
 
 @dataclass(frozen=True)
@@ -100,9 +150,10 @@ class KeyedTable:
     """A table with one row per ``key``, changed by upserts and deletes.
 
     A merge writes only the changed rows, and a read takes the newest version of each. Once there
-    are ``max_loads`` loads, the next merge writes the table afresh, which bounds both the number of
-    files and the versions per key. A row is identified by its key and partition columns together,
-    so filters on either reach the files.
+    are ``max_loads`` loads, the next merge also folds in the newest ones, as far back as no load is
+    larger than all after it together. So a large table is rewritten only when as much has changed.
+    A row is identified by its key and partition columns together, so filters on either reach the
+    files.
     """
 
     spark: SparkSession
@@ -141,9 +192,19 @@ class KeyedTable:
         if len(loads) < self.max_loads:
             self._log.append(changes)
             return
+        folded = self._to_fold(loads)
         numbered = changes.withColumn(LOAD, F.lit(loads[-1].number + 1))
-        newest = self._newest(self._versions(loads).unionByName(numbered))
-        self._log.replace(newest.where(~F.col(_DELETED)).drop(LOAD))
+        newest = self._newest(self._versions(folded).unionByName(numbered)).drop(LOAD)
+        # A deletion must be remembered for as long as an older load may hold its row.
+        needed = newest.where(~F.col(_DELETED)) if folded == loads else newest
+        self._log.replace(needed, since=folded[0].first)
+
+    def _to_fold(self, loads: list[Load]) -> list[Load]:
+        sizes = [self._log.size_of(load) for load in loads]
+        first = len(loads) // 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return loads[first:]
 
     def _versions(self, loads: Sequence[Load]) -> DataFrame:
         marked = StructType([*self.schema, StructField(_DELETED, BooleanType())])

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialtide.functions.periods import Period
 from dialtide.sources.schemas import SCHEMAS
 from dialtide.sources.tables import Source, read_table
 
@@ -16,14 +17,17 @@ def run_stored_query(
     text: str,
     values: Mapping[str, Any] | None = None,
     key_sets: Mapping[str, DataFrame] | None = None,
+    periods: Mapping[str, Period] | None = None,
 ) -> DataFrame:
     """Run ``text``, in which ``:name`` is a value and ``{name}`` a source table or a key set.
 
     Values are bound and never pasted into the text. A key set is a frame of any size; it stays on
     the cluster and is used as in ``id IN (SELECT * FROM {name})``. Write a literal brace twice.
+    A table named in ``periods`` shows only the rows stored in its period, and reads only those days.
     """
     used = {name for _, name, _, _ in Formatter().parse(text) if name}
-    frames = {name: read_table(spark, source, name) for name in used & SCHEMAS.keys()}
+    tables, periods = used & SCHEMAS.keys(), periods or {}
+    frames = {name: read_table(spark, source, name, periods.get(name)) for name in tables}
     frames |= {name: keys.distinct() for name, keys in (key_sets or {}).items()}
     return spark.sql(text if frames else text.format(), dict(values or {}), **frames)
 

@@ -1,18 +1,30 @@
 """Access to the source tables by name, wherever they are kept."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from os import PathLike
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialtide.functions.periods import Period
-from dialtide.sources.schemas import SCHEMAS, check_schema, conform
-
-# An optional partition column of the source tables: the local date of ``created_at``.
+from dialtide.sources.schemas import (
+    KEY_VALUE_COLUMNS,
+    KEY_VALUES,
+    SCHEMAS,
+    check_schema,
+    columns,
+    conform,
+    no_rows,
+)
+from dialtide.sources.stored import StoredTable
+
+# Optional partition columns of the source tables, by the time whose local date they hold.
 STORED_ON = "stored_on"
+DAY_COLUMNS = {"created_at": STORED_ON, "response_ts": "responded_on"}
 
 
 class TableReader(Protocol):
@@ -37,24 +49,57 @@ def _as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return source[name] if isinstance(source, Mapping) else source.read(name)
 
 
+@contextmanager
+def _unless(condition: str) -> Iterator[None]:
+    """Leave the block quietly if Spark raises this error condition in it."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != condition:
+            raise
+
+
+def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared types, but for a key-value column that they hold as a map."""
+    types = {field.name: field.dataType for field in SCHEMAS[name]}
+    if column := KEY_VALUE_COLUMNS.get(name):
+        with _unless("UNABLE_TO_INFER_SCHEMA"):
+            stored = spark.read.parquet(path)
+            if (column, KEY_VALUES.simpleString()) in stored.dtypes:
+                types[column] = KEY_VALUES
+            if {(key, kind.simpleString()) for key, kind in types.items()} <= set(stored.dtypes):
+                return stored
+    return spark.read.schema(columns(**types)).parquet(path)
+
+
+def _read_folder(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
+    """The plain files ``<name>.parquet``, or else the stored table ``<name>``."""
+    with _unless("PATH_NOT_FOUND"):
+        return _read_files(spark, table_path(folder, name), name)
+    with _unless("UNABLE_TO_INFER_SCHEMA"):
+        return StoredTable(spark, f"{folder}/{name}").read()
+    return no_rows(spark, SCHEMAS[name])
+
+
 def read_table(
-    spark: SparkSession, source: Source, name: str, created_in: Period | None = None
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    period: Period | None = None,
+    by: str = "created_at",
 ) -> DataFrame:
-    """A source table with its declared columns and types, or the part stored in a period.
+    """A source table with its declared columns and types, or the part whose time is in ``period``.
 
-    Where the table is partitioned by ``stored_on``, only the period's partitions are read.
+    Where the table is partitioned by the day of that time, only the period's partitions are read.
     """
-    schema = SCHEMAS[name]
-    if isinstance(source, str | PathLike):
-        rows = spark.read.schema(schema).parquet(table_path(source, name))
-    else:
-        rows = _as_stored(spark, source, name)
-    found = rows.schema
-    if created_in is not None:
-        rows = rows.where(created_in.contains("created_at"))
-        if STORED_ON in found.names:
-            rows = rows.where(created_in.touches_day(STORED_ON))
-    return rows if found == schema else conform(rows, schema)
+    is_folder = isinstance(source, str | PathLike)
+    rows = _read_folder(spark, source, name) if is_folder else _as_stored(spark, source, name)
+    found, declared = rows.schema, SCHEMAS[name]
+    if period is not None:
+        rows = rows.where(period.contains(by))
+        if DAY_COLUMNS[by] in found.names:
+            rows = rows.where(period.touches_day(DAY_COLUMNS[by]))
+    return rows if found == declared else conform(rows, declared)
 
 
 def read_checked(spark: SparkSession, source: Source, name: str) -> DataFrame:

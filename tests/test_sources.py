@@ -3,8 +3,10 @@ from datetime import UTC, date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from dialtide.functions.text import json_entries
 from dialtide.jobs.extracts import parameterized_leg_query
 from dialtide.plans.orders.volumes import orders_by_day
+from dialtide.registry import REPORTS
 from dialtide.settings import UTC_OFFSET
 from dialtide.sources import delimited
 from dialtide.sources.schemas import BIGINT, DATE, SCHEMAS, TEXT, TIME, SchemaMismatch, columns
@@ -42,6 +44,27 @@ def test_a_warehouse_creates_a_table_and_then_appends(warehouse, frame):
     assert_rows(warehouse.read("notes", SCHEMA), rows)
 
 
+def test_a_joint_load_changes_all_its_tables_or_none(warehouse, frame):
+    warehouse.append("notes", frame((1, MONDAY, "first")), ["day"])
+    with pytest.raises(InterruptedError), warehouse.joint_load() as append:
+        append("notes", frame((2, MONDAY, "lost")), ["day"])
+        raise InterruptedError
+    with warehouse.joint_load() as append:
+        append("copies", append("notes", frame((3, TUESDAY, "second")), ["day"]), [])
+    assert rows_of(warehouse.read("notes", SCHEMA), "note") == [("first",), ("second",)]
+    assert rows_of(warehouse.read("copies", SCHEMA)) == [(3, TUESDAY, "second")]
+
+
+@pytest.mark.parametrize("name", ["repeat_contact_rate", "caller_info_key_profile"])
+def test_reports_read_key_value_maps_like_json_text(spark, messy, tmp_path, name):
+    responses = read_table(spark, messy, "caller_responses")
+    with_maps = responses.withColumn("caller_info", json_entries("caller_info"))
+    with_maps.write.parquet(str(tmp_path / "caller_responses.parquet"))
+    for source in (str(tmp_path), {"caller_responses": with_maps}):
+        assert_matches_statement(REPORTS[name](spark, source), messy, name)
+        assert read_checked(spark, source, "caller_responses").dtypes == responses.dtypes
+
+
 def test_reports_read_from_any_warehouse(spark, warehouse, messy):
     warehouse.append("delivery_orders", read_table(spark, messy, "delivery_orders"))
     assert_matches_statement(orders_by_day(spark, warehouse), messy, "orders_by_day")
@@ -97,6 +120,19 @@ def test_a_keyed_table_shows_the_newest_version(spark, frame, tmp_path, max_load
     assert len(StoredTable(spark, table.path).loads()) <= max_loads
 
 
+def test_small_merges_never_rewrite_a_large_table(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_loads=2)
+    note = F.sha2(F.col("id").cast("string"), 256)
+    table.merge(spark.range(2000).withColumns({"day": F.lit(MONDAY), "note": note}))
+    for number in range(4):
+        table.merge(frame(), deletes=frame((number, MONDAY, "gone")))
+
+    log = StoredTable(spark, table.path)
+    assert [(load.first, load.number) for load in log.loads()] == [(1, 1), (2, 5)]
+    assert log.obsolete_folders() == [f"{tmp_path}/_load={number}" for number in (2, 3, 4)]
+    assert rows_of(table.read(), "id") == [(number,) for number in range(4, 2000)]
+
+
 def test_a_dump_returns_every_text_unchanged(spark, tmp_path):
     # Awkward texts made up for the test.
     texts = [None, "", " ", '""', '"', 'a"b', ",", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
