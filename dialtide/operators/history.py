@@ -19,13 +19,14 @@ def with_history(
     measures: Mapping[str, Aggregate],
     inclusive: bool = False,
     slice_length: timedelta = HOUR,
+    ahead: bool = False,
 ) -> DataFrame:
     """Add to each row an aggregate of the events with its key that came before it.
 
     Both frames have the columns ``key`` and ``time``. ``measures`` maps further event columns to
     ``min``, ``max`` or ``sum``; the ``max`` of a struct that begins with the time is an as-of join.
     With ``inclusive``, events at the row's own time count. A row with no earlier event, no key or
-    no time gets nulls.
+    no time gets nulls. With ``ahead``, time runs backwards: the events after a row count.
 
     Rows are never paired with events. The two are sorted into one timeline per key and slice of
     time, and each slice opens with a single event that sums up all earlier slices.
@@ -40,7 +41,9 @@ def with_history(
     instants = sliced(events.groupBy(key, time).agg(*combined)).withColumn("_asks", F.lit(False))
     timeline = asking.unionByName(instants, allowMissingColumns=True)
 
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = F.desc_nulls_first if ahead else F.asc_nulls_first
+    slices = Window.partitionBy(key).orderBy(in_time("_slice"))
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         timeline.groupBy(key, "_slice")
         .agg(F.bool_or("_asks").alias("_needed"), *combined)
@@ -50,7 +53,7 @@ def with_history(
     )
     so_far = (
         Window.partitionBy(key, "_slice")
-        .orderBy(F.asc_nulls_first(time), F.asc("_asks") if inclusive else F.desc("_asks"))
+        .orderBy(in_time(time), F.asc("_asks") if inclusive else F.desc("_asks"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answered = (

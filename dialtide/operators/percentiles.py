@@ -23,6 +23,32 @@ def _up_to(limit: int) -> Column:
     return F.sum(within_limit).alias(f"up_to_{limit}")
 
 
+def _place(histogram: DataFrame) -> DataFrame:
+    whole = Window.partitionBy("group")
+    return histogram.withColumns(
+        {"values": F.sum("count").over(whole), "reach": F.sum("count").over(whole.orderBy("value"))}
+    )
+
+
+def _place_sliced(histogram: DataFrame, width: int) -> DataFrame:
+    histogram = histogram.withColumn("slice", F.struct(floor_div("value", width).alias("number")))
+    whole = Window.partitionBy("group")
+    slices = (
+        histogram.groupBy("group", "slice")
+        .agg(F.sum("count").alias("count"))
+        .select(
+            "group",
+            "slice",
+            (F.sum("count").over(whole.orderBy("slice")) - F.col("count")).alias("offset"),
+            F.sum("count").over(whole).alias("values"),
+        )
+    )
+    within = Window.partitionBy("group", "slice").orderBy("value")
+    return histogram.join(slices, ["group", "slice"]).withColumn(
+        "reach", F.col("offset") + F.sum("count").over(within)
+    )
+
+
 def group_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -30,7 +56,7 @@ def group_percentiles(
     percents: Sequence[int],
     weight: Column | int = 1,
     limits: Sequence[int] = (),
-    slice_width: int = SLICE_WIDTH,
+    slice_width: int | None = SLICE_WIDTH,
 ) -> DataFrame:
     """Describe the distribution of an integer ``value`` per group, a row counting ``weight`` times.
 
@@ -44,28 +70,14 @@ def group_percentiles(
     Spark's ``percentile`` holds a group's distinct values in one task's memory. Here they are
     counted into a histogram that is cut into slices of ``slice_width`` values, and only the slices'
     totals are brought together. Groups and slices are structs so that they join on nulls too.
+    For values that are few by nature, such as ranks, ``slice_width=None`` saves that join.
     """
     histogram = (
         rows.groupBy(F.struct(*keys).alias("group"), F.col(value).cast("long").alias("value"))
         .agg(F.sum(F.lit(weight)).alias("rows"))
-        .withColumn("slice", F.struct(floor_div("value", slice_width).alias("number")))
         .withColumn("count", F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0))
     )
-    whole = Window.partitionBy("group")
-    slices = (
-        histogram.groupBy("group", "slice")
-        .agg(F.sum("count").alias("count"))
-        .select(
-            "group",
-            "slice",
-            (F.sum("count").over(whole.orderBy("slice")) - F.col("count")).alias("offset"),
-            F.sum("count").over(whole).alias("values"),
-        )
-    )
-    within = Window.partitionBy("group", "slice").orderBy("value")
-    placed = histogram.join(slices, ["group", "slice"]).withColumn(
-        "reach", F.col("offset") + F.sum("count").over(within)
-    )
+    placed = _place_sliced(histogram, slice_width) if slice_width else _place(histogram)
     return (
         placed.groupBy("group", "values")
         .agg(F.sum("rows").alias("rows"), *map(_up_to, limits), *map(_percentile, percents))
