@@ -14,11 +14,12 @@ from pyspark.sql import SparkSession
 
 from dialtide.registry import TASKS, Task
 from dialtide.session import build_session
+from dialtide.settings import Market
 from dialtide.sources.database import Database
 from dialtide.sources.tables import TableReader
 from dialtide.sources.warehouse import CatalogSchema, Warehouse, append_stamped, open_warehouse
 
-_CONVERTERS = {date: date.fromisoformat, int: int, float: float, str: str}
+_CONVERTERS = {date: date.fromisoformat, int: int, float: float, str: str, Market: Market.from_json}
 
 
 def _accepted_types(parameter: inspect.Parameter) -> tuple:

@@ -1,21 +1,19 @@
 """Publishing the callback report to a warehouse, and keeping it right as data arrives."""
 
-import logging
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dialtide.jobs.stages import job_stage
 from dialtide.operators.changes import differences
 from dialtide.operators.joins import exclude_keys, union_all
-from dialtide.plans.callbacks.facts import DIMENSIONS, CallbackFacts
+from dialtide.plans.callbacks.facts import DIMENSIONS, CallbackFacts, callback_requests
 from dialtide.plans.callbacks.summaries import attempts, funnel, turnaround
 from dialtide.session import cached, new_folder
 from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START
-from dialtide.sources.schemas import DATE, columns
+from dialtide.sources.schemas import DATE, TEXT, columns, no_rows
 from dialtide.sources.stored import KeyedTable
 from dialtide.sources.tables import Source
 from dialtide.sources.warehouse import Warehouse, open_warehouse
@@ -27,29 +25,34 @@ REPORT_TABLES = {
     "attempts": (attempts, "connected_attempts"),
 }
 
-log = logging.getLogger(__name__)
+# The record of finished runs: a row for each day that a run loaded, or one without a date.
+RUNS = columns(start=DATE, as_of=DATE, campaign=TEXT, date=DATE)
+_DAYS = columns(date=DATE)
 
 
-class StageFailed(RuntimeError):
-    """A job stopped in ``stage``; the original error is the cause."""
+class TargetMismatch(ValueError):
+    """The target holds rows that this run's would not agree with. Nothing was written."""
 
-    def __init__(self, stage: str):
-        super().__init__(f"The job failed in the stage {stage!r}.")
-        self.stage = stage
 
+def _stored(spark: SparkSession, warehouse: Warehouse, table: str, schema: StructType) -> DataFrame:
+    return warehouse.read(table, schema) if warehouse.exists(table) else no_rows(spark, schema)
 
-@contextmanager
-def _stage(name: str) -> Iterator[None]:
-    started = time.monotonic()
-    try:
-        yield
-    except Exception as error:
-        raise StageFailed(name) from error
-    log.info("%s took %.1f s", name, time.monotonic() - started)
 
+def _finished_days(spark: SparkSession, warehouse: Warehouse, campaign: str) -> DataFrame:
+    """The days that earlier runs loaded, provided that a run for ``campaign`` may add to them."""
+    runs = _stored(spark, warehouse, "runs", RUNS)
+    if (run := runs.first()) and run.campaign != campaign:
+        raise TargetMismatch(f"The target holds campaign {run.campaign!r}, not {campaign!r}.")
+    held = union_all(*(_stored(spark, warehouse, name, _DAYS) for name in REPORT_TABLES))
+    if stray := held.distinct().join(runs, "date", "left_anti").first():
+        raise TargetMismatch(f"The target holds {stray.date}, which no finished run has loaded.")
+    return runs.select("date")
 
-def _loaded_days(warehouse: Warehouse, table: str) -> DataFrame:
-    return warehouse.read(table, columns(date=DATE))
+
+def _run_record(days: DataFrame, start: date, as_of: date, campaign: str) -> DataFrame:
+    parameters = (F.lit(value) for value in (start, as_of, campaign))
+    loaded = days.agg(F.collect_set("date").alias("days"))
+    return loaded.select(*parameters, F.explode_outer("days")).toDF(*RUNS.names)
 
 
 def callback_report_job(
@@ -63,33 +66,62 @@ def callback_report_job(
 ) -> DataFrame:
     """Append a period's funnel, turnaround and attempts tables, and return their control totals.
 
-    The three tables come from one snapshot of the sources. A day that a table already holds is not
-    appended again, so a run that ended in :class:`StageFailed` can simply be repeated.
+    The three tables come from one snapshot of the sources and change together with the record of
+    the run, so a run that ends in ``StageFailed`` leaves no trace. Days that are loaded already are
+    not computed again, and a target that holds another campaign is refused.
+    """
+    warehouse = open_warehouse(spark, target, "callback-report")
+    finished = _finished_days(spark, warehouse, campaign)
+    with job_stage("read sources"):
+        requests = callback_requests(spark, source, start=start, as_of=as_of)
+        wanted = exclude_keys(requests, finished, "date")
+        facts = CallbackFacts.snapshot(spark, source, wanted, start, campaign)
+
+    written = {}
+    with warehouse.joint_load() as append:
+        for table, (summarize, _) in REPORT_TABLES.items():
+            with job_stage(f"append {table}"):
+                written[table] = append(table, summarize(facts), ["date"])
+        with job_stage("record run"):
+            append("runs", _run_record(written["funnel"], start, as_of, campaign), [])
+
+    return union_all(
+        *(
+            warehouse.read(table, written[table].schema)
+            .groupBy(F.lit(table).alias("table_name"), "date")
+            .agg(F.count("*").alias("row_count"), F.sum(control).alias("control_total"))
+            for table, (_, control) in REPORT_TABLES.items()
+        )
+    )
+
+
+def resume_callback_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_start: date = CALLBACK_START,
+    as_of: date = AS_OF,
+    campaign: str = CALLBACK_CAMPAIGN,
+    target: str | Warehouse | None = None,
+) -> DataFrame:
+    """Extend all three callback tables from the day after the latest that a finished run loaded.
+
+    The control totals come with ``run_as_of``, the ``as_of`` of the run that loaded their day.
     """
     warehouse = open_warehouse(spark, target, "callback-report")
-    with _stage("read sources"):
-        facts = CallbackFacts.read(spark, source, start, as_of, campaign).snapshot()
-
-    totals = []
-    for table, (summarize, control) in REPORT_TABLES.items():
-        with _stage(f"append {table}"):
-            rows = summarize(facts)
-            if warehouse.exists(table):
-                rows = exclude_keys(rows, _loaded_days(warehouse, table), "date")
-            warehouse.append(table, rows, partition_by=["date"])
-            totals.append(
-                warehouse.read(table, rows.schema)
-                .groupBy(F.lit(table).alias("table_name"), "date")
-                .agg(F.count("*").alias("row_count"), F.sum(control).alias("control_total"))
-            )
-    return union_all(*totals)
+    start = resume_date(warehouse, "runs", first_start)
+    totals = callback_report_job(
+        spark, source, start=start, as_of=as_of, campaign=campaign, target=warehouse
+    )
+    runs = warehouse.read("runs", RUNS).select("date", F.col("as_of").alias("run_as_of"))
+    return totals.join(runs, "date").select(*totals.columns, "run_as_of")
 
 
 def resume_date(warehouse: Warehouse, table: str, default: date) -> date:
     """The day after the latest one in ``table``, or ``default`` if it is absent or empty."""
     if not warehouse.exists(table):
         return default
-    latest = _loaded_days(warehouse, table).agg(F.max("date")).first()[0]
+    latest = warehouse.read(table, _DAYS).agg(F.max("date")).first()[0]
     return default if latest is None else latest + timedelta(days=1)
 
 

@@ -31,7 +31,9 @@ def sorted_order_export(
     in the order database. There are as many ``files`` as shuffle partitions unless stated.
     """
     folder = target or new_folder(spark, "sorted-orders")
-    files = min(files or shuffle_partitions(spark), MAX_SORTED_FILES)
+    files = files or shuffle_partitions(spark)
+    if files > MAX_SORTED_FILES:
+        raise ValueError(f"The names of {files} files would not sort; ask for {MAX_SORTED_FILES}.")
     order = [F.asc_nulls_last("geo_region_id"), F.desc_nulls_first("pickup_time"), F.asc("id")]
     orders = read_table(spark, source, "delivery_orders")
     orders.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(folder)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.functions.clock import local_day
-from dialtide.functions.numbers import holds
+from dialtide.functions.numbers import WIDE_INTEGER, holds
 from dialtide.functions.text import json_entries, phone_suffix
-from dialtide.operators.joins import lookup
-from dialtide.session import cached, new_folder
+from dialtide.operators.joins import keep_keys, lookup
+from dialtide.session import cached, materialize, new_folder
 from dialtide.settings import CUSTOMER_CALLER, DRIVER_CALLER, UNKNOWN_CALLER
 from dialtide.sources import delimited
 from dialtide.sources.schemas import SCHEMAS
@@ -98,20 +98,36 @@ def unified_call_legs(
     return table.read(rows.schema)
 
 
+def _unseen_files(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files whose name and content are not yet in the warehouse's table ``files``."""
+    content = F.xxhash64(F.to_json(F.struct(*records.drop("path").columns))).cast(WIDE_INTEGER)
+    digest = F.concat_ws(":", F.substring_index("path", "/", -1), F.sum(content))
+    files = records.groupBy("path").agg(F.xxhash64(digest).alias("digest"))
+    if warehouse.exists("files"):
+        files = files.join(warehouse.read("files", files.schema), "digest", "left_anti")
+    return files
+
+
 def ingest_ticket_dump(
     spark: SparkSession, dump: str, *, target: str | Warehouse | None = None
 ) -> DataFrame:
     """Load a folder of comma-separated ticket details, and return them marked ``accepted`` or not.
 
     Records that fit the declared types are appended to ``details``. The others go to ``quarantine``
-    with their field texts as they came; in the result, their unfit fields are null.
+    with their field texts as they came; in the result, their unfit fields are null. Both tables and
+    the list of loaded files change together, so a rerun or a grown dump doubles nothing.
     """
     warehouse = open_warehouse(spark, target, "ticket-details")
     schema = SCHEMAS["sf_case_cc_details"]
     typed, fits = delimited.typed_fields(schema), delimited.fits(schema)
-    with cached(delimited.read_fields(spark, dump, schema)) as records:
-        warehouse.append("details", records.where(fits).select(*typed))
-        warehouse.append("quarantine", records.where(~fits))
+    records = delimited.read_fields(spark, dump, schema)
+    located = records.withColumn("path", F.col("_metadata.file_path"))
+    with cached(located), warehouse.joint_load() as append:
+        files = materialize(_unseen_files(located, warehouse))
+        new = keep_keys(located, files, "path").select(*records.columns)
+        append("details", new.where(fits).select(*typed), [])
+        append("quarantine", new.where(~fits), [])
+        append("files", files, [])
     accepted = warehouse.read("details", schema).withColumn("accepted", F.lit(True))
     rejected = warehouse.read("quarantine", records.schema).select(*typed)
     return accepted.unionByName(rejected.withColumn("accepted", F.lit(False)))

@@ -4,34 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.functions.clock import local_day
+from dialtide.functions.numbers import WIDE_INTEGER
 from dialtide.operators.joins import union_all
-from dialtide.session import new_folder
+from dialtide.session import locate, new_folder
 from dialtide.sources.schemas import DATE, SCHEMAS
-from dialtide.sources.tables import STORED_ON, Source, read_table, table_path
+from dialtide.sources.stored import StoredTable
+from dialtide.sources.tables import DAY_COLUMNS, STORED_ON, Source, read_table, table_path
+
+# The tables whose rows never change once they are stored.
+LOGS = (
+    "caller_responses",
+    "disposed_calls",
+    "abandoned_calls",
+    "outbound_request_logs",
+    "outbound_call_dispositions",
+    "sf_case_cc_details",
+)
+
+
+def _changed_days(rows: DataFrame, copy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames, cut down to the days on which their checksums differ."""
+    if STORED_ON not in rows.columns:
+        return rows, copy
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast(WIDE_INTEGER))
+    ours, theirs = (set(side.groupBy(STORED_ON).agg(checksum).collect()) for side in (rows, copy))
+    differs = F.col(STORED_ON).isin(sorted({day for day, _ in ours ^ theirs}))
+    return rows.where(differs), copy.where(differs)
+
+
+def _extend_log(rows: DataFrame, path: str, days: list[str]) -> DataFrame:
+    """Plain Parquet, which a stream can follow. Whatever a stopped run left out is added too."""
+    spark = rows.sparkSession
+
+    def copy() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    files, folder = locate(spark, path)
+    missing = rows
+    if files.exists(folder):
+        fresh, stored = _changed_days(rows, copy())
+        missing = fresh.exceptAll(stored)
+    missing.hint("rebalance", *days).write.mode("append").partitionBy(*days).parquet(path)
+    return copy()
+
+
+def _follow_table(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """New rows are appended; the table is written afresh only if a stored row has changed."""
+    fresh, stored = _changed_days(rows, table.read(rows.schema))
+    if table.last_load() and stored.exceptAll(fresh).isEmpty():
+        table.append(fresh.exceptAll(stored))
+    else:
+        table.replace(rows)
+    return table.read(rows.schema)
 
 
 def lay_out_by_day(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Copy all source tables to a new source folder, by day stored, and count the rows per day.
+    """Keep a copy of the source tables in day partitions, and count its rows per day stored.
 
     Spark does not use Parquet's statistics on zone-less timestamps, so without this layout a report
-    on five days scans the whole history. It is also the way to snapshot a database once for many
-    reports. Tables without a time are copied as they are and have a null day.
+    on five days scans the whole history. Responses are also divided by the day they happened. A
+    later run compares checksums by day and shuffles and writes only what the copy lacks. Tables
+    without a time have a null day.
     """
     folder = target or new_folder(spark, "source-by-day")
     counts = []
     for name, schema in SCHEMAS.items():
-        rows, path = read_table(spark, source, name), table_path(folder, name)
-        if "created_at" in schema.names:
-            rows = rows.withColumn(STORED_ON, local_day("created_at"))
-            rows.hint("rebalance", STORED_ON).write.partitionBy(STORED_ON).parquet(path)
-            day = F.col(STORED_ON)
+        days = {day: local_day(time) for time, day in DAY_COLUMNS.items() if time in schema.names}
+        rows = read_table(spark, source, name).withColumns(days)
+        if name in LOGS:
+            copy = _extend_log(rows, table_path(folder, name), list(days))
         else:
-            rows.write.parquet(path)
-            day = F.lit(None).cast(DATE)
-        counts.append(
-            spark.read.schema(rows.schema)
-            .parquet(path)
-            .groupBy(F.lit(name).alias("source_table"), day.alias("day"))
-            .agg(F.count("*").alias("total_rows"))
-        )
+            copy = _follow_table(rows, StoredTable(spark, f"{folder}/{name}", list(days)))
+        day = F.col(STORED_ON) if days else F.lit(None).cast(DATE)
+        per_day = copy.groupBy(F.lit(name).alias("source_table"), day.alias("day"))
+        counts.append(per_day.agg(F.count("*").alias("total_rows")))
     return union_all(*counts)

@@ -13,7 +13,12 @@ from dialtide.functions import rules
 from dialtide.functions.numbers import safe_ratio
 from dialtide.operators.joins import lookup
 from dialtide.operators.percentiles import group_percentiles
-from dialtide.plans.callbacks.facts import CallbackFacts, call_contexts, callback_requests
+from dialtide.plans.callbacks.facts import (
+    CallbackFacts,
+    RequestingCalls,
+    callback_requests,
+    counted_dials,
+)
 from dialtide.plans.callbacks.summaries import funnel
 from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START
 from dialtide.sources.tables import Source
@@ -44,7 +49,8 @@ def callback_funnel_reconciliation(
         .when(F.bool_or(has_city), "no_vehicle")
         .otherwise("no_city")
     )
-    calls = call_contexts(spark, source, requests).groupBy("source_id").agg(fate.alias("fate"))
+    contexts = RequestingCalls(spark, source, requests).contexts()
+    calls = contexts.groupBy("source_id").agg(fate.alias("fate"))
     day_total = F.sum("requests").over(Window.partitionBy("date"))
     return (
         lookup(requests, calls, "source_id", spread_by="id")
@@ -80,8 +86,9 @@ def callback_service_levels(
     campaign: str = CALLBACK_CAMPAIGN,
 ) -> DataFrame:
     """Exact percentiles of the wait for the first dial, per day and trip stage."""
-    facts = CallbackFacts.read(spark, source, start, as_of, campaign)
-    return _wait_percentiles(facts.requests, facts.dials, "dialed")
+    requests = callback_requests(spark, source, start=start, as_of=as_of)
+    dials = counted_dials(spark, source, requests, start, campaign)
+    return _wait_percentiles(requests, dials, "dialed")
 
 
 def callback_time_to_connect(
@@ -93,5 +100,6 @@ def callback_time_to_connect(
     campaign: str = CALLBACK_CAMPAIGN,
 ) -> DataFrame:
     """Exact percentiles of the wait until a dial connected, however many dials that took."""
-    facts = CallbackFacts.read(spark, source, start, as_of, campaign)
-    return _wait_percentiles(facts.requests, facts.dials.where(rules.is_connected()), "connected")
+    requests = callback_requests(spark, source, start=start, as_of=as_of)
+    dials = counted_dials(spark, source, requests, start, campaign)
+    return _wait_percentiles(requests, dials.where(rules.is_connected()), "connected")

@@ -1,6 +1,6 @@
 """Callback requests, the dials made for them and the calls in which they were asked for."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,13 @@ from dialtide.functions import rules
 from dialtide.functions.clock import HOUR, SECOND, slot_of, time_bucket, to_epoch, to_local
 from dialtide.functions.numbers import as_flag
 from dialtide.functions.periods import Period
-from dialtide.functions.text import blank_to_null, phone_suffix, placeholder_id
+from dialtide.functions.text import blank_to_null, json_object, phone_suffix, placeholder_id
 from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import fan_out, keep_keys, lookup, split_join
+from dialtide.operators.key_filters import may_occur
 from dialtide.operators.ranking import dense_rank
 from dialtide.session import materialize
-from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START, DRIVER_CALLER
+from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START, DRIVER_CALLER, HOME, Market
 from dialtide.sources.tables import Source, read_legs, read_table
 
 DIMENSIONS = (
@@ -40,13 +41,13 @@ class CallbackFacts:
     """The callback facts, kept as the factors whose join they are.
 
     A fact row is a request, one of its dials, one context of its call and one key list pressed in
-    that call. The summaries reduce each factor before they join, and so never form that product.
+    that call. The last two are reduced to the call's report ``segments``, each with the number of
+    ``context_rows`` that it stands for. The summaries never form the product.
     """
 
     requests: DataFrame
     dials: DataFrame
-    contexts: DataFrame
-    key_lists: DataFrame
+    segments: DataFrame
 
     @classmethod
     def read(
@@ -59,16 +60,32 @@ class CallbackFacts:
     ) -> "CallbackFacts":
         """The facts of the requests made from ``start`` up to the day before ``as_of``."""
         requests = callback_requests(spark, source, start=start, as_of=as_of)
-        return cls(
-            requests,
-            _counted_dials(spark, source, requests, start, campaign),
-            call_contexts(spark, source, requests),
-            _key_lists(spark, source, requests),
-        )
+        return cls._of(spark, source, requests, start, campaign)
 
-    def snapshot(self) -> "CallbackFacts":
-        """Store the factors, so that several summaries read the sources once and agree."""
-        return CallbackFacts(*(materialize(getattr(self, part.name)) for part in fields(self)))
+    @classmethod
+    def snapshot(
+        cls, spark: SparkSession, source: Source, requests: DataFrame, start: date, campaign: str
+    ) -> "CallbackFacts":
+        """The facts of ``requests``, stored, so that several summaries read once and agree."""
+        stored = materialize(requests.drop("requested_time_ist"))
+        facts = cls._of(spark, source, stored, start, campaign)
+        return cls(stored, materialize(facts.dials), materialize(facts.segments))
+
+    @classmethod
+    def _of(
+        cls, spark: SparkSession, source: Source, requests: DataFrame, start: date, campaign: str
+    ) -> "CallbackFacts":
+        dials = counted_dials(spark, source, requests, start, campaign).drop("call_date", "phone")
+        calls = RequestingCalls(spark, source, requests)
+        contexts = calls.contexts().groupBy("source_id", *CONTEXT_DIMENSIONS).count()
+        key_lists = calls.key_lists().groupBy("source_id").agg(F.count("*").alias("key_lists"))
+        weight = F.col("count") * F.coalesce("key_lists", F.lit(1))
+        segments = lookup(contexts, key_lists, "source_id").withColumn("context_rows", weight)
+        return cls(requests, dials, segments.drop("count", "key_lists"))
+
+    def with_stored_dials(self) -> "CallbackFacts":
+        """Ranking reads the dials several times, so they are best computed once before it."""
+        return replace(self, dials=materialize(self.dials))
 
     def ranked_dials(self) -> DataFrame:
         """The dials with ``call_rank``, the place of their time among the request's dial times."""
@@ -78,19 +95,13 @@ class CallbackFacts:
     def in_segments(self, rows: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         """Repeat ``rows`` under each report segment of their call.
 
-        ``context_rows`` is the number of context rows that the segment stands for. A call without
-        context, city or vehicle has no segment; ``keep_incomplete`` keeps its rows, with nulls.
+        A call without context, city or vehicle has no segment; ``keep_incomplete`` keeps its rows,
+        with nulls.
         """
-        contexts = self.contexts
-        if not keep_incomplete:
-            contexts = contexts.where(F.col("city").isNotNull() & F.col("vehicle_id").isNotNull())
-        segments = contexts.groupBy("source_id", *CONTEXT_DIMENSIONS).count()
-        key_lists = self.key_lists.groupBy("source_id").agg(F.count("*").alias("key_lists"))
-        weighted = lookup(segments, key_lists, "source_id").withColumn(
-            "context_rows", F.col("count") * F.coalesce("key_lists", F.lit(1))
-        )
-        how = "left" if keep_incomplete else "inner"
-        return split_join(rows, weighted, "source_id", how, spread_by="id")
+        if keep_incomplete:
+            return lookup(rows, self.segments, "source_id", spread_by="id")
+        complete = F.col("city").isNotNull() & F.col("vehicle_id").isNotNull()
+        return split_join(rows, self.segments.where(complete), "source_id")
 
 
 def _campaign_legs(spark: SparkSession, source: Source, start: date, campaign: str) -> DataFrame:
@@ -109,55 +120,56 @@ def _campaign_legs(spark: SparkSession, source: Source, start: date, campaign: s
     )
 
 
-def _counted_dials(
+def counted_dials(
     spark: SparkSession, source: Source, requests: DataFrame, start: date, campaign: str
 ) -> DataFrame:
-    """Each distinct link of ``requests`` with its legs, and the number of its ``copies``."""
+    """Each distinct link of ``requests`` with its legs, and the number of its ``copies``.
+
+    A few links of other requests may be among them, until they are joined to ``requests``.
+    """
     links = (
         read_table(spark, source, "outbound_call_dispositions")
-        .groupBy(
-            F.col("outbound_request_log_id").alias("id"),
-            F.col("disposition_id").alias("disposed_call_id"),
-        )
+        .withColumnsRenamed({"outbound_request_log_id": "id", "disposition_id": "disposed_call_id"})
+        .where(may_occur(requests, "id"))
+        .groupBy("id", "disposed_call_id")
         .agg(F.count("*").alias("copies"))
     )
-    wanted = split_join(links, requests.select("id"), "id", "left_semi")
     legs = _campaign_legs(spark, source, start, campaign)
-    dials = lookup(wanted, legs, "disposed_call_id", spread_by="id")
+    dials = lookup(links, legs, "disposed_call_id", spread_by="id")
     return dials.select("id", *legs.columns, "copies")
 
 
-def _in_requesting_calls(
-    spark: SparkSession, source: Source, table: str, requests: DataFrame
-) -> DataFrame:
-    rows = read_table(spark, source, table).withColumnRenamed("customer_crt_id", "source_id")
-    return keep_keys(rows, requests, "source_id")
+class RequestingCalls:
+    """The calls in which ``requests`` were made, and a few others until they are joined to those.
 
+    Other calls are filtered out at the scan, and copies of a row are merged before any shuffle.
+    """
 
-def _key_lists(spark: SparkSession, source: Source, requests: DataFrame) -> DataFrame:
-    legs = _in_requesting_calls(spark, source, "abandoned_calls", requests)
-    return legs.select("source_id", "dtmf_inputs").distinct()
+    def __init__(self, spark: SparkSession, source: Source, requests: DataFrame):
+        self._spark, self._source = spark, source
+        self._may_be_wanted = may_occur(requests, "source_id")
 
+    def key_lists(self) -> DataFrame:
+        """The distinct lists of keys pressed in each call."""
+        return self._rows("abandoned_calls").select("source_id", "dtmf_inputs").distinct()
 
-def call_contexts(spark: SparkSession, source: Source, requests: DataFrame) -> DataFrame:
-    """What the responses say about the calls behind ``requests``, once per distinct account.
+    def contexts(self) -> DataFrame:
+        """What the responses say about each call, once per distinct account.
 
-    Responses are merged on their raw codes, so two that differ only in a stray code stay apart even
-    though they get the same labels.
-    """
-    responses = (
-        _in_requesting_calls(spark, source, "caller_responses", requests)
-        .select(
-            "source_id",
-            "order_id",
-            "driver_id",
-            "queue_name",
-            "caller_type",
-            "ivr",
-            F.json_tuple("caller_info", "user_city", "channel").alias("city", "channel"),
-        )
-        .distinct()
-    )
+        Responses are merged on their raw codes, so two that differ only in a stray code stay apart
+        even though they get the same labels.
+        """
+        info = F.json_tuple(json_object("caller_info"), "user_city", "channel")
+        codes = ["source_id", "order_id", "driver_id", "queue_name", "caller_type", "ivr"]
+        responses = self._rows("caller_responses").select(*codes, info.alias("city", "channel"))
+        return _label_responses(self._spark, self._source, responses.distinct())
+
+    def _rows(self, table: str) -> DataFrame:
+        rows = read_table(self._spark, self._source, table)
+        return rows.withColumnRenamed("customer_crt_id", "source_id").where(self._may_be_wanted)
+
+
+def _label_responses(spark: SparkSession, source: Source, responses: DataFrame) -> DataFrame:
     orders = read_table(spark, source, "delivery_orders").select(
         F.col("id").alias("order_id"),
         F.col("order_id").alias("crn"),
@@ -190,11 +202,17 @@ def call_contexts(spark: SparkSession, source: Source, requests: DataFrame) -> D
 
 
 def callback_requests(
-    spark: SparkSession, source: Source, *, start: date = CALLBACK_START, as_of: date = AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date = CALLBACK_START,
+    as_of: date = AS_OF,
+    market: Market = HOME,
 ) -> DataFrame:
     """A period's callback requests, with their local time and the trip stage (``vicinity``)."""
-    local = to_local("created_at")
-    return read_table(spark, source, "outbound_request_logs", Period(start, as_of)).select(
+    local = to_local("created_at", market.utc_offset)
+    period = Period(start, as_of, offset=market.utc_offset)
+    return read_table(spark, source, "outbound_request_logs", period).select(
         "id",
         "mobile",
         "status",
@@ -221,8 +239,9 @@ def callback_dials(
     leg is missing stays, with null leg columns.
     """
     requests = callback_requests(spark, source, start=start, as_of=as_of)
-    dials = _counted_dials(spark, source, requests, start, campaign)
-    return repeat_rows(dials, F.col("copies")).drop("copies")
+    dials = counted_dials(spark, source, requests, start, campaign)
+    wanted = split_join(dials, requests.select("id"), "id", "left_semi")
+    return repeat_rows(wanted, F.col("copies")).drop("copies")
 
 
 def callback_call_context(
@@ -230,8 +249,9 @@ def callback_call_context(
 ) -> DataFrame:
     """The calls in which callbacks were asked for: city, menu, caller, order, vehicle and keys."""
     requests = callback_requests(spark, source, start=start, as_of=as_of)
-    key_lists = materialize(_key_lists(spark, source, requests))
-    return fan_out(call_contexts(spark, source, requests), key_lists, "source_id").select(
+    calls = RequestingCalls(spark, source, requests)
+    contexts = keep_keys(calls.contexts(), requests, "source_id")
+    return fan_out(materialize(contexts), calls.key_lists(), "source_id").select(
         "source_id",
         "order_id",
         "driver_id",
@@ -264,7 +284,7 @@ def callback_facts(
     ``connected_attempts`` repeats the rank of a dial that connected.
     """
     facts = CallbackFacts.read(spark, source, start, as_of, campaign)
-    dials = replace(facts, dials=materialize(facts.dials)).ranked_dials()
+    dials = facts.with_stored_dials().ranked_dials()
     distinct_rows = facts.in_segments(fan_out(facts.requests, dials, "id"), keep_incomplete=True)
     repeats = F.coalesce("copies", F.lit(1)) * F.coalesce("context_rows", F.lit(1))
     return repeat_rows(distinct_rows, repeats).select(

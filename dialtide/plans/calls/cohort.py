@@ -13,6 +13,7 @@ from dialtide.functions.numbers import holds
 from dialtide.functions.text import json_text
 from dialtide.operators.aggregates import filtered_counts
 from dialtide.operators.joins import fallback_lookup, lookup, split_join
+from dialtide.operators.key_filters import may_occur
 from dialtide.settings import NO_MENU, TWO_WHEELER
 from dialtide.sources.tables import Source, read_table
 
@@ -27,10 +28,11 @@ def _cohort(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _of_cohort(spark: SparkSession, source: Source, table: str, *columns: str) -> DataFrame:
+def _of_cohort(spark: SparkSession, source: Source, table: str, *columns: Column | str) -> DataFrame:
     """The distinct values of ``columns`` in each test driver's rows of ``table``."""
-    rows = read_table(spark, source, table).select("driver_id", *columns).distinct()
-    return split_join(rows, _cohort(spark, source).select("driver_id"), "driver_id", "left_semi")
+    cohort = _cohort(spark, source).select("driver_id")
+    rows = read_table(spark, source, table).where(may_occur(cohort, "driver_id"))
+    return split_join(rows.select("driver_id", *columns).distinct(), cohort, "driver_id", "left_semi")
 
 
 def place_responses(responses: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def _count_by_stage(spark: SparkSession, source: Source, unknown_label: str) ->
         rules.queue_stage_fine("queue_name", "ivr", unknown_label),
     )
     responses = _of_cohort(
-        spark, source, "caller_responses", "id", "order_id", "caller_info", "queue_name", "ivr"
-    ).withColumn("vicinity", stage)
+        spark, source, "caller_responses", "id", "order_id", stage.alias("vicinity")
+    )
     orders = read_table(spark, source, "delivery_orders")
     return (
         place_responses(responses, orders, _cohort(spark, source).select("driver_id", *PLACEMENT))

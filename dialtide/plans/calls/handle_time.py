@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtide.functions import rules
-from dialtide.functions.clock import epoch_micros, local_day, local_week, to_local
+from dialtide.functions.clock import (
+    MICROSECOND,
+    epoch_micros,
+    local_day,
+    local_month,
+    local_week,
+    to_local,
+)
 from dialtide.functions.numbers import WIDE_INTEGER, floor_div, rounded_ratio
 from dialtide.functions.periods import Period
 from dialtide.operators.aggregates import filtered_counts
@@ -42,35 +49,25 @@ def _caller_segments() -> dict[str, Column]:
     }
 
 
-def handle_time_by_segment(
-    spark: SparkSession, source: Source, *, start: date = MONTH_START, end: date = MONTH_END
+def _handle_times(
+    spark: SparkSession, source: Source, responses: DataFrame, legs: DataFrame, *keys: str
 ) -> DataFrame:
-    """One row with the sessions and average handle seconds of ten caller segments, for costing.
+    """Per ``keys``, the sessions and average handle seconds of each segment.
 
     A session's leg time counts once for each of its responses in the segment. Both sides are
     reduced to one row per session and multiplied, in place of pairing responses with legs.
     """
-    period = Period(start, end, closed=True)
-    segments = _caller_segments()
-
-    responses = (
-        read_table(spark, source, "caller_responses", period)
-        .groupBy("customer_crt_id", "order_id", "driver_id", "customer_id")
-        .count()
-    )
+    segments, session = _caller_segments(), [*keys, "customer_crt_id"]
+    responses = responses.groupBy(*session, "order_id", "driver_id", "customer_id").count()
     for table, role in (("delivery_orders", "order"), ("drivers", "driver")):
         vehicles = read_table(spark, source, table).select(
             F.col("id").alias(f"{role}_id"), F.col("vehicle_id").alias(f"{role}_vehicle")
         )
         responses = lookup(responses, vehicles, f"{role}_id", spread_by="customer_crt_id")
-    weights = responses.groupBy("customer_crt_id").agg(
+    weights = responses.groupBy(*session).agg(
         *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in segments.items())
     )
-    times = (
-        read_legs(spark, source, period)
-        .groupBy("customer_crt_id")
-        .agg(F.sum(_handle_ms()).cast(WIDE_INTEGER).alias("handle_ms"))
-    )
+    times = legs.groupBy(*session).agg(F.sum(_handle_ms()).cast(WIDE_INTEGER).alias("handle_ms"))
 
     measures = []
     for name in segments:
@@ -79,7 +76,28 @@ def handle_time_by_segment(
         measures.append(
             rounded_ratio(total_ms, sessions * MILLIS_PER_SECOND).alias(f"{name}_calls_aht")
         )
-    return weights.join(times, "customer_crt_id").agg(*measures)
+    return weights.join(times, session).groupBy(*keys).agg(*measures)
+
+
+def handle_time_by_segment(
+    spark: SparkSession, source: Source, *, start: date = MONTH_START, end: date = MONTH_END
+) -> DataFrame:
+    """One row with the sessions and average handle seconds of ten caller segments, for costing."""
+    period = Period(start, end, closed=True)
+    responses = read_table(spark, source, "caller_responses", period)
+    return _handle_times(spark, source, responses, read_legs(spark, source, period))
+
+
+def handle_time_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """The sessions and average handle seconds of the ten caller segments in every month.
+
+    As in the report on one month, a row stored just as a month begins belongs to the last one too.
+    """
+    just_before = F.col("created_at") - F.lit(MICROSECOND)
+    month = F.explode(F.array_distinct(F.array(local_month("created_at"), local_month(just_before))))
+    responses = read_table(spark, source, "caller_responses").withColumn("month", month)
+    legs = read_legs(spark, source).withColumn("month", month)
+    return _handle_times(spark, source, responses, legs, "month")
 
 
 def agent_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:

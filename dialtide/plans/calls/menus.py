@@ -1,15 +1,19 @@
 """What callers press in the phone menus (IVR) before they hang up."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialtide.functions.numbers import as_flag, safe_ratio
-from dialtide.functions.rules import ivr_outcome_flags
+from dialtide.functions.numbers import as_flag, holds, safe_ratio
+from dialtide.functions.rules import is_connected, ivr_outcome_flags
 from dialtide.functions.text import dtmf_steps, mentions
 from dialtide.operators.aggregates import filtered_counts
+from dialtide.operators.history import with_history
 from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import keep_keys, split_join
 from dialtide.operators.ranking import slice_by_range, total_before
+from dialtide.plans.tickets.issues import PARTNER
 from dialtide.session import materialize
 from dialtide.settings import DRIVER_CALLER, NO_MENU
 from dialtide.sources.tables import Source, read_table
@@ -165,3 +169,66 @@ def ivr_key_transitions(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("count").alias("transitions"))
         .withColumn("share", safe_ratio("transitions", leaving))
     )
+
+
+def _followed_by(calls: DataFrame, events: DataFrame, key: str, name: str, span: timedelta) -> DataFrame:
+    """Add ``name``: whether an event with the call's ``key`` came ``at`` its time or within ``span``."""
+    events = events.withColumn(name, F.col("at"))
+    nearest = with_history(calls, events, key, "at", {name: F.min}, inclusive=True, ahead=True)
+    return nearest.withColumn(name, holds(F.col(name) <= F.col("at") + F.lit(span)))
+
+
+def ivr_containment(spark: SparkSession, source: Source, *, hours: int = 24) -> DataFrame:
+    """Per key path of the drop menu, how many calls needed no agent and no ticket afterwards.
+
+    A path that is marked ``auto_resolved`` but has a low ``containment_rate`` does not settle the
+    matter: within ``hours`` the driver reached an agent about the order, or raised a ticket on it.
+    """
+    numbers = read_table(spark, source, "delivery_orders").select(
+        F.col("id").alias("order_id"), F.col("order_id").alias("crn")
+    )
+    visits = _visits(spark, source, "drop").select("customer_crt_id", "order_id").distinct()
+    steps = dtmf_steps("dtmf_inputs")
+    path = {
+        "first_step": steps["first_step"],
+        "last_step": steps["last_step"],
+        "auto_resolved": ivr_outcome_flags(steps)["auto_resolved"],
+    }
+    legs = (
+        read_table(spark, source, "abandoned_calls")
+        .where(F.col("dialed_time").isNotNull())
+        .withColumns(path)
+        .select("customer_crt_id", F.col("dialed_time").alias("at"), *path)
+    )
+    calls = split_join(legs, split_join(visits, numbers, "order_id"), "customer_crt_id")
+
+    driver_sessions = (
+        read_table(spark, source, "caller_responses")
+        .where(F.col("caller_type") == DRIVER_CALLER)
+        .select("customer_crt_id", "order_id")
+        .distinct()
+    )
+    talks = (
+        read_table(spark, source, "disposed_calls")
+        .where(is_connected())
+        .select("customer_crt_id", F.col("dialed_time").alias("at"))
+    )
+    tickets = (
+        read_table(spark, source, "sf_cases")
+        .where(F.col("raised_by") == PARTNER)
+        .select("crn", F.col("created_at").alias("at"))
+    )
+    sequels = {
+        "reached_agent": (split_join(talks, driver_sessions, "customer_crt_id"), "order_id"),
+        "ticketed": (tickets, "crn"),
+    }
+    for name, (events, key) in sequels.items():
+        calls = _followed_by(materialize(calls), events, key, name, timedelta(hours=hours))
+
+    agent, ticket = F.col("reached_agent"), F.col("ticketed")
+    counts = {"calls": True, "reached_agent": agent, "ticketed": ticket, "contained": ~agent & ~ticket}
+    return (
+        calls.groupBy(*path)
+        .agg(*filtered_counts(counts))
+        .withColumn("containment_rate", safe_ratio("contained", "calls"))
+    )

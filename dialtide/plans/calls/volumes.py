@@ -11,7 +11,7 @@ from dialtide.functions.periods import trailing_days
 from dialtide.functions.text import json_text
 from dialtide.operators.aggregates import distinct_counts, filtered_counts
 from dialtide.operators.ranking import top_per_key
-from dialtide.settings import AS_OF, CUSTOMER_CALLER, DRIVER_CALLER
+from dialtide.settings import AS_OF, CUSTOMER_CALLER, DRIVER_CALLER, HOME, Market
 from dialtide.sources.tables import Source, read_legs, read_table
 
 # The caller types that each daily count takes in.
@@ -32,13 +32,12 @@ def timed_responses(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_call_volume(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = 5
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = 5, market: Market = HOME
 ) -> DataFrame:
     """Call sessions of drivers (partners) and customers on each of the last days."""
-    responses = (
-        read_table(spark, source, "caller_responses")
-        .where(trailing_days(as_of, days).contains("response_ts"))
-        .withColumn("day", local_day("response_ts"))
+    period = trailing_days(as_of, days, offset=market.utc_offset)
+    responses = read_table(spark, source, "caller_responses", period, by="response_ts").withColumn(
+        "day", local_day("response_ts", market.utc_offset)
     )
     callers = {name: F.col("caller_type").isin(*types) for name, types in VOLUME_MEASURES.items()}
     return distinct_counts(responses, ["day"], "customer_crt_id", callers)

@@ -10,40 +10,46 @@ from dialtide.functions.numbers import rounded_ratio
 from dialtide.functions.periods import trailing_weeks
 from dialtide.functions.rules import cancel_attribution
 from dialtide.operators.intervals import repeat_rows
-from dialtide.operators.joins import keep_keys, split_join
+from dialtide.operators.joins import split_join
+from dialtide.operators.key_filters import may_occur
 from dialtide.operators.ranking import latest_per_key
 from dialtide.plans.orders.selections import finished_orders, order_responses
 from dialtide.session import materialize
-from dialtide.settings import AS_OF, CANCELLED, PLATFORM_CANCEL_REASONS
+from dialtide.settings import AS_OF, CANCELLED, HOME, Market
 from dialtide.sources.tables import Source, read_legs, read_table
 
 
 def driverless_orders(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, weeks: int = 1
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    weeks: int = 1,
+    market: Market = HOME,
 ) -> DataFrame:
     """Finished orders that never had a driver, once per call response and at least once.
 
     The cancel reason is shown only where it is not one of the platform's own.
     """
+    offset, platform_reasons = market.utc_offset, market.platform_cancel_reasons
     reasons = (
         read_table(spark, source, "cancel_reasons")
-        .where(~F.col("id").isin(*PLATFORM_CANCEL_REASONS))
+        .where(~F.col("id").isin(*platform_reasons))
         .select(F.col("id").alias("reason_id"), "name")
     )
-    orders = (
-        finished_orders(spark, source, trailing_weeks(as_of, weeks))
-        .where(F.col("driver_id").isNull())
-        .join(reasons, F.col("cancel_reason_id") == F.col("reason_id"), "left")
-        .select(
-            local_week("picked_up_at").alias("order_week"),
-            cancel_attribution("status", "cancel_reason_id").alias("status"),
-            "id",
-            "name",
-            "reason_id",
-        )
+    orders = finished_orders(spark, source, trailing_weeks(as_of, weeks, offset)).where(
+        F.col("driver_id").isNull()
     )
-    counted = orders.join(order_responses(spark, source).groupBy("id").count(), "id", "left")
-    return repeat_rows(counted, F.coalesce("count", F.lit(1))).select(*orders.columns)
+    labelled = orders.join(reasons, F.col("cancel_reason_id") == F.col("reason_id"), "left").select(
+        local_week("picked_up_at", offset).alias("order_week"),
+        cancel_attribution("status", "cancel_reason_id", platform_reasons).alias("status"),
+        "id",
+        "name",
+        "reason_id",
+    )
+    responses = order_responses(spark, source, about=orders).groupBy("id").count()
+    counted = labelled.join(responses, "id", "left")
+    return repeat_rows(counted, F.coalesce("count", F.lit(1))).select(*labelled.columns)
 
 
 def calls_per_cancelled_order(
@@ -58,19 +64,19 @@ def calls_per_cancelled_order(
     reasons = read_table(spark, source, "cancel_reasons").select(
         F.col("id").alias("cancel_reason_id"), "name"
     )
-    orders = (
-        finished_orders(spark, source, trailing_weeks(as_of, weeks))
-        .where(F.col("status") == CANCELLED)
-        .join(reasons, "cancel_reason_id", "left")
-        .select("id", "name", local_week("picked_up_at").alias("order_week"))
+    cancelled = finished_orders(spark, source, trailing_weeks(as_of, weeks)).where(
+        F.col("status") == CANCELLED
+    )
+    orders = cancelled.join(reasons, "cancel_reason_id", "left").select(
+        "id", "name", local_week("picked_up_at").alias("order_week")
     )
-    responses = order_responses(spark, source, "customer_crt_id").distinct()
+    responses = order_responses(spark, source, "customer_crt_id", about=cancelled).distinct()
     contacts = materialize(split_join(responses, orders, "id"))
     called = contacts.select("id", F.lit(True).alias("called")).distinct()
     order_rows = orders.join(called, "id", "left").select(*keys, "called")
 
     sessions = contacts.drop("id").distinct()
-    legs = keep_keys(read_legs(spark, source), sessions, "customer_crt_id")
+    legs = read_legs(spark, source).where(may_occur(contacts, "customer_crt_id"))
     last_legs = latest_per_key(legs, ["customer_crt_id"], "created_at").select(
         "customer_crt_id", F.col("id").alias("leg_id")
     )

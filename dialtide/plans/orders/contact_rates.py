@@ -12,22 +12,23 @@ from dialtide.functions.periods import trailing_weeks
 from dialtide.functions.text import json_text
 from dialtide.operators.joins import exclude_keys, lookup, split_join
 from dialtide.plans.orders.selections import finished_orders, order_responses
-from dialtide.settings import AS_OF, NO_MENU
+from dialtide.session import materialize
+from dialtide.settings import AS_OF, HOME, NO_MENU, Market
 from dialtide.sources.tables import Source, read_table
 
 
-def _contact_rates(spark: SparkSession, source: Source, orders: DataFrame) -> DataFrame:
+def _contact_rates(
+    spark: SparkSession, source: Source, orders: DataFrame, market: Market
+) -> DataFrame:
     """Per week and outcome of ``orders``, the share with each class of call.
 
     The ``avg_`` columns are taken over the orders of a class, but count all sessions of those
     orders, whatever the sessions' own class.
     """
     keys = ["order_week", "status"]
-    orders = orders.select(
-        "id",
-        local_week("picked_up_at").alias("order_week"),
-        rules.cancel_attribution("status", "cancel_reason_id").alias("status"),
-    )
+    outcome = rules.cancel_attribution("status", "cancel_reason_id", market.platform_cancel_reasons)
+    week = local_week("picked_up_at", market.utc_offset)
+    orders = orders.select("id", week.alias("order_week"), outcome.alias("status"))
 
     direct = F.col("ivr") == NO_MENU
     inbound, outbound = F.col("channel") == "inbound", F.col("channel") == "outbound"
@@ -40,7 +41,7 @@ def _contact_rates(spark: SparkSession, source: Source, orders: DataFrame) -> Da
         "non_ivr_outbound_": direct & outbound,
     }
     calls = (
-        order_responses(spark, source, "customer_crt_id", "ivr", "caller_info")
+        order_responses(spark, source, "customer_crt_id", "ivr", "caller_info", about=orders)
         .where(F.col("customer_crt_id").isNotNull())
         .withColumn("channel", json_text("caller_info", "channel"))
         .groupBy("id")
@@ -71,15 +72,25 @@ def _contact_rates(spark: SparkSession, source: Source, orders: DataFrame) -> Da
 
 
 def weekly_contact_rate(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, weeks: int = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    weeks: int = 10,
+    market: Market = HOME,
 ) -> DataFrame:
     """Per week and outcome, how many orders led to calls, by channel and use of the phone menu."""
-    orders = finished_orders(spark, source, trailing_weeks(as_of, weeks))
-    return _contact_rates(spark, source, orders)
+    orders = finished_orders(spark, source, trailing_weeks(as_of, weeks, market.utc_offset))
+    return _contact_rates(spark, source, orders, market)
 
 
 def weekly_contact_rate_excl_test(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, weeks: int = 1
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    weeks: int = 1,
+    market: Market = HOME,
 ) -> DataFrame:
     """The weekly contact rates without the orders of drivers on the list of test accounts.
 
@@ -90,8 +101,9 @@ def weekly_contact_rate_excl_test(
         .where("on_test_list")
         .select(F.col("id").alias("driver_id"))
     )
-    orders = finished_orders(spark, source, trailing_weeks(as_of, weeks))
-    return _contact_rates(spark, source, exclude_keys(orders, listed, "driver_id", spread_by="id"))
+    orders = finished_orders(spark, source, trailing_weeks(as_of, weeks, market.utc_offset))
+    real = exclude_keys(orders, listed, "driver_id", spread_by="id")
+    return _contact_rates(spark, source, materialize(real), market)
 
 
 def contact_rate_subtotals(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dialtide.functions.clock import from_epoch, local_month
 from dialtide.functions.periods import Period
+from dialtide.operators.key_filters import may_occur
 from dialtide.settings import CANCELLED, COMPLETED, ORDINARY_ORDER
 from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from dialtide.sources.stored import KeyedTable
@@ -48,10 +49,15 @@ def stored_completed_orders(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STORED_COMPLETED_ORDERS, ["id"], ["month_start_date"])
 
 
-def order_responses(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
-    """The responses that concern an order: that order's ``id``, and ``columns``."""
+def order_responses(
+    spark: SparkSession, source: Source, *columns: str, about: DataFrame | None = None
+) -> DataFrame:
+    """The responses that concern an order: that order's ``id``, and ``columns``.
+
+    Given the orders that a report is ``about``, nearly all others are dropped at the scan.
+    """
     return (
         read_table(spark, source, "caller_responses")
         .select(F.col("order_id").alias("id"), *columns)
-        .where(F.col("id").isNotNull())
+        .where(F.col("id").isNotNull() if about is None else may_occur(about, "id"))
     )

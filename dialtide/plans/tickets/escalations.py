@@ -10,7 +10,10 @@ from dialtide.functions.periods import Period, trailing_days
 from dialtide.functions.rules import is_escalated
 from dialtide.functions.text import json_text
 from dialtide.operators.aggregates import distinct_counts, grand_total
+from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import split_join
+from dialtide.operators.key_filters import may_occur
+from dialtide.session import materialize, shuffle_partitions
 from dialtide.settings import AS_OF, COMMENT_KEY
 from dialtide.sources.tables import Source, read_table
 
@@ -57,23 +60,35 @@ def escalation_rate(
     )
 
 
+def _escalations(details: DataFrame) -> DataFrame:
+    """Each escalated detail once, with its comment and its ``copies``, merged before any join."""
+    comment = json_text("extra_data", COMMENT_KEY).alias("ticket_comment")
+    return (
+        details.where(is_escalated())
+        .groupBy("id", "case_cc_id", "issue_v2", comment)
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def _comments_on_heavy_issues(escalations: DataFrame, unit: str, threshold: int) -> DataFrame:
     """The comments, in order of issue, on issues with over ``threshold`` distinct ``unit`` values.
 
-    The sort goes on to the detail's id and the partition it came from, which lets it divide a
-    dominant issue, and even the copies of one detail, among tasks.
+    A heavy issue is a hot key by definition, so it is joined in one lane per task. The sort goes on
+    to the detail's id and the partition it came from, which lets it divide such an issue too.
     """
+    escalations, lanes = materialize(escalations), shuffle_partitions(escalations.sparkSession)
+    laned = escalations.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(lanes)))
     heavy = (
         escalations.groupBy("issue_v2")
         .agg(F.count_distinct(unit).alias("units"))
         .where(F.col("units") > threshold)
+        .join(laned.select("issue_v2", "lane").distinct(), "issue_v2")
     )
     return (
-        split_join(escalations, heavy, "issue_v2", "left_semi")
-        .select("issue_v2", "id", json_text("extra_data", COMMENT_KEY).alias("ticket_comment"))
+        repeat_rows(laned.join(heavy, ["issue_v2", "lane"], "left_semi"), F.col("copies"))
         .withColumn("part", F.spark_partition_id())
         .orderBy("issue_v2", "id", "part")
-        .drop("id", "part")
+        .select("issue_v2", "ticket_comment")
     )
 
 
@@ -81,7 +96,7 @@ def escalation_comments(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = 5, threshold: int = 500
 ) -> DataFrame:
     """Agents' comments on the issues with more than ``threshold`` escalations in the last days."""
-    escalations = _recent_details(spark, source, as_of, days).where(is_escalated())
+    escalations = _escalations(_recent_details(spark, source, as_of, days))
     return _comments_on_heavy_issues(escalations, "id", threshold)
 
 
@@ -96,6 +111,6 @@ def escalated_case_comments(
     """Agents' comments on issues escalated in more than ``threshold`` of a period's new cases."""
     period = Period(start, end, closed=True)
     cases = read_table(spark, source, "sf_cases", period).select(F.col("id").alias("case_cc_id"))
-    details = read_table(spark, source, "sf_case_cc_details").where(is_escalated())
-    escalations = split_join(details, cases, "case_cc_id", "left_semi")
+    details = read_table(spark, source, "sf_case_cc_details").where(may_occur(cases, "case_cc_id"))
+    escalations = split_join(_escalations(details), cases, "case_cc_id", "left_semi")
     return _comments_on_heavy_issues(escalations, "case_cc_id", threshold)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.functions.text import pieces
-from dialtide.operators.aggregates import filtered_counts, grand_total
+from dialtide.operators.aggregates import filtered_counts
 from dialtide.operators.joins import split_join
-from dialtide.session import materialize
+from dialtide.session import materialize, shuffle_partitions
 from dialtide.settings import ISSUE_SEPARATOR
 from dialtide.sources.tables import Source, read_table
 
@@ -14,6 +14,8 @@ from dialtide.sources.tables import Source, read_table
 OPEN, CLOSED = "Open", "Closed"
 CUSTOMER, PARTNER = "Customer", "Partner"
 
+ISSUES_PER_BLOCK = 64
+
 
 def _in_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
@@ -85,37 +87,43 @@ def tickets_by_region(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def issue_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Issues that occur together on tickets, with ``lift``: how much more often than by chance.
-
-    Issues are compared without case or outer spaces. Cases with the same set of issues are counted
-    first, so pairs are formed once per distinct set and not once per case. A set holds distinct
-    issue names only, however many details its case has, and each of its pairs is a result row.
-    """
-    issues = (
+def case_issues(spark: SparkSession, source: Source) -> DataFrame:
+    """Each case ``id`` with each distinct ``issue`` of its details, trimmed and in lower case."""
+    return (
         _reasons(spark, source)
         .select("id", F.lower(F.trim("reason")).alias("issue"))
         .where(F.col("issue") != "")
+        .distinct()
     )
-    sets = materialize(
-        issues.groupBy("id")
-        .agg(F.sort_array(F.collect_set("issue")).alias("issues"))
-        .join(read_table(spark, source, "sf_cases"), "id", "left_semi")
-        .groupBy("issues")
-        .agg(F.count("*").alias("cases"))
-    )
-    members = sets.select("issues", "cases", F.posexplode("issues").alias("index", "issue_a"))
-    singles = members.groupBy("issue_a").agg(F.sum("cases").alias("cases_a"))
-    later = F.slice("issues", F.col("index") + 2, F.size("issues"))
+
+
+def issue_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Issues that occur together on tickets, with ``lift``: how much more often than by chance.
+
+    Issues are compared without case or outer spaces. Every pair of a case is part of the result, so
+    a case with very many issues deals them into blocks, whose pairs different tasks form.
+    """
+    known = read_table(spark, source, "sf_cases").select("id")
+    issues = materialize(split_join(case_issues(spark, source), known, "id", "left_semi"))
+    cases = issues.groupBy("id").agg(F.ceil(F.count("*") / ISSUES_PER_BLOCK).alias("blocks"))
+    members, tasks = split_join(issues, cases, "id"), shuffle_partitions(spark)
+
+    def side(name: str, block: Column) -> DataFrame:
+        placed = members.select("id", F.col("issue").alias(name), block.alias("block"))
+        return placed.repartition(tasks, "id", "block")
+
+    in_all_blocks = side("issue_a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    in_one_block = side("issue_b", F.pmod(F.xxhash64("issue"), "blocks"))
+    singles = issues.groupBy("issue").count()
     expected = F.col("cases_a").cast("double") * F.col("cases_b")
+    all_cases = cases.agg(F.count("*")).scalar()
     return (
-        members.withColumn("issue_b", F.explode(later))
+        in_all_blocks.join(in_one_block, ["id", "block"])
+        .where(F.col("issue_a") < F.col("issue_b"))
         .groupBy("issue_a", "issue_b")
-        .agg(F.sum("cases").alias("cases_both"))
-        .join(singles, "issue_a")
+        .agg(F.count("*").alias("cases_both"))
+        .join(singles.toDF("issue_a", "cases_a"), "issue_a")
         .join(singles.toDF("issue_b", "cases_b"), "issue_b")
         .select("issue_a", "issue_b", "cases_both", "cases_a", "cases_b")
-        .withColumn(
-            "lift", F.col("cases_both").cast("double") * grand_total(sets, "cases") / expected
-        )
+        .withColumn("lift", F.col("cases_both").cast("double") * all_cases / expected)
     )

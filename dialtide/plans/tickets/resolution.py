@@ -19,6 +19,7 @@ from dialtide.functions.periods import Period
 from dialtide.functions.rules import resolution_flags
 from dialtide.operators.history import with_history
 from dialtide.operators.joins import split_join, union_all
+from dialtide.operators.key_filters import may_occur
 from dialtide.operators.percentiles import group_percentiles
 from dialtide.operators.ranking import top_per_key
 from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, columns, conform
@@ -53,30 +54,35 @@ def ticket_resolution(
     start: date = settings.MONTH_START,
     end: date = settings.MONTH_END,
     order_source: Source | None = None,
+    market: settings.Market = settings.HOME,
 ) -> DataFrame:
     """A period's ticket entries by how fast the case was closed, with the orders they concern.
 
     Tickets come from ``source``. Orders come from ``order_source`` where they are kept elsewhere.
     ``fcr`` stands for first-contact resolution.
     """
+    period = Period(start, end, closed=True, offset=market.utc_offset)
+    cases = read_table(spark, source, "sf_cases", period)
     entries = (
         read_table(spark, source, "sf_case_cc_details")
-        .groupBy(F.col("case_cc_id").alias("id"), "order_stage_v2", "issue_v2")
+        .select(F.col("case_cc_id").alias("id"), "order_stage_v2", "issue_v2")
+        .where(may_occur(cases, "id"))
+        .groupBy("id", "order_stage_v2", "issue_v2")
         .agg(F.count("*").alias("entries"))
     )
+    seconds = elapsed_seconds("created_at", "closed_at")
     counts = (
-        read_table(spark, source, "sf_cases", Period(start, end, closed=True))
-        .withColumn("month", local_month("created_at"))
-        .withColumns(resolution_flags(elapsed_seconds("created_at", "closed_at")))
+        cases.withColumn("month", local_month("created_at", market.utc_offset))
+        .withColumns(resolution_flags(seconds, market.resolution_limits))
         .join(entries, "id", "left")
         .groupBy(*(name for name in TICKET_COUNTS.names if name != "tickets"))
         .agg(F.sum(F.coalesce("entries", F.lit(1))).alias("tickets"))
     )
-    orders = read_table(spark, order_source or source, "delivery_orders").select(
-        "geo_region_id",
-        "vehicle_id",
-        F.col("order_id").alias("crn_id"),
-        F.col("created_at").alias("order_created"),
+    orders = (
+        read_table(spark, order_source or source, "delivery_orders")
+        .withColumnsRenamed({"order_id": "crn_id", "created_at": "order_created"})
+        .select("geo_region_id", "vehicle_id", "crn_id", "order_created")
+        .where(may_occur(cases.select(F.col("crn").alias("crn_id")), "crn_id"))
     )
     return conform(counts, TICKET_COUNTS).join(orders, F.col("crn") == F.col("crn_id"))
 

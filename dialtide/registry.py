@@ -4,7 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dialtide.jobs import callback_report, current_state, exports, extracts, landing, layout
+from dialtide.jobs import (
+    callback_report,
+    current_state,
+    exports,
+    extracts,
+    landing,
+    layout,
+    report_pack,
+    support_costs,
+)
 from dialtide.models import callbacks as callback_models
 from dialtide.models import drivers, forecast, themes
 from dialtide.models import tickets as ticket_models
@@ -14,7 +23,7 @@ from dialtide.plans.calls import volumes as call_volumes
 from dialtide.plans.orders import cancellations, contact_rates, customers
 from dialtide.plans.orders import volumes as order_volumes
 from dialtide.plans.quality import links, profiles
-from dialtide.plans.tickets import escalations, issues, resolution
+from dialtide.plans.tickets import duplicates, escalations, issues, resolution
 from dialtide.streaming import callbacks as callback_streams
 from dialtide.streaming import calls as call_streams
 from dialtide.streaming import counts
@@ -56,12 +65,14 @@ REPORTS = _by_name(
     call_volumes.queue_hourly_abandonment,
     call_volumes.call_volume_spikes,
     handle_time.handle_time_by_segment,
+    handle_time.handle_time_by_month,
     handle_time.agent_daily_scorecard,
     handle_time.peak_concurrent_calls,
     handle_time.approx_handle_time_quantiles,
     menus.ivr_transit_paths,
     menus.ivr_drop_outcomes,
     menus.ivr_drop_summary,
+    menus.ivr_containment,
     menus.ivr_key_transitions,
     cohort.cohort_calls_by_stage,
     cohort.cohort_calls_by_stage_merged,
@@ -78,6 +89,7 @@ REPORTS = _by_name(
     issues.tickets_by_raiser_issue,
     issues.tickets_by_region,
     issues.issue_pairs,
+    duplicates.duplicate_tickets,
     escalations.escalation_share,
     escalations.escalation_percentages,
     escalations.escalation_rate,
@@ -97,8 +109,11 @@ REPORTS = _by_name(
 
 JOBS = _by_name(
     callback_report.callback_report_job,
+    callback_report.resume_callback_report,
     callback_report.load_new_funnel_days,
     callback_report.upsert_turnaround,
+    report_pack.publish_report_pack,
+    support_costs.support_cost_allocation,
     layout.lay_out_by_day,
     landing.land_call_responses,
     landing.unified_call_legs,

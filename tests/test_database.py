@@ -29,6 +29,12 @@ def test_an_unreachable_database_is_not_taken_for_an_absent_table(spark):
         Database(spark, {"url": "jdbc:derby:memory:never_created"}).exists("funnel")
 
 
+def test_the_named_jdbc_class_is_loaded_before_the_first_connection(spark, database):
+    unknown = replace(database, options={**database.options, "driver": "example.NoSuchClass"})
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        unknown.exists("funnel")
+
+
 def test_orders_come_out_of_the_database_unchanged(spark, database, connection, messy):
     database.append("delivery_orders", read_table(spark, messy, "delivery_orders"))
     sql = """
@@ -41,6 +47,14 @@ def test_orders_come_out_of_the_database_unchanged(spark, database, connection,
 def test_remote_totals_tell_padded_and_empty_text_apart(spark, database, connection, messy):
     for table in ("sf_cases", "sf_case_cc_details"):
         database.append(table, read_table(spark, messy, table))
+    # Spark stores text in Derby as CLOB, which cannot be grouped.
+    grouped = {"sf_cases": ["geo_region_name", "raised_by"], "sf_case_cc_details": ["order_stage_v2"]}
+    for table, names in grouped.items():
+        for name in names:
+            database.execute(f"ALTER TABLE {table} ADD COLUMN groupable VARCHAR(200)")
+            database.execute(f'UPDATE {table} SET groupable = "{name}"')
+            database.execute(f'ALTER TABLE {table} DROP COLUMN "{name}"')
+            database.execute(f'RENAME COLUMN {table}.groupable TO "{name}"')
     sql = """
         SELECT geo_region_name, raised_by, order_stage_v2, count(*) AS tickets
         FROM sf_cases c LEFT JOIN sf_case_cc_details d ON d.case_cc_id = c.id

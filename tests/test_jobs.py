@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dialtide.functions.periods import epoch_midnight, midnight
 from dialtide.jobs.callback_report import (
-    StageFailed,
     callback_report_job,
     load_new_funnel_days,
     upsert_turnaround,
@@ -20,6 +19,7 @@ from dialtide.jobs.current_state import (
 from dialtide.jobs.exports import sorted_order_export
 from dialtide.jobs.extracts import parameterized_leg_query
 from dialtide.jobs.landing import ingest_ticket_dump, land_call_responses, unified_call_legs
+from dialtide.jobs.stages import StageFailed
 from dialtide.plain_sql import statement
 from dialtide.plans.orders.customers import non_two_wheeler_customers
 from dialtide.sources.schemas import SCHEMAS, SchemaMismatch
@@ -210,3 +210,18 @@ def test_exported_files_follow_the_order_by_name(spark, sample, tmp_path):
     assert len(files) == 12 and places == list(enumerate(in_files, 1))
     with pytest.raises(Exception, match="already exists"):
         sorted_order_export(spark, sample, target=target)
+
+
+def test_more_export_files_than_names_can_order_are_refused(spark, sample):
+    with pytest.raises(ValueError, match="would not sort"):
+        sorted_order_export(spark, sample, files=100_001)
+
+
+def test_only_a_whole_standard_object_lands_as_good_info(spark, tables):
+    # Deliberately broken texts, made up for the test.
+    broken = ['{"channel":"inbound"} junk', '{"channel":"inbound"}{"user_ci', "{'channel':'inbound'}"]
+    response = {"customer_crt_id": "s", "caller_type": 1, "response_ts": local("2023-03-01")}
+    infos = [' {"channel":"inbound"}\n', *broken]
+    source = tables(caller_responses=[{**response, "caller_info": info} for info in infos])
+    landed = rows_of(land_call_responses(spark, source), "verdict", "channel")
+    assert landed == [*[("bad_info", None)] * 3, ("ok", "inbound")]

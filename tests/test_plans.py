@@ -6,14 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from dialtide.functions.periods import trailing_days
+from dialtide.functions.periods import midnight, trailing_days
+from dialtide.jobs.extracts import parameterized_leg_query
 from dialtide.jobs.layout import lay_out_by_day
 from dialtide.operators import joins
 from dialtide.operators.ranking import top_per_key
 from dialtide.registry import REPORTS
+from dialtide.sources.schemas import SCHEMAS
 from dialtide.sources.tables import read_table
 from dialtide.streaming.calls import stream_session_state
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, rows_of
 
 ROWS = 300_000
 
@@ -106,5 +108,26 @@ def test_a_source_laid_out_by_day_gives_the_same_results_from_fewer_files(spark,
     assert_matches_statement(stream_session_state(spark, by_day), messy, "session_states")
 
     # A file outside the period is ruined on purpose; reading it would fail.
-    next(tmp_path.glob("sf_cases.parquet/stored_on=2023-03-01/*.parquet")).write_text("ruined")
+    next(tmp_path.glob("sf_cases/*/*/stored_on=2023-03-01/*.parquet")).write_text("ruined")
     assert read_table(spark, by_day, "sf_cases", trailing_days(date(2023, 4, 5), 5)).collect()
+
+
+def test_a_later_layout_run_writes_only_what_the_copy_lacks(spark, messy, tmp_path, as_if_large):
+    by_day, cut = str(tmp_path), midnight(date(2023, 3, 30))
+    whole = {name: read_table(spark, messy, name) for name in SCHEMAS}
+    early = {
+        name: rows.where(F.col("created_at") < cut) if "created_at" in rows.columns else rows
+        for name, rows in whole.items()
+    }
+    early["delivery_orders"] = early["delivery_orders"].withColumn("status", F.lit(1))
+    lay_out_by_day(spark, early, target=by_day)
+    settled = "[cs]*/**/stored_on=2023-03-15/**/*.parquet"
+    files = set(tmp_path.glob(settled))
+
+    lay_out_by_day(spark, whole, target=by_day)
+    assert files and set(tmp_path.glob(settled)) == files
+    for name, rows in whole.items():
+        assert rows_of(read_table(spark, by_day, name)) == rows_of(rows)
+    pruned = {REPORTS["daily_call_volume"]: "responded_on", parameterized_leg_query: "stored_on"}
+    for query, day in pruned.items():
+        assert re.search(rf"PartitionFilters: \[[^\]]*{day}#\d+ >=", plan_of(query(spark, by_day)))
