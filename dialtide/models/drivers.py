@@ -14,7 +14,6 @@ from dialtide.sources.tables import Source, read_table
 ACTIVITY = ("completed_orders", "cancelled_orders", "or_calls", "nor_calls")
 
 RESTARTS = 3
-MIN_TASKS, POINTS_PER_TASK = 4, 1_000_000
 
 
 def driver_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,20 +48,21 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     return min(runs, key=lambda model: model.summary.trainingCost)
 
 
-def driver_contact_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
+def driver_contact_segments(
+    spark: SparkSession, source: Source, *, segments: int = 5, tasks: int = 4
+) -> DataFrame:
     """Cluster real drivers on the logarithms of their activity. Segment 0 is the least active.
 
-    Drivers with equal counts are merged into one weighted point. The points are laid out by their
-    values alone, so the seeded runs do not depend on how the source happens to be stored.
+    Drivers with equal counts are merged into one weighted point. The points are dealt to ``tasks``
+    by their values alone, so the seeded runs do not depend on how the source happens to be stored.
     """
     drivers = materialize(driver_activity(spark, source))
     point = array_to_vector(F.array(*(F.log1p(name) for name in ACTIVITY)))
     distinct = drivers.groupBy(*ACTIVITY).count()
-    size = distinct.count()
-    if size < 2:
+    if distinct.count() < 2:
         return drivers.withColumn("segment", F.lit(0))
 
-    laid_out = distinct.repartition(MIN_TASKS + size // POINTS_PER_TASK, *ACTIVITY)
+    laid_out = distinct.repartition(tasks, *ACTIVITY)
     with cached(laid_out.sortWithinPartitions(*ACTIVITY).withColumn("features", point)) as points:
         model = _best_clustering(points, segments)
     centres = model.clusterCenters()

@@ -28,34 +28,43 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
 
 
 def _shares(history: DataFrame, part: str) -> DataFrame:
-    share = safe_ratio("sessions", grand_total(history, "sessions"))
+    weighted = history.withColumn("sessions", F.col("sessions") * F.col("weight"))
+    share = safe_ratio("sessions", grand_total(weighted, "sessions"))
     return (
-        history.groupBy(part)
+        weighted.groupBy(part)
         .agg(F.sum("sessions").alias("sessions"))
         .select(part, share.alias(f"{part}_share"))
     )
 
 
 def _next_total(history: DataFrame) -> Column:
-    """The straight line through the weekly totals, read at week 0; their mean if there is no line.
+    """The weighted line through the weekly totals, read at week 0; their mean if there is no line.
 
     Weeks with a silent day, such as the one in which the data begins, would tilt the line.
     """
-    weeks = history.groupBy("week").agg(
+    weeks = history.groupBy("week", "weight").agg(
         F.sum("sessions").alias("total"), F.count_distinct("weekday").alias("days")
     )
-    whole_total = F.when(F.col("days") == WEEK_HOURS // DAY_HOURS, F.col("total"))
-    line = F.regr_intercept(whole_total, "week")
-    return weeks.agg(F.coalesce(line, F.avg(whole_total), F.avg("total"))).scalar()
+    week, total, whole = F.col("week"), F.col("total"), F.col("days") == WEEK_HOURS // DAY_HOURS
+    weight = F.when(whole, F.col("weight"))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    spread = mean(week * week) - mean(week) * mean(week)
+    slope = F.try_divide(mean(week * total) - mean(week) * mean(total), spread)
+    line = F.when(F.count_if(whole) > 1, mean(total) - slope * mean(week))
+    return weeks.agg(F.coalesce(line, mean(total), F.avg(total))).scalar()
 
 
 def call_volume_forecast(
-    spark: SparkSession, source: Source, *, start: date = TRAINING_END, weeks: int = 8
+    spark: SparkSession, source: Source, *, start: date = TRAINING_END, half_life: float = 8.0
 ) -> DataFrame:
     """Forecast the sessions of each local hour in the week from ``start``, beside the true counts.
 
-    The week's total continues the trend of the ``weeks`` before it, and is divided among weekdays
-    and clock hours as those weeks were. Pooling this way evens out the noise of single hours.
+    The week's total continues the trend of all weeks before it, and is divided among weekdays and
+    clock hours as those weeks were. Pooling this way evens out the noise of single hours. A week
+    weighs half as much as the one ``half_life`` weeks after it.
     """
     origin = (datetime.combine(start, time()) - EPOCH) // HOUR
     hourly = materialize(
@@ -65,7 +74,8 @@ def call_volume_forecast(
         .groupBy((slot_of(to_local("began_at"), HOUR) - origin).alias("hour"))
         .agg(F.count("*").alias("sessions"))
     )
-    history = _with_calendar(hourly.where(F.col("hour").between(-weeks * WEEK_HOURS, -1)))
+    weight = F.pow(2.0, F.col("week") / half_life)
+    history = _with_calendar(hourly.where(F.col("hour") < 0)).withColumn("weight", weight)
     forecast = _next_total(history) * F.col("weekday_share") * F.col("clock_hour_share")
     return (
         _with_calendar(spark.range(WEEK_HOURS).toDF("hour"))
@@ -75,6 +85,6 @@ def call_volume_forecast(
         .select(
             from_epoch(F.col("hour") + origin, HOUR).alias("hour_start"),
             F.coalesce("sessions", F.lit(0)).alias("actual_sessions"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_sessions"),
+            F.greatest(F.round(forecast, 6), F.lit(0.0)).alias("forecast_sessions"),
         )
     )

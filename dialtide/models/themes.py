@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtide.functions import rules
-from dialtide.functions.numbers import safe_ratio
+from dialtide.functions.numbers import as_flag, holds, safe_ratio
 from dialtide.functions.text import json_text, words
 from dialtide.operators.aggregates import grand_total
 from dialtide.operators.joins import exclude_keys, split_join
-from dialtide.operators.ranking import top_per_key
 from dialtide.session import materialize
 from dialtide.settings import COMMENT_KEY
 from dialtide.sources.tables import Source, read_table
@@ -16,8 +15,9 @@ from dialtide.sources.tables import Source, read_table
 NO_ISSUE = "(no issue)"
 CLAUSE_END = r"[.,;:!?।\n]+\s*| - "
 
-# A theme is a phrase of this many words.
-SHORTEST, LONGEST = 2, 8
+# A theme has at least SHORTEST words. Phrases of up to LINK words are counted one by one; longer
+# ones, of any length, are chained together from overlapping phrases of just LINK words.
+SHORTEST, LINK = 2, 8
 
 # A phrase gives way to a longer one that accounts for ABSORBING_SHARE of its mentions. A longer one
 # that accounts for less than VARIANT_SHARE of a theme is only a variant of that theme.
@@ -25,37 +25,67 @@ ABSORBING_SHARE = 0.8
 VARIANT_SHARE = 0.25
 
 
-def _with_runs(rows: DataFrame, word_list: str, name: str) -> DataFrame:
-    """Repeat each row for every run of its words that is long and short enough to be a theme."""
+def _with_runs(rows: DataFrame, word_list: str, name: str, shortest: int = SHORTEST) -> DataFrame:
+    """Repeat each row for every run of ``shortest`` to ``LINK`` of its words."""
     size, length = F.size(word_list), F.col("length")
     return (
-        rows.where(size >= SHORTEST)
-        .withColumn("length", F.explode(F.sequence(F.lit(SHORTEST), F.least(size, F.lit(LONGEST)))))
+        rows.where(size >= shortest)
+        .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.least(size, F.lit(LINK)))))
         .withColumn("first", F.explode(F.sequence(F.lit(1), size - length + 1)))
         .withColumn(name, F.slice(word_list, F.col("first"), length))
     )
 
 
-def _phrases(comments: DataFrame) -> DataFrame:
-    """Per issue, the mentions of every run of words within a clause. Equal clauses are cut once."""
+def _clauses(comments: DataFrame) -> DataFrame:
+    """Per issue, the ``words`` and ``mentions`` of each distinct clause."""
     split = F.array_distinct(F.split(F.lower("comment"), CLAUSE_END))
-    clauses = (
-        comments.withColumn("clause", F.explode(split))
-        .groupBy("issue", "clause")
+    return (
+        comments.withColumn("text", F.explode(split))
+        .groupBy("issue", words("text").alias("words"))
         .agg(F.sum("comments").alias("mentions"))
-        .withColumn("words", words("clause"))
+        .withColumn("clause", F.xxhash64("words"))
+    )
+
+
+def _chains(clauses: DataFrame, counted: DataFrame) -> DataFrame:
+    """The long phrases: stretches of a clause whose links are each about as common as the last.
+
+    Under other issues, such a phrase can occur no more often than its rarest link does.
+    """
+    links = _with_runs(clauses, "words", "phrase", LINK).select("issue", "clause", "first", "phrase")
+    along = Window.partitionBy("issue", "clause").orderBy("first")
+    own, last = F.col("mentions"), F.lag("mentions").over(along)
+    adjacent = F.col("first") == F.lag("first").over(along) + 1
+    goes_on = adjacent & (F.least(own, last) >= F.greatest(own, last) * ABSORBING_SHARE)
+    stretches = (
+        split_join(links, counted, ["issue", "phrase"])
+        .withColumn("breaks", 1 - as_flag(goes_on))
+        .withColumn("stretch", F.sum("breaks").over(along))
+        .groupBy("issue", "clause", "stretch")
+        .agg(
+            F.min("first").alias("first"),
+            (F.count("*") + LINK - 1).cast("int").alias("length"),
+            F.min("elsewhere").alias("elsewhere"),
+        )
+        .where(F.col("length") > LINK)
     )
     return (
-        _with_runs(clauses, "words", "phrase")
-        .groupBy("issue", "phrase")
-        .agg(F.sum("mentions").alias("mentions"))
+        stretches.join(clauses, ["issue", "clause"])
+        .groupBy("issue", F.slice("words", F.col("first"), F.col("length")).alias("phrase"))
+        .agg(F.sum("mentions").alias("mentions"), F.min("elsewhere").alias("elsewhere"))
     )
 
 
+def _parts(phrases: DataFrame) -> DataFrame:
+    """Each phrase with every shorter ``run`` of its words."""
+    return _with_runs(phrases, "phrase", "run").where(F.col("length") < F.size("phrase"))
+
+
 def _without_variants(themes: DataFrame) -> DataFrame:
     """Leave out the themes that merely add some words to a far more common theme."""
-    cores = themes.select("issue", F.col("phrase").alias("run"), F.col("mentions").alias("of_run"))
-    variants = split_join(_with_runs(themes, "phrase", "run"), cores, ["issue", "run"]).where(
+    opening = F.slice("phrase", 1, LINK).alias("run")
+    cores = themes.groupBy("issue", opening).agg(F.max("mentions").alias("of_run"))
+    variants = split_join(_parts(themes), cores, ["issue", "run"]).where(
         F.col("mentions") < F.col("of_run") * VARIANT_SHARE
     )
     return exclude_keys(themes, variants, ["issue", "phrase"])
@@ -63,34 +93,27 @@ def _without_variants(themes: DataFrame) -> DataFrame:
 
 def _whole_phrases(phrases: DataFrame) -> DataFrame:
     """Leave out the phrases that mostly occur as part of a longer one."""
-    phrase, mentions, none = F.col("phrase"), F.col("mentions"), F.lit(0).cast("long")
-    parts = (F.slice(phrase, first, F.size(phrase) - 1).alias("phrase") for first in (1, 2))
-    claims = F.array(
-        F.struct(phrase, mentions, none.alias("as_part")),
-        *(F.struct(part, none.alias("mentions"), mentions.alias("as_part")) for part in parts),
-    )
-    return (
-        phrases.select("issue", F.inline(claims))
-        .groupBy("issue", "phrase")
-        .agg(F.max(mentions).alias("mentions"), F.max("as_part").alias("as_part"))
-        .where(F.col("as_part") < mentions * ABSORBING_SHARE)
-        .drop("as_part")
-    )
+    parts = _parts(phrases).groupBy("issue", F.col("run").alias("phrase"))
+    as_part = parts.agg(F.max("mentions").alias("as_part"))
+    absorbed = holds(F.col("as_part") >= F.col("mentions") * ABSORBING_SHARE)
+    return phrases.join(as_part, ["issue", "phrase"], "left").where(~absorbed).drop("as_part")
 
 
 def escalation_comment_themes(
     spark: SparkSession,
     source: Source,
     *,
-    count: int = 5,
+    count: int | None = None,
     min_mentions: int = 3,
+    min_share: float = 0.02,
     min_lift: float = 3.0,
 ) -> DataFrame:
-    """The ``count`` most mentioned phrases that set each issue's escalations apart from the others.
+    """The phrases that set each issue's escalations apart from the others, most mentioned first.
 
-    ``mentions`` counts the phrase's occurrences, and ``comments`` all comments on the issue.
-    ``lift`` is the phrase's rate per comment over its smoothed rate under all other issues; asking
-    for ``min_lift`` removes the stock phrases that agents write everywhere.
+    ``mentions`` counts the phrase's occurrences, and ``comments`` all comments on the issue. A theme
+    needs ``min_mentions``, and ``min_share`` of those comments. ``lift`` is the phrase's rate per
+    comment over its smoothed rate under all other issues; asking for ``min_lift`` removes the stock
+    phrases that agents write everywhere. Give a ``count`` to see only each issue's first themes.
     """
     comments = materialize(
         read_table(spark, source, "sf_case_cc_details")
@@ -102,21 +125,26 @@ def escalation_comment_themes(
         .agg(F.count_distinct("id").alias("comments"))
     ).where(F.col("comment") != "")
     issues = comments.groupBy("issue").agg(F.sum("comments").alias("comments"))
-    phrases = _phrases(comments)
-    elsewhere = F.sum("mentions").over(Window.partitionBy("phrase")) - F.col("mentions")
-    rate_elsewhere = (F.col("elsewhere") + 1) / (F.col("all_comments") - F.col("comments") + 1)
-    frequent = materialize(
-        phrases.withColumn("elsewhere", elsewhere).where(F.col("mentions") >= min_mentions)
+    clauses, mentions = _clauses(comments), F.col("mentions")
+    counted = materialize(
+        _with_runs(clauses, "words", "phrase")
+        .groupBy("issue", "phrase")
+        .agg(F.sum(mentions).alias("mentions"))
+        .withColumn("elsewhere", F.sum(mentions).over(Window.partitionBy("phrase")) - mentions)
+        .where(mentions >= min_mentions)
     )
-    whole = frequent.join(_whole_phrases(frequent), ["issue", "phrase"], "left_semi")
+    phrases = counted.unionByName(_chains(clauses, counted).where(mentions >= min_mentions))
+    rate_elsewhere = (F.col("elsewhere") + 1) / (F.col("all_comments") - F.col("comments") + 1)
     themes = (
-        split_join(whole, issues, "issue")
+        split_join(_whole_phrases(materialize(phrases)), issues, "issue")
+        .where(mentions >= F.col("comments") * min_share)
         .withColumn("all_comments", grand_total(comments, "comments"))
         .withColumn("lift", safe_ratio("mentions", "comments") / rate_elsewhere)
         .where((F.col("lift") >= min_lift) | (F.col("elsewhere") == 0))
         .withColumn("theme", F.array_join("phrase", " "))
     )
-    distinct = _without_variants(materialize(themes))
-    return top_per_key(distinct, ["issue"], [F.desc("mentions"), "theme"], count, "place").select(
-        "issue", "place", "theme", "mentions", "comments", "lift"
+    place = F.row_number().over(Window.partitionBy("issue").orderBy(mentions.desc(), "theme"))
+    ranked = _without_variants(materialize(themes)).select(
+        "issue", place.alias("place"), "theme", "mentions", "comments", "lift"
     )
+    return ranked if count is None else ranked.where(F.col("place") <= count)

@@ -2,10 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtide.functions import rules
@@ -13,13 +10,13 @@ from dialtide.functions.numbers import as_flag
 from dialtide.functions.periods import midnight
 from dialtide.functions.text import json_text, pieces, words
 from dialtide.models.odds import fit_odds, traits, with_probability
+from dialtide.operators.joins import lookup, split_join
 from dialtide.session import materialize, new_folder
 from dialtide.settings import AS_OF, COMMENT_KEY, ISSUE_SEPARATOR, TRAINING_END
 from dialtide.sources.tables import Source, read_table
 
-# Words are hashed into WORD_SLOTS weights per issue, or fewer if that would exceed MAX_WEIGHTS.
-WORD_SLOTS = 1 << 14
-MAX_WEIGHTS = 1 << 24
+# The count that every word is credited with under every issue.
+WORD_SMOOTHING = 0.01
 
 
 def case_examples(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,12 +69,46 @@ def score_tickets(
     return with_probability(cases, model).select("id", "probability")
 
 
+def _log_units(value: Column) -> Column:
+    """A logarithm in whole billionths, whose sums do not depend on the order of their terms."""
+    return F.round(F.log(value) * 1e9).cast("long")
+
+
+def _likeliest_issues(examples: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Naive Bayes as joins: per ``wording``, the best of the issues that share a word with it.
+
+    A word adds to an issue's score only where it was seen under that issue, so the model is a table
+    with a row per such pair, and neither issues nor words are limited in number.
+    """
+    counts = materialize(
+        examples.select("issue", F.explode("words").alias("word")).groupBy("word", "issue").count()
+    )
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    unseen = WORD_SMOOTHING / (F.col("all_words") + WORD_SMOOTHING * vocabulary)
+    issues = (
+        examples.groupBy("issue")
+        .agg(F.count("*").alias("comments"), F.sum(F.size("words")).alias("all_words"))
+        .where(F.col("all_words") > 0)
+        .withColumns({"prior": _log_units(F.col("comments")), "unseen": _log_units(unseen)})
+    )
+    used = wordings.select("wording", F.size("words").alias("size"), F.explode("words").alias("word"))
+    evidence = (
+        split_join(used, counts, "word")
+        .groupBy("wording", "size", "issue")
+        .agg(F.sum(_log_units(1 + F.col("count") / WORD_SMOOTHING)).alias("seen"))
+    )
+    score = F.col("prior") + F.col("size") * F.col("unseen") + F.col("seen")
+    best = F.min(F.struct(-score, "issue"))["issue"]
+    return split_join(evidence, issues, "issue").groupBy("wording").agg(best.alias("issue"))
+
+
 def comment_issue_model(
     spark: SparkSession, source: Source, *, split: date = TRAINING_END
 ) -> DataFrame:
     """Suggest an issue from the comment, for entries from ``split`` on and for blank earlier ones.
 
-    A naive Bayes model learns which words go with which issue from the other entries.
+    A naive Bayes model learns which words go with which issue from the other entries. A comment
+    without any known word gets the commonest issue.
     """
     comments = materialize(
         read_table(spark, source, "sf_case_cc_details")
@@ -86,20 +117,16 @@ def comment_issue_model(
         .withColumn("comment", json_text("extra_data", COMMENT_KEY))
         .drop("extra_data")
     )
-    worded = comments.where(F.col("comment") != "").withColumn("words", words("comment"))
+    worded = (
+        comments.where(F.col("comment") != "")
+        .withColumn("words", F.array_sort(F.array_distinct(words("comment"))))
+        .withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+    )
     teaches = (F.col("created_at") < midnight(split)) & F.col("recorded_issue").isNotNull()
-    examples, others = worded.where(teaches), worded.where(~teaches)
-
-    indexer = StringIndexer(inputCol="recorded_issue", outputCol="label").fit(examples)
-    if len(indexer.labels) < 2:
-        only_issue = F.lit(next(iter(indexer.labels), None)).cast("string")
-        return others.select("id", "recorded_issue", only_issue.alias("predicted_issue"))
-
-    slots = min(WORD_SLOTS, MAX_WEIGHTS // len(indexer.labels))
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True),
-        NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_issue", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(examples))
-    return model.transform(others).select("id", "recorded_issue", "predicted_issue")
+    examples = worded.where(teaches).select(F.col("recorded_issue").alias("issue"), "words")
+    others = worded.where(~teaches)
+
+    likeliest = _likeliest_issues(examples, others.select("wording", "words").distinct())
+    commonest = examples.groupBy("issue").count().agg(F.min(F.struct(-F.col("count"), "issue")))
+    predicted = F.coalesce("issue", commonest.scalar()["issue"]).alias("predicted_issue")
+    return lookup(others, likeliest, "wording").select("id", "recorded_issue", predicted)

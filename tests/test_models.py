@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -108,6 +109,20 @@ def test_a_suggested_issue_was_seen_in_learning(spark, tables, known, expected):
     assert found == [(None, expected)]
 
 
+def test_thousands_of_issues_are_told_apart(spark, tables):
+    names = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    lessons = [detail(f"{name}x {name[0]}", name, created_at=at) for name in names for at in (EARLY, LATE)]
+    found = comment_issue_model(spark, tables(sf_case_cc_details=lessons))
+    assert rows_of(found, "recorded_issue", "predicted_issue") == [(name, name) for name in names]
+
+
+def test_the_forecast_learns_from_weeks_of_any_age(spark, tables):
+    began = local("2022-01-03 09:10")
+    responses = [{"customer_crt_id": str(n), "response_ts": began + timedelta(n)} for n in range(7)]
+    week = call_volume_forecast(spark, tables(caller_responses=responses))
+    assert [hour.hour for hour, _, forecast in rows_of(week) if forecast == 1] == [9] * 7
+
+
 @pytest.mark.parametrize("tables_name", ["sample", "large"])
 def test_the_forecast_beats_repeating_last_week(spark, request, tables_name):
     source = request.getfixturevalue(tables_name)
@@ -180,3 +195,18 @@ def test_themes_are_whole_phrases_peculiar_to_an_issue(spark, tables):
         ("fare", "charged twice for one trip", 6),
         ("fare", "toll was added", 4),
     ]
+
+
+def test_a_long_theme_stays_whole_and_all_themes_but_noise_are_shown(spark, tables):
+    long = "the driver took a much longer route than the app had first shown"
+    short = [f"{word} missing" for word in ("box", "bill", "seal", "cash", "key", "label")]
+    details = [
+        *(detail(f"{lead} {long} {lead}ly", "Fare") for lead in "abcdefgh"),
+        *[detail(f"{theme}.", "Loss") for theme in short] * 30,
+        *[detail("caller said thanks", "Loss")] * 3,
+    ]
+    themes = escalation_comment_themes(spark, tables(sf_case_cc_details=details))
+    assert rows_of(themes, "issue", "theme", "mentions") == [
+        ("fare", long, 8),
+        *(("loss", theme, 30) for theme in sorted(short)),
+    ]
