@@ -1,7 +1,7 @@
 """Following callbacks while requests, links and legs arrive in any order.
 
 A stream-to-stream join without a watermark would hold both sides in executor state for ever and
-send a hot key to one task. These jobs keep the history in Parquet and look up only the stretch of
+send a hot key to one task. These jobs keep the history in Parquet and look up only the stretches of
 it that a micro-batch can affect.
 """
 
@@ -20,7 +20,7 @@ from dialtide.session import cached, new_folder
 from dialtide.sources.schemas import BIGINT, TEXT, columns
 from dialtide.sources.stored import KeyedTable, StoredTable
 from dialtide.sources.tables import stack_legs
-from dialtide.streaming.runtime import BATCH_BYTES, log_once, maintain, read_stream, within_range
+from dialtide.streaming.runtime import BATCH_BYTES, log_once, maintain, read_stream, within_ranges
 
 PROGRESS = columns(id=BIGINT, dials=BIGINT, state=TEXT, connect_seconds=BIGINT)
 
@@ -42,12 +42,12 @@ def _of_kind(events: DataFrame, kind: str, *names: str) -> DataFrame:
 
 def _progress(ids: DataFrame, history: DataFrame) -> DataFrame:
     """The state of those requests among ``ids`` that have arrived."""
-    nearby = within_range(history, ids, "id")
+    nearby = within_ranges(history, ids, "id")
     requests = keep_keys(_of_kind(nearby, "request", "id", "created_at"), ids, "id")
     links = keep_keys(_of_kind(nearby, "link", "id", *_LEG_KEY), ids, "id")
     legs = _of_kind(history, "leg", *_LEG_KEY, "connected", "dialed_time")
     dials = (
-        split_join(links.distinct(), within_range(legs, links, "leg_id"), _LEG_KEY)
+        split_join(links.distinct(), within_ranges(legs, links, "leg_id"), _LEG_KEY)
         .groupBy("id")
         .agg(
             F.count("*").alias("dials"),
@@ -89,7 +89,7 @@ def stream_callback_progress(
     def apply(new: DataFrame, load: int) -> None:
         history = log_once(log, new, load)
         new_legs = _of_kind(new, "leg", *_LEG_KEY)
-        links = within_range(_of_kind(history, "link", "id", *_LEG_KEY), new_legs, "leg_id")
+        links = within_ranges(_of_kind(history, "link", "id", *_LEG_KEY), new_legs, "leg_id")
         answered = keep_keys(links, new_legs, _LEG_KEY)
         with cached(new.select("id").union(answered.select("id")).distinct()) as ids:
             table.merge(_progress(ids, history))
@@ -150,8 +150,8 @@ def stream_abandoned_without_callback(
         new_calls = _of_kind(new, "call", *calls.columns)
         new_requests = _of_kind(new, "request", *requests.columns)
         history = log_once(log, new_requests, load)
-        known_requests = within_range(history, new_calls, "slot", margin=1)
-        listed_calls = within_range(table.read(), new_requests, "slot", margin=1)
+        known_requests = within_ranges(history, new_calls, "slot", margin=1)
+        listed_calls = within_ranges(table.read(), new_requests, "slot", margin=1)
         table.merge(
             upserts=_mark_covered(new_calls, known_requests).where(~F.col("covered")),
             deletes=_mark_covered(listed_calls, new_requests).where("covered"),

@@ -9,6 +9,7 @@ from dialtide.functions import rules
 from dialtide.functions.clock import slot_of
 from dialtide.operators.intervals import number_runs
 from dialtide.operators.joins import keep_keys, split_join
+from dialtide.operators.key_filters import Ranges
 from dialtide.plans.calls.cohort import place_responses
 from dialtide.session import cached, new_folder
 from dialtide.settings import DRIVER_CALLER
@@ -21,7 +22,7 @@ from dialtide.streaming.runtime import (
     log_once,
     maintain,
     read_stream,
-    within_range,
+    within_ranges,
 )
 
 ENRICHED_RESPONSES = columns(
@@ -33,8 +34,16 @@ ENRICHED_RESPONSES = columns(
     is_test_driver=BOOLEAN,
 )
 EPISODES = columns(
-    driver_id=BIGINT, started_at=TIME, ended_at=TIME, responses=BIGINT, sessions=BIGINT
+    driver_id=BIGINT,
+    started_at=TIME,
+    ended_at=TIME,
+    responses=BIGINT,
+    sessions=BIGINT,
+    first_slot=BIGINT,
+    last_slot=BIGINT,
 )
+# With its slots in its key, an episode that a batch cannot touch is skipped in the file scan.
+EPISODE_KEY = ["driver_id", "first_slot", "last_slot"]
 
 EPISODE_GAP = timedelta(minutes=30)
 
@@ -53,7 +62,9 @@ def stream_enriched_responses(
 
     def apply(new: DataFrame, _load: int) -> None:
         drivers = read_table(spark, source, "drivers").withColumnRenamed("id", "driver_id")
-        placed = place_responses(new, read_table(spark, source, "delivery_orders"), drivers)
+        ordered = Ranges.of(new, "order_id").contain("id")
+        orders = read_table(spark, source, "delivery_orders").where(ordered)
+        placed = place_responses(new, orders, drivers)
         marked = placed.withColumn("is_test_driver", rules.is_test_driver())
         table.append(marked.select(*ENRICHED_RESPONSES.names))
 
@@ -98,8 +109,9 @@ def _extend_episodes(table: KeyedTable, responses: DataFrame, visits: DataFrame)
         F.max("response_ts").alias("ended_at"),
         F.lit(True).alias("is_new"),
     )
-    stored = keep_keys(table.read(), arrivals, "driver_id").withColumn("is_new", F.lit(False))
-    spans = stored.unionByName(arrivals, allowMissingColumns=True)
+    nearby = Ranges.of(responses, "slot", margin=1).overlap("first_slot", "last_slot")
+    stored = keep_keys(table.read().where(nearby), arrivals, "driver_id")
+    spans = arrivals.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
     run = Window.partitionBy("driver_id", "run")
     touched = (
         number_runs(spans, ["driver_id"], "started_at", "ended_at", EPISODE_GAP, "run")
@@ -108,21 +120,22 @@ def _extend_episodes(table: KeyedTable, responses: DataFrame, visits: DataFrame)
         .where("touched")
     )
     with cached(touched):
-        covered = F.sequence(slot_of("started_at", EPISODE_GAP), slot_of("ended_at", EPISODE_GAP))
         slots = (
             touched.groupBy("driver_id", F.col("run_start").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"))
-            .withColumn("slot", F.explode(covered))
+            .withColumn("first_slot", slot_of("started_at", EPISODE_GAP))
+            .withColumn("last_slot", slot_of("ended_at", EPISODE_GAP))
+            .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
         )
         episodes = (
-            split_join(within_range(visits, slots, "slot"), slots, ["driver_id", "slot"])
-            .groupBy("driver_id", "started_at", "ended_at")
+            split_join(within_ranges(visits, slots, "slot"), slots, ["driver_id", "slot"])
+            .groupBy(*EPISODE_KEY, "started_at", "ended_at")
             .agg(
                 F.sum("responses").alias("responses"),
                 F.count_distinct("customer_crt_id").alias("sessions"),
             )
         )
-        absorbed = touched.where(~F.col("is_new") & (F.col("started_at") > F.col("run_start")))
+        absorbed = touched.where(~F.col("is_new")).join(slots, EPISODE_KEY, "left_anti")
         table.merge(episodes, deletes=absorbed)
 
 
@@ -136,7 +149,7 @@ def stream_driver_episodes(
     response may lengthen an episode or fuse two.
     """
     path = target or new_folder(spark, "driver-episodes")
-    table = KeyedTable(spark, path, EPISODES, ["driver_id", "started_at"])
+    table = KeyedTable(spark, path, EPISODES, EPISODE_KEY)
     history = StoredTable(spark, f"{path}/history")
     responses = (
         read_stream(spark, source, "caller_responses", batch_bytes)
@@ -150,7 +163,7 @@ def stream_driver_episodes(
         visits = new.groupBy("driver_id", "slot", "customer_crt_id").agg(
             F.count("*").alias("responses")
         )
-        _extend_episodes(table, new, log_once(history, visits, load))
+        _extend_episodes(table, new, log_once(history, visits.sortWithinPartitions("slot"), load))
 
     maintain(table, first_sightings(responses), apply)
-    return table.read()
+    return table.read().drop("first_slot", "last_slot")

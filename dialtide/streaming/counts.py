@@ -20,7 +20,7 @@ from dialtide.streaming.runtime import (
 
 DAILY_VOLUME = columns(day=DATE, **dict.fromkeys(VOLUME_MEASURES, BIGINT))
 ESCALATION_WINDOWS = columns(
-    window_start=TIME, issue_v2=TEXT, total_count=BIGINT, escalate_count=BIGINT
+    day=DATE, window_start=TIME, issue_v2=TEXT, total_count=BIGINT, escalate_count=BIGINT
 )
 
 
@@ -63,7 +63,7 @@ def stream_escalation_windows(
     A jump in one issue is usually the first sign of an outage. ``window_start`` is in UTC.
     """
     path = target or new_folder(spark, "escalation-windows")
-    table = KeyedTable(spark, path, ESCALATION_WINDOWS, ["window_start", "issue_v2"])
+    table = KeyedTable(spark, path, ESCALATION_WINDOWS, ["day", "window_start", "issue_v2"])
     details = read_stream(spark, source, "sf_case_cc_details", batch_bytes).select(
         "id", "created_at", "issue_v2", is_escalated().alias("escalated")
     )
@@ -74,8 +74,9 @@ def stream_escalation_windows(
             new.groupBy(F.window("created_at", "1 hour", "15 minutes"), "issue_v2")
             .agg(*filtered_counts(counts))
             .withColumn("window_start", F.col("window.start"))
+            .withColumn("day", local_day("window_start"))
         )
         add_counts(table, increments, list(counts))
 
     maintain(table, first_sightings(details), apply)
-    return table.read()
+    return table.read().drop("day")

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtide.operators.key_filters import Ranges
 from dialtide.session import cached, locate
 from dialtide.sources.schemas import SCHEMAS, no_rows
 from dialtide.sources.stored import KeyedTable, StoredTable
@@ -49,15 +50,13 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def within_range(rows: DataFrame, keys: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """Narrow stored ``rows`` to the range that a number spans in ``keys``, give or take ``margin``.
+def within_ranges(rows: DataFrame, keys: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """Narrow stored ``rows`` to the ranges that a number takes in ``keys``, give or take ``margin``.
 
-    Ids and time slots rise as data arrives, so this skips most of the history in the file scan.
+    Ids and time slots rise as data arrives, so this skips most of the history in the file scan. A
+    late row adds only its own surroundings, and not everything since.
     """
-    low, high = keys.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return rows.limit(0)
-    return rows.where(F.col(column).between(low - margin, high + margin))
+    return rows.where(Ranges.of(keys, column, margin).contain(column))
 
 
 def log_once(log: StoredTable, rows: DataFrame, load: int) -> DataFrame:
@@ -68,11 +67,16 @@ def log_once(log: StoredTable, rows: DataFrame, load: int) -> DataFrame:
 
 
 def add_counts(table: KeyedTable, increments: DataFrame, counts: Sequence[str]) -> None:
-    """Raise the stored ``counts`` by ``increments``, which has one row per key."""
+    """Raise the stored ``counts`` by ``increments``, which has one row per key.
+
+    The key includes a ``day``, and only the days of the increments are read.
+    """
     key = F.struct(*table.key).alias("_key")
-    stored = table.read().select(key, F.struct(*counts).alias("_stored"))
     totals = {name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in counts}
-    table.merge(increments.select(key, "*").join(stored, "_key", "left").withColumns(totals))
+    with cached(increments):
+        touched = F.col("day").isin(increments.agg(F.collect_set("day")).first()[0])
+        stored = table.read().where(touched).select(key, F.struct(*counts).alias("_stored"))
+        table.merge(increments.select(key, "*").join(stored, "_key", "left").withColumns(totals))
 
 
 @contextmanager
