@@ -37,8 +37,10 @@ def split_join(
     """
     keys = _names(on)
     unkeyed = _any_null(keys)
-    left_lane = F.when(unkeyed, F.hash(spread_by) if spread_by else F.lit(1)).otherwise(0)
-    right_lane = F.when(unkeyed, 1).otherwise(0)
+    # A plain 0 would be folded away, and the lane with it, where the keys cannot be null.
+    zero = F.hash(keys[0]).bitwiseAND(0)
+    left_lane = F.when(unkeyed, F.hash(spread_by) if spread_by else F.lit(1)).otherwise(zero)
+    right_lane = F.when(unkeyed, 1).otherwise(zero)
     return (
         left.withColumn(_LANE, left_lane)
         .join(right.withColumn(_LANE, right_lane), [*keys, _LANE], how)

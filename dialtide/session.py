@@ -97,20 +97,26 @@ def keep_table(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one. Only that folder is removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        files, own_folder = locate(spark, folder)
+        files.delete(own_folder, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that cuts a loop's lineage by writing a table, valid until the block ends.
 
     A checkpoint inherits its plan's size estimate, which each pass of a self-join raises to a
-    higher power until planning stalls. A written table has its true size. The tables go into a new
-    folder of their own, and only that folder is removed afterwards.
+    higher power until planning stalls. A written table has its true size.
     """
-    folder = new_folder(spark, "scratch")
-    try:
+    with scratch_folder(spark) as folder:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        files, own_folder = locate(spark, folder)
-        files.delete(own_folder, True)
 
 
 @contextmanager

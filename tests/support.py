@@ -47,8 +47,8 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
 
 def run_sql(source: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(table_path(source, name)).create_view(name)
+    for path in Path(source).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(sql)
 
 
