@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialtide.llm.corpus import read_corpus, text_or_empty
 from dialtide.llm.positional_index import PositionalIndex, search_words
 from dialtide.operators.joins import split_join
-from dialtide.session import keep_table, new_folder
+from dialtide.session import keep_table, scratch_folder
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -36,25 +36,27 @@ def _words_covered(matches: DataFrame) -> DataFrame:
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    width: int = 13,
-    percent: int = 5,
-    index: PositionalIndex | None = None,
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_hit``, the quoted ``item_ids`` and ``contaminated``.
 
-    A window is ``width`` consecutive words of a benchmark item (``item_id``, ``text``), or all words
-    of a shorter one. A word is hit if it lies in an occurrence of a window, and a document is
-    contaminated if at least ``percent`` of its words are, and at least one. Pass an ``index`` of the
-    documents to test them against several benchmarks.
+    A window is ``width`` consecutive words of a benchmark item (``item_id``, ``text``), or all
+    words of a shorter one. A word is hit if it lies in an occurrence of a window, and a document is
+    contaminated if at least ``percent`` of its words are, and at least one.
 
     Null and empty texts have no words, and texts of any length are searched whole. Repeated items
     count once; one without an id hits words but is not listed. Without items nothing is hit, and
     without documents there are no rows. For ids and other columns see :mod:`dialtide.llm.corpus`.
     """
-    index = index or PositionalIndex.build(docs, new_folder(docs.sparkSession, "postings"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        index = PositionalIndex.build(docs, scratch)
+        return keep_table(contamination_in(index, benchmark, width, percent), "contamination")
+
+
+def contamination_in(
+    index: PositionalIndex, benchmark: DataFrame, width: int = 13, percent: int = 5
+) -> DataFrame:
+    """:func:`find_contamination` on a stored index, which can serve any number of benchmarks."""
     windows = _windows(benchmark, width)
     matches = keep_table(index.search(windows.select("phrase_id", "words").distinct()), "matches")
     items = (

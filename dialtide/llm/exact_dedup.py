@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from dialtide.llm.corpus import document_texts, read_corpus, single_spaced
 from dialtide.operators.joins import lookup
-from dialtide.session import Store, new_folder, scratch_tables, shuffle_partitions, write_table
+from dialtide.session import (
+    Store,
+    keep_table,
+    scratch_folder,
+    scratch_tables,
+    shuffle_partitions,
+    write_table,
+)
 
 # The directory is broadcast, and has at most 2 ** MAX_DEPTH slots. Lanes take what exceeds that.
 MAX_DEPTH = 20
@@ -171,9 +178,12 @@ def find_exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFra
     are compared whole. An empty table gives no rows. For null or repeated ids and other columns see
     :mod:`dialtide.llm.corpus`.
     """
-    return HashIndex.build(docs, folder or new_folder(docs.sparkSession, "hash-index")).groups()
+    if folder is not None:
+        return HashIndex.build(docs, folder).groups()
+    with scratch_folder(docs.sparkSession) as scratch:
+        return keep_table(HashIndex.build(docs, scratch).groups(), "exact-duplicates")
 
 
 def exact_duplicates(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """For every document, the copy that stays. The index is left in ``target``."""
+    """For every document, the copy that stays. The index is kept if it has a ``target``."""
     return find_exact_duplicates(read_corpus(spark, source), target)

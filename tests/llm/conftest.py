@@ -1,26 +1,5 @@
-import duckdb
 import pytest
 
-from dialtide.plain_sql import statement
-from dialtide.sources.tables import table_path
-from tests.support import SPARK_TYPES, assert_rows
-
-
-@pytest.fixture
-def assert_equals_sql(sample):
-    """Compares a result on the sample corpus with the statement of that name."""
-
-    def compare(frame, name: str) -> None:
-        connection = duckdb.connect()
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(table_path(sample, table)).create_view(table)
-        expected = connection.sql(statement(name))
-        types = [SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types))
-        assert_rows(frame, expected.fetchall())
-
-    return compare
-
 
 @pytest.fixture
 def without_python(spark, monkeypatch):

@@ -4,7 +4,7 @@ from dialtide.llm import positional_index
 from dialtide.llm.decontamination import benchmark_contamination, find_contamination
 from dialtide.llm.positional_index import PositionalIndex
 from tests.llm.texts import documents, frame, odd_rows, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_statement, assert_rows, rows_of
 
 
 def items(spark, *rows):
@@ -19,9 +19,9 @@ def shortest_match(words, start, phrase, slop):
     return None
 
 
-def test_the_sample_equals_its_statement(spark, sample, assert_equals_sql, without_python):
+def test_the_sample_equals_its_statement(spark, sample, without_python):
     found = benchmark_contamination(spark, sample)
-    assert_equals_sql(found, "benchmark_contamination")
+    assert_matches_statement(found, sample, "benchmark_contamination")
     assert found.where("contaminated").count() > 0
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialtide.llm.exact_dedup import HashIndex, exact_duplicates, find_exact_duplicates
 from tests.llm.texts import documents, frame, odd_rows
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_statement, assert_rows, rows_of
 
 
 def brute_force(rows):
@@ -21,8 +21,8 @@ def brute_force(rows):
     ]
 
 
-def test_the_sample_equals_its_statement(spark, sample, assert_equals_sql, without_python):
-    assert_equals_sql(exact_duplicates(spark, sample), "exact_duplicates")
+def test_the_sample_equals_its_statement(spark, sample, without_python):
+    assert_matches_statement(exact_duplicates(spark, sample), sample, "exact_duplicates")
 
 
 @pytest.mark.parametrize("rows", [[], [*odd_rows(), *enumerate(["a b", "a\t\n b", "a b ", "A b"])]])

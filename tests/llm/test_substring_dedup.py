@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from dialtide.llm import substring_dedup
 from dialtide.llm.substring_dedup import compact, remove_repeated_spans, repeated_passages
 from tests.llm.texts import documents, frame, odd_rows, prose
-from tests.support import rows_of
+from tests.support import assert_matches_statement, rows_of
 
 
 def brute_force(rows, width):
@@ -19,8 +19,8 @@ def brute_force(rows, width):
     return result
 
 
-def test_the_sample_equals_its_statement(spark, sample, assert_equals_sql):
-    assert_equals_sql(repeated_passages(spark, sample), "repeated_passages")
+def test_the_sample_equals_its_statement(spark, sample):
+    assert_matches_statement(repeated_passages(spark, sample), sample, "repeated_passages")
 
 
 @pytest.mark.parametrize(("width", "vocabulary"), [(13, 2), (4, 12)])
