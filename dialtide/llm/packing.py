@@ -1,7 +1,7 @@
 """Vector bin packing of examples into training sequences.
 
-A sequence has three limits at once: its tokens, the number of its segments, and the tokens that bear
-loss, which keeps the gradient weight of instruction batches even. Pieces are placed by the
+A sequence has three limits at once: its tokens, the number of its segments, and the tokens that
+bear loss, which keeps the gradient weight of instruction batches even. Pieces are placed by the
 dot-product heuristic (Panigrahy et al., "Heuristics for vector bin packing", 2011).
 
 Ids travel as binary values of little-endian 32-bit integers, which Spark can cut, shuffle and
@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtide.functions.numbers import floor_div
 from dialtide.llm.arrays import binary_runs
 from dialtide.llm.corpus import corpus_size, document_texts, read_corpus, text_or_empty
 from dialtide.llm.encoding import ENCODING_BATCH_BYTES, tokenizer_path, worker_encoder
 from dialtide.llm.tasks import Columns, map_batches, map_groups
+from dialtide.operators.ranking import slice_by_range, total_before
 from dialtide.session import materialize
 
 ID_BYTES = 4
@@ -27,8 +29,9 @@ ID_BYTES = 4
 POOL_PIECES = 2000
 _BYTES_PER_TOKEN = 4
 
+_PIECE_KEY = ("doc_id", "part", "start")
 _PIECES = (
-    "doc_id long, start long, length long, loss_tokens long, doc_tokens long, "
+    "doc_id long, part long, start long, length long, loss_tokens long, doc_tokens long, "
     "sequence_id long, offset long, ids binary, loss_mask string"
 )
 
@@ -75,7 +78,7 @@ def _joined(binaries: str) -> Column:
 
 
 def _loss_cuts(max_loss: int) -> Column:
-    """0, every place at which an example's mask would exceed ``max_loss``, and the example's end."""
+    """0, every place at which an example's mask would exceed ``max_loss``, and its end."""
     runs = F.regexp_extract_all("loss_mask", F.lit(f"(?:0*+1){{1,{max_loss}}}+0*+|0++"), 0)
     ends = F.aggregate(
         runs,
@@ -85,14 +88,14 @@ def _loss_cuts(max_loss: int) -> Column:
     return F.coalesce(ends, F.array(F.lit(0), "doc_tokens"))
 
 
-def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
+def _cut(examples: DataFrame, limits: Limits, part: Column | int) -> DataFrame:
     """An example that fits a sequence stays whole; any other is cut where a limit is reached."""
     start, length, end = F.col("start"), F.col("length"), F.get("cuts", F.col("stretch") + 1)
     unmasked_step = min(limits.tokens, limits.loss_tokens)
     step = F.when(F.col("loss_mask").isNull(), unmasked_step).otherwise(limits.tokens)
     ones = F.octet_length(F.replace("loss_mask", F.lit("0")))
     return (
-        examples.select(F.col("doc_id").cast("long"), "ids", "loss_mask")
+        examples.select(F.col("doc_id").cast("long"), F.lit(part).alias("part"), "ids", "loss_mask")
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("int"))
         .where(F.col("doc_tokens") > 0)
         .withColumn("cuts", _loss_cuts(limits.loss_tokens))
@@ -108,24 +111,28 @@ def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
 
 
 def pack_examples(
-    examples: DataFrame, limits: Limits = Limits(), expected_pieces: int | None = None
+    examples: DataFrame,
+    limits: Limits = Limits(),
+    expected_pieces: int | None = None,
+    part: Column | int = 0,
 ) -> DataFrame:
     """Cut examples (``doc_id``, ``ids``, ``loss_mask``) into pieces and give each a place.
 
     A piece has its ``start`` and ``length`` in an example of ``doc_tokens`` ids, its ``ids``,
     ``loss_mask`` and ``loss_tokens``, and its ``offset`` in ``sequence_id``. Pieces are dealt into
     pools by a hash, so no source or long example can crowd a task, and the result does not depend
-    on the input's order. ``expected_pieces`` saves the pass that counts them.
+    on the input's order. ``expected_pieces`` saves the pass that counts them, and ``part`` tells
+    examples of one ``doc_id`` apart.
 
     A null mask means that every id bears loss. An example without ids has no piece, and repeated
     rows are each packed. Other columns are ignored.
     """
-    pieces = _cut(examples, limits)
+    pieces = _cut(examples, limits, part)
     pools = (pieces.count() if expected_pieces is None else expected_pieces) // POOL_PIECES + 1
     capacity = np.array(astuple(limits))
 
     def pack(pool: pa.RecordBatch) -> Columns:
-        pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
+        pool = pool.sort_by([(name, "ascending") for name in (*_PIECE_KEY, "ids")])
         lengths = pool["length"].to_numpy()
         demands = np.stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
         bins, offsets = place(demands, capacity)
@@ -135,7 +142,7 @@ def pack_examples(
             offset=offsets,
         )
 
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(pools)))
     return map_groups(pooled, "pool", pack, _PIECES)
 
 
@@ -160,19 +167,27 @@ def pack_documents(
     """
     texts = document_texts(docs)
     rows, size = corpus_size(texts)
-    examples = _encoded(texts.withColumn("loss_mask", F.lit(None).cast("string")), tokenizer, end_id)
+    no_mask = F.lit(None).cast("string")
+    examples = _encoded(texts, tokenizer, end_id).withColumn("loss_mask", no_mask)
     longest = min(limits.tokens, limits.loss_tokens)
     return pack_examples(examples, limits, rows + size // (_BYTES_PER_TOKEN * longest))
 
 
 def pack_conversations(
-    turns: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), role: str = "assistant"
+    turns: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    role: str = "assistant",
+    part_tokens: int = 1 << 16,
 ) -> DataFrame:
     """Pack chats (``conv_id``, ``turn``, ``role``, ``text``); only turns of ``role`` bear loss.
 
-    A chat is one example, under ``doc_id``: its turns in order, each followed by ``end_id``. A
-    repeated row counts once and a row without a chat is left out. A null text is empty, and a turn
-    without a number comes first.
+    A chat is one example, under ``doc_id``: its turns in order, each followed by ``end_id``. After
+    every ``part_tokens``, the next turn opens a new ``part``, so no chat has to fit into one task.
+
+    A repeated row counts once and a row without a chat is left out. A null text is empty, and a
+    turn without a number comes first.
     """
     bears_loss = F.col("role").eqNullSafe(role).cast("int").cast("string").alias("bears_loss")
     distinct = (
@@ -180,14 +195,17 @@ def pack_conversations(
         .select(F.col("conv_id").alias("doc_id"), "turn", bears_loss, text_or_empty())
         .distinct()
     )
-    mask = F.repeat("bears_loss", (F.octet_length("ids") / ID_BYTES).cast("int")).alias("mask")
+    length = (F.octet_length("ids") / ID_BYTES).cast("int")
+    turn = F.struct("turn", F.repeat("bears_loss", length).alias("mask"), "ids").alias("turn")
+    encoded = _encoded(distinct, tokenizer, end_id).select("doc_id", turn, length.alias("length"))
+    sliced = slice_by_range(materialize(encoded), ["doc_id", "turn"], "slice")
     examples = (
-        _encoded(distinct, tokenizer, end_id)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", mask, "ids"))).alias("turns"))
+        total_before(sliced, ["doc_id"], "turn", "length", F.col("slice"), "before")
+        .groupBy("doc_id", floor_div("before", part_tokens).alias("part"))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumns({"ids": _joined("turns.ids"), "loss_mask": F.array_join("turns.mask", "")})
     )
-    return pack_examples(materialize(examples.drop("turns")), limits)
+    return pack_examples(materialize(examples.drop("turns")), limits, part=F.col("part"))
 
 
 def assemble_sequences(pieces: DataFrame, width: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -202,7 +220,9 @@ def assemble_sequences(pieces: DataFrame, width: int = 2048, pad_id: int = 0) ->
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(segment)).alias("segments"), F.sum("length").alias("length"))
+        .agg(
+            F.sort_array(F.collect_list(segment)).alias("segments"), F.sum("length").alias("length")
+        )
         .select(
             "sequence_id",
             F.rpad(_joined("segments.ids"), padded * ID_BYTES, padding).alias("ids"),

@@ -45,12 +45,16 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_trigrams(batch: pa.RecordBatch) -> Columns:
-    buckets, offsets = _trigrams(batch["text"])
-    coded = pc.dictionary_encode(batch["lang"])
-    counts = np.bincount(np.repeat(coded.indices.to_numpy(), np.diff(offsets)) * BUCKETS + buckets)
-    seen = np.flatnonzero(counts)
-    language, bucket = np.divmod(seen, BUCKETS)
-    return {"lang": coded.dictionary.take(language), "bucket": bucket, "count": counts[seen]}
+    languages, buckets, counts = pc.unique(batch["lang"]), [], []
+    for language in languages:
+        own = np.bincount(_trigrams(batch["text"].filter(pc.equal(batch["lang"], language)))[0])
+        buckets.append(np.flatnonzero(own))
+        counts.append(own[own > 0])
+    return {
+        "lang": languages.take(np.repeat(np.arange(len(languages)), list(map(len, buckets)))),
+        "bucket": np.concatenate(buckets),
+        "count": np.concatenate(counts),
+    }
 
 
 @dataclass(frozen=True)

@@ -94,6 +94,15 @@ def test_only_answers_bear_loss(spark):
     assert ids_of(pieces[:1]) == [*encode("how are you"), 1, *encode("fine thanks"), 1]
 
 
+def test_an_endless_chat_is_packed_in_parts(spark):
+    # Chat turns made up for the test.
+    turns = [(1, n, "assistant", f"answer {n}") for n in range(500)]
+    chat = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    pieces = sorted(pack_conversations(chat, tokenizer_path(WORDS), 1, part_tokens=100).collect())
+    assert max(piece.doc_tokens for piece in pieces) < 110
+    assert ids_of(pieces) == [token for *_, text in turns for token in [*library(WORDS)(text), 1]]
+
+
 def test_conversations_come_close_to_the_tightest_of_three_limits(spark, sample):
     limits = Limits(tokens=2048, segments=8, loss_tokens=1024)
     chats = read_corpus(spark, sample, "conversations")
@@ -109,7 +118,9 @@ def test_conversations_come_close_to_the_tightest_of_three_limits(spark, sample)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    rows = [(1, np.arange(23, dtype="<u4").tobytes(), None), (2, bytes(16), "0110"), (3, None, None)]
+    rows = [
+        (1, np.arange(23, dtype="<u4").tobytes(), None), (2, bytes(16), "0110"), (3, None, None)
+    ]
     examples = spark.createDataFrame(rows, "doc_id long, ids binary, loss_mask string")
     sequences = assemble_sequences(pack_examples(examples, Limits(20, 1, 20)), width=20, pad_id=99)
     found = [(row.segment_lengths, ids_of([row]), row.loss_mask) for row in sequences.collect()]
