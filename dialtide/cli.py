@@ -6,7 +6,7 @@ A source or warehouse is a folder, ``catalog:<schema>`` or ``connection:<name>``
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -43,13 +43,16 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=convert, default=parameter.default, help="(%(default)s)")
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None = None, tasks: Mapping[str, Task] = TASKS
+) -> argparse.Namespace:
     """One sub-command per task, whose options are that function's keyword parameters."""
     parser = argparse.ArgumentParser(prog="dialtide", description=__doc__)
     commands = parser.add_subparsers(dest="task", required=True, metavar="task")
-    for name, task in TASKS.items():
+    for name, task in tasks.items():
         about = inspect.getdoc(task)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=task)
         for parameter in _run_parameters(task):
             _add_parameter(command, parameter)
         result = command.add_argument_group("result")
@@ -69,7 +72,7 @@ def _place(spark: SparkSession, text: str) -> str | Warehouse:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen task in ``spark`` and print or append its result."""
-    task = TASKS[arguments.task]
+    task = arguments.function
     values = {}
     for parameter in _run_parameters(task):
         value = getattr(arguments, parameter.name)
@@ -87,9 +90,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         warehouse.append(arguments.table, rows)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """The ``dialtide`` command."""
-    arguments = parse_arguments(argv)
+def main(argv: Sequence[str] | None = None, tasks: Mapping[str, Task] = TASKS) -> None:
+    """The ``dialtide`` command, or the same for other ``tasks``."""
+    arguments = parse_arguments(argv, tasks)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dialtide").setLevel(logging.INFO)
     with build_session(f"dialtide {arguments.task}") as spark:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from dialtide.functions.clock import EPOCH, MICROSECOND, SECOND, timestamp_literal
 from dialtide.functions.numbers import as_column
@@ -53,7 +52,7 @@ class Period:
         return self._between(as_column(seconds), epoch_midnight)
 
     def touches_day(self, day: Column | str) -> Column:
-        """Whether any instant of a date of the home market, as partitions use, lies in the period."""
+        """Whether the period touches a local date of the home market, such as a partition's."""
         lead = self.offset - UTC_OFFSET
         begun = as_column(day) >= utc_start(self.start, lead).date()
         if self.end is None:

@@ -38,7 +38,8 @@ def _payers(spark: SparkSession, source: Source) -> DataFrame:
 
 def _check_balance(charges: DataFrame, legs: DataFrame) -> None:
     charged = charges.select("month", -sum(F.col(kind) for kind in KINDS))
-    balances = legs.select("month", "ms").union(charged).groupBy("month").agg(F.sum("ms").alias("ms"))
+    entries = legs.select("month", "ms").union(charged)
+    balances = entries.groupBy("month").agg(F.sum("ms").alias("ms"))
     if off := balances.where(F.col("ms") != 0).first():
         raise Unbalanced(f"The legs of {off.month:%Y-%m} took {off.ms} ms more than was charged.")
 

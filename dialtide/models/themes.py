@@ -52,7 +52,7 @@ def _chains(clauses: DataFrame, counted: DataFrame) -> DataFrame:
 
     Under other issues, such a phrase can occur no more often than its rarest link does.
     """
-    links = _with_runs(clauses, "words", "phrase", LINK).select("issue", "clause", "first", "phrase")
+    links = _with_runs(clauses, "words", "phrase", LINK).drop("words", "mentions")
     along = Window.partitionBy("issue", "clause").orderBy("first")
     own, last = F.col("mentions"), F.lag("mentions").over(along)
     adjacent = F.col("first") == F.lag("first").over(along) + 1
@@ -110,10 +110,11 @@ def escalation_comment_themes(
 ) -> DataFrame:
     """The phrases that set each issue's escalations apart from the others, most mentioned first.
 
-    ``mentions`` counts the phrase's occurrences, and ``comments`` all comments on the issue. A theme
-    needs ``min_mentions``, and ``min_share`` of those comments. ``lift`` is the phrase's rate per
-    comment over its smoothed rate under all other issues; asking for ``min_lift`` removes the stock
-    phrases that agents write everywhere. Give a ``count`` to see only each issue's first themes.
+    ``mentions`` counts the phrase's occurrences, and ``comments`` all comments on the issue. A
+    theme needs ``min_mentions``, and ``min_share`` of those comments. ``lift`` is the phrase's rate
+    per comment over its smoothed rate under all other issues; asking for ``min_lift`` removes the
+    stock phrases that agents write everywhere. Give a ``count`` to see only each issue's first
+    themes.
     """
     comments = materialize(
         read_table(spark, source, "sf_case_cc_details")

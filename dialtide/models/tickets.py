@@ -91,7 +91,9 @@ def _likeliest_issues(examples: DataFrame, wordings: DataFrame) -> DataFrame:
         .where(F.col("all_words") > 0)
         .withColumns({"prior": _log_units(F.col("comments")), "unseen": _log_units(unseen)})
     )
-    used = wordings.select("wording", F.size("words").alias("size"), F.explode("words").alias("word"))
+    used = wordings.select(
+        "wording", F.size("words").alias("size"), F.explode("words").alias("word")
+    )
     evidence = (
         split_join(used, counts, "word")
         .groupBy("wording", "size", "issue")

@@ -25,7 +25,7 @@ _RANGE_CELLS = 1 << 10
 
 
 def _shift(low: int, high: int, cells: int) -> int:
-    """By how many bits to coarsen the numbers from ``low`` to ``high`` to fit them into ``cells``."""
+    """How many bits to drop so that the numbers ``low`` to ``high`` fit into ``cells``."""
     return ((high - low) // cells).bit_length()
 
 

@@ -28,11 +28,15 @@ def _cohort(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _of_cohort(spark: SparkSession, source: Source, table: str, *columns: Column | str) -> DataFrame:
+def _of_cohort(
+    spark: SparkSession, source: Source, table: str, *columns: Column | str
+) -> DataFrame:
     """The distinct values of ``columns`` in each test driver's rows of ``table``."""
     cohort = _cohort(spark, source).select("driver_id")
     rows = read_table(spark, source, table).where(may_occur(cohort, "driver_id"))
-    return split_join(rows.select("driver_id", *columns).distinct(), cohort, "driver_id", "left_semi")
+    return split_join(
+        rows.select("driver_id", *columns).distinct(), cohort, "driver_id", "left_semi"
+    )
 
 
 def place_responses(responses: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -94,7 +94,9 @@ def handle_time_by_month(spark: SparkSession, source: Source) -> DataFrame:
     As in the report on one month, a row stored just as a month begins belongs to the last one too.
     """
     just_before = F.col("created_at") - F.lit(MICROSECOND)
-    month = F.explode(F.array_distinct(F.array(local_month("created_at"), local_month(just_before))))
+    month = F.explode(
+        F.array_distinct(F.array(local_month("created_at"), local_month(just_before)))
+    )
     responses = read_table(spark, source, "caller_responses").withColumn("month", month)
     legs = read_legs(spark, source).withColumn("month", month)
     return _handle_times(spark, source, responses, legs, "month")

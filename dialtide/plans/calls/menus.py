@@ -171,8 +171,10 @@ def ivr_key_transitions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _followed_by(calls: DataFrame, events: DataFrame, key: str, name: str, span: timedelta) -> DataFrame:
-    """Add ``name``: whether an event with the call's ``key`` came ``at`` its time or within ``span``."""
+def _followed_by(
+    calls: DataFrame, events: DataFrame, key: str, name: str, span: timedelta
+) -> DataFrame:
+    """Add ``name``: whether an event with the call's ``key`` came within ``span`` of it."""
     events = events.withColumn(name, F.col("at"))
     nearest = with_history(calls, events, key, "at", {name: F.min}, inclusive=True, ahead=True)
     return nearest.withColumn(name, holds(F.col(name) <= F.col("at") + F.lit(span)))
@@ -226,7 +228,9 @@ def ivr_containment(spark: SparkSession, source: Source, *, hours: int = 24) ->
         calls = _followed_by(materialize(calls), events, key, name, timedelta(hours=hours))
 
     agent, ticket = F.col("reached_agent"), F.col("ticketed")
-    counts = {"calls": True, "reached_agent": agent, "ticketed": ticket, "contained": ~agent & ~ticket}
+    counts = {
+        "calls": True, "reached_agent": agent, "ticketed": ticket, "contained": ~agent & ~ticket
+    }
     return (
         calls.groupBy(*path)
         .agg(*filtered_counts(counts))

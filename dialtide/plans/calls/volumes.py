@@ -32,7 +32,12 @@ def timed_responses(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_call_volume(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = 5, market: Market = HOME
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    days: int = 5,
+    market: Market = HOME,
 ) -> DataFrame:
     """Call sessions of drivers (partners) and customers on each of the last days."""
     period = trailing_days(as_of, days, offset=market.utc_offset)

@@ -69,7 +69,7 @@ class Market:
 
     def __post_init__(self):
         if not re.fullmatch(r"[^\W_][\w-]*", self.name):
-            raise ValueError(f"A market's name must do as a folder name, which {self.name!r} won't.")
+            raise ValueError(f"A market's name must suit a folder, unlike {self.name!r}.")
 
     @classmethod
     def from_json(cls, text: str) -> "Market":

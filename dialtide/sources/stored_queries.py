@@ -22,8 +22,8 @@ def run_stored_query(
     """Run ``text``, in which ``:name`` is a value and ``{name}`` a source table or a key set.
 
     Values are bound and never pasted into the text. A key set is a frame of any size; it stays on
-    the cluster and is used as in ``id IN (SELECT * FROM {name})``. Write a literal brace twice.
-    A table named in ``periods`` shows only the rows stored in its period, and reads only those days.
+    the cluster and is used as in ``id IN (SELECT * FROM {name})``. Write a literal brace twice. A
+    table named in ``periods`` shows only the rows stored in its period, and reads only those days.
     """
     used = {name for _, name, _, _ in Formatter().parse(text) if name}
     tables, periods = used & SCHEMAS.keys(), periods or {}

@@ -111,7 +111,9 @@ def _extend_episodes(table: KeyedTable, responses: DataFrame, visits: DataFrame)
     )
     nearby = Ranges.of(responses, "slot", margin=1).overlap("first_slot", "last_slot")
     stored = keep_keys(table.read().where(nearby), arrivals, "driver_id")
-    spans = arrivals.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    spans = arrivals.unionByName(
+        stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
     run = Window.partitionBy("driver_id", "run")
     touched = (
         number_runs(spans, ["driver_id"], "started_at", "ended_at", EPISODE_GAP, "run")

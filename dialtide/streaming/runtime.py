@@ -51,7 +51,7 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def within_ranges(rows: DataFrame, keys: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """Narrow stored ``rows`` to the ranges that a number takes in ``keys``, give or take ``margin``.
+    """Narrow ``rows`` to the ranges that a number takes in ``keys``, give or take ``margin``.
 
     Ids and time slots rise as data arrives, so this skips most of the history in the file scan. A
     late row adds only its own surroundings, and not everything since.

@@ -30,7 +30,9 @@ def test_a_session_belongs_to_the_queue_of_its_first_response(spark, tables):
 
 def test_tied_agents_share_a_rank(spark, tables):
     talk = {"system_disposition": "CONNECTED", "talk_time": 1500}
-    legs = [{**talk, "user_id": "a", "hold_time": 500}, {**talk, "user_id": "b"}, {"user_id": "c"}, talk]
+    legs = [
+        {**talk, "user_id": "a", "hold_time": 500}, {**talk, "user_id": "b"}, {"user_id": "c"}, talk
+    ]
     assert rows_of(handle_time.agent_daily_scorecard(spark, tables(disposed_calls=legs))) == [
         (DAY, "a", 1, 1, 2.0, 1),
         (DAY, "b", 1, 1, None, 1),
@@ -52,7 +54,9 @@ def test_a_response_at_the_turn_of_the_month_pairs_with_legs_of_both(spark, tabl
     times = {turn - INSTANT: 1005, turn + INSTANT: 4000, local("2023-04-02"): 9000}
     source = tables(
         caller_responses=[call("a", id=1, created_at=turn)] * 2,
-        disposed_calls=[call("a", created_at=at, talk_time=ms, hold_time=0) for at, ms in times.items()],
+        disposed_calls=[
+            call("a", created_at=at, talk_time=ms, hold_time=0) for at, ms in times.items()
+        ],
     )
     shown = ["month", "unknown_calls", "unknown_calls_aht", "or_calls", "or_calls_aht"]
     assert rows_of(handle_time.handle_time_by_month(spark, source), *shown) == [
@@ -156,7 +160,7 @@ def trial_accounts(tables):
         delivery_orders=[{"vehicle_id": 3, "driver_id": 1}],
         caller_responses=[
             *[{**recorded, "id": 1, "response_ts": NOON}] * 2,
-            *({"driver_id": 1, "order_id": 9, "queue_name": name, "ivr": ivr} for name, ivr in queues),
+            *({"driver_id": 1, "order_id": 9, "queue_name": q, "ivr": ivr} for q, ivr in queues),
             {"driver_id": 4},
         ],
     )
@@ -182,7 +186,9 @@ def test_the_smaller_id_takes_the_last_place_among_equal_callers(spark, tables):
     sessions = [*((n, "s") for n in range(1, 14)), (13, "t"), (12, "s"), (12, None)]
     source = tables(
         drivers=[{"on_test_list": True}, *[{}] * 12],
-        caller_responses=[call(s, driver_id=n, caller_type=1, response_ts=NOON) for n, s in sessions],
+        caller_responses=[
+            call(s, driver_id=n, caller_type=1, response_ts=NOON) for n, s in sessions
+        ],
     )
     found = rows_of(callers.top_calling_drivers(spark, source), "place", "driver_id", "sessions")
     assert found == [(1, 13, 2), *((n, n, 1) for n in range(2, 11))]

@@ -94,7 +94,9 @@ def test_requests_without_any_context_are_in_the_full_funnel(spark, four_request
     assert rows_of(found) == [(*segment, 4, 3, 2, 2, 1, 1, 1, 1, 1)]
 
 
-def test_simultaneous_dials_are_one_attempt_and_none_counts_after_a_connection(spark, four_requests):
+def test_simultaneous_dials_are_one_attempt_and_none_counts_after_a_connection(
+    spark, four_requests
+):
     assert rows_of(retries.callback_retry_yield(spark, four_requests)) == [
         (WEEK, 1, 2, 0, 0.0, 0.0),
         (WEEK, 2, 1, 1, 1.0, 0.5),
@@ -106,8 +108,12 @@ def test_a_parent_is_strictly_earlier_and_has_the_smallest_id(spark, tables):
         return {"created_at": ASKED + timedelta(minutes=minutes), "source_id": session}
 
     source = tables(
-        outbound_request_logs=[request(1), request(0), request(2, "a"), request(3, "b"), request(2, "b")],
-        outbound_call_dispositions=[link(1, 1), link(2, 1), link(3, 1, "abandoned"), link(1, 1, "?")],
+        outbound_request_logs=[
+            request(1), request(0), request(2, "a"), request(3, "b"), request(2, "b")
+        ],
+        outbound_call_dispositions=[
+            link(1, 1), link(2, 1), link(3, 1, "abandoned"), link(1, 1, "?")
+        ],
         disposed_calls=[{"customer_crt_id": "a"}],
         abandoned_calls=[{"customer_crt_id": "b"}],
     )

@@ -48,7 +48,9 @@ def test_remote_totals_tell_padded_and_empty_text_apart(spark, database, connect
     for table in ("sf_cases", "sf_case_cc_details"):
         database.append(table, read_table(spark, messy, table))
     # Spark stores text in Derby as CLOB, which cannot be grouped.
-    grouped = {"sf_cases": ["geo_region_name", "raised_by"], "sf_case_cc_details": ["order_stage_v2"]}
+    grouped = {
+        "sf_cases": ["geo_region_name", "raised_by"], "sf_case_cc_details": ["order_stage_v2"]
+    }
     for table, names in grouped.items():
         for name in names:
             database.execute(f"ALTER TABLE {table} ADD COLUMN groupable VARCHAR(200)")

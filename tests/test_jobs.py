@@ -219,7 +219,9 @@ def test_more_export_files_than_names_can_order_are_refused(spark, sample):
 
 def test_only_a_whole_standard_object_lands_as_good_info(spark, tables):
     # Deliberately broken texts, made up for the test.
-    broken = ['{"channel":"inbound"} junk', '{"channel":"inbound"}{"user_ci', "{'channel':'inbound'}"]
+    broken = [
+        '{"channel":"inbound"} junk', '{"channel":"inbound"}{"user_ci', "{'channel':'inbound'}"
+    ]
     response = {"customer_crt_id": "s", "caller_type": 1, "response_ts": local("2023-03-01")}
     infos = [' {"channel":"inbound"}\n', *broken]
     source = tables(caller_responses=[{**response, "caller_info": info} for info in infos])

@@ -111,7 +111,9 @@ def test_a_suggested_issue_was_seen_in_learning(spark, tables, known, expected):
 
 def test_thousands_of_issues_are_told_apart(spark, tables):
     names = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
-    lessons = [detail(f"{name}x {name[0]}", name, created_at=at) for name in names for at in (EARLY, LATE)]
+    lessons = [
+        detail(f"{name}x {name[0]}", name, created_at=at) for name in names for at in (EARLY, LATE)
+    ]
     found = comment_issue_model(spark, tables(sf_case_cc_details=lessons))
     assert rows_of(found, "recorded_issue", "predicted_issue") == [(name, name) for name in names]
 

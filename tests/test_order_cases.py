@@ -45,7 +45,9 @@ def test_vehicles_of_one_name_are_one_row(spark, recent_orders):
 
 def test_the_preview_shows_the_smallest_ids(spark, tables):
     source = tables(delivery_orders=[{"id": n, "vehicle_id": 7} for n in range(11, -2, -1)])
-    assert rows_of(volumes.order_preview(spark, source)) == [(n, None, 7, None) for n in range(-1, 9)]
+    assert rows_of(volumes.order_preview(spark, source)) == [
+        (n, None, 7, None) for n in range(-1, 9)
+    ]
 
 
 def test_a_session_about_two_regions_counts_once_in_their_subtotal(spark, tables):
@@ -70,7 +72,9 @@ def test_shared_sessions_and_numbers_weigh_fully_on_each_order(spark, tables):
     source = tables(
         delivery_orders=[{"order_id": "A"}, {"order_id": "A"}, {}],
         caller_responses=[{"order_id": n, "customer_crt_id": "s"} for n in (1, 1, 2)],
-        disposed_calls=[{"customer_crt_id": "s", "talk_time": 5}, {"customer_crt_id": "s", "hold_time": 2}],
+        disposed_calls=[
+            {"customer_crt_id": "s", "talk_time": 5}, {"customer_crt_id": "s", "hold_time": 2}
+        ],
         outbound_request_logs=[{"source_id": "s"}, {}],
         sf_cases=[{"crn": "A"}, {"crn": "A"}, {"crn": "a"}, {}],
         sf_case_cc_details=[{"case_cc_id": 1, "actions_taken_v2": "escalate to X"}] * 2,
@@ -105,7 +109,9 @@ def test_a_driverless_order_repeats_per_response_and_hides_platform_reasons(spar
 
 def test_only_numbered_orders_on_known_large_vehicles_list_a_customer(spark, tables):
     truck = order(date(2023, 2, 28), order_id="A", vehicle_id=3)
-    flaws = [{}, {"vehicle_id": 97}, {"vehicle_id": None}, {"order_id": None}, order(date(2023, 3, 1))]
+    flaws = [
+        {}, {"vehicle_id": 97}, {"vehicle_id": None}, {"order_id": None}, order(date(2023, 3, 1))
+    ]
     orders = [truck, truck, *({**truck, "customer_id": n, **flaw} for n, flaw in enumerate(flaws))]
     found = customers.non_two_wheeler_customers(spark, tables(delivery_orders=orders))
     assert rows_of(found) == [(0,), (None,)]

@@ -66,7 +66,9 @@ def test_each_file_of_a_dump_is_loaded_once(spark, tmp_path, stop_at):
     def deliver(name, *cases):
         # Records made up for the test; "n/a" is deliberate damage.
         records = [f"1,{case},,,,,2023-03-01 10:00:00" for case in cases]
-        (dump / name).write_text("\n".join([",".join(SCHEMAS["sf_case_cc_details"].names), *records]))
+        (dump / name).write_text(
+            "\n".join([",".join(SCHEMAS["sf_case_cc_details"].names), *records])
+        )
 
     def ingest():
         return rows_of(ingest_ticket_dump(spark, str(dump), target=target), "case_cc_id")
@@ -101,11 +103,12 @@ def test_a_market_has_its_own_days_reasons_limits_and_tables(spark, tables, tmp_
     assert failure.value.stage == "weekly_contact_rate"
 
     sunday, week, attributed = date(2023, 4, 2), date(2023, 3, 27), "cancelled with attribution"
+    flags = sorted(ResolutionLimits._fields)
     assert rows_of(totals) == [
         ("west", "callback_requests", sunday, "requests", 1),
         ("west", "daily_call_volume", sunday, "calls", 1),
         ("west", "driverless_orders", week, attributed, 0),
-        *(("west", "ticket_resolution", date(2023, 3, 1), x, 1) for x in sorted(ResolutionLimits._fields)),
+        *(("west", "ticket_resolution", date(2023, 3, 1), flag, 1) for flag in flags),
         ("west", "weekly_contact_rate", week, attributed, 1),
     ]
 
@@ -129,7 +132,9 @@ def test_a_leg_is_charged_to_its_first_existing_order_or_else_its_driver(spark,
     done = {"status": 4, "order_type": 0, "pickup_time": epoch_midnight(march)}
     times = {"a": 1500, "b": 500, "c": 250, None: 250}
     source = tables(
-        caller_responses=[{"customer_crt_id": s, "order_id": o, "driver_id": d} for s, o, d in named],
+        caller_responses=[
+            {"customer_crt_id": s, "order_id": o, "driver_id": d} for s, o, d in named
+        ],
         disposed_calls=[{"customer_crt_id": s, "talk_time": ms} for s, ms in times.items()],
         delivery_orders=[{**done, "geo_region_id": 5, "vehicle_id": 97}, {**done, "vehicle_id": 3}],
         drivers=[{"geo_region_id": 5, "vehicle_id": 97}],

@@ -10,7 +10,9 @@ def test_missing_and_dangling_links_are_told_apart(spark, tables):
     source = tables(
         sf_cases=[{"crn": crn} for crn in ("A", "a", "a", "", None)],
         delivery_orders=[{"order_id": "A"}] * 2,
-        outbound_call_dispositions=[{"outbound_request_log_id": 1, "disposition_id": n} for n in (1, 2)],
+        outbound_call_dispositions=[
+            {"outbound_request_log_id": 1, "disposition_id": n} for n in (1, 2)
+        ],
         abandoned_calls=[{}],
     )
     found = {row[:2]: row[2:] for row in rows_of(links.link_integrity_audit(spark, source))}

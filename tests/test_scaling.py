@@ -107,11 +107,15 @@ def test_copies_of_a_row_are_merged_before_they_are_shuffled(spark, tables, meas
         caller_responses=[{"customer_crt_id": "s"}],
         abandoned_calls=[{"customer_crt_id": "s"}],
         sf_cases=[{}],
-        sf_case_cc_details=[{"case_cc_id": 1, "issue_v2": "A;B", "actions_taken_v2": "Escalate To"}],
+        sf_case_cc_details=[
+            {"case_cc_id": 1, "issue_v2": "A;B", "actions_taken_v2": "Escalate To"}
+        ],
     )
     source = {t: rows.withColumn("created_at", recent) for t, rows in frames(spark, small).items()}
     for table in ("caller_responses", "abandoned_calls", "sf_case_cc_details"):
-        source[table] = source[table].withColumn("copy", F.explode(F.array_repeat(F.lit(1), COPIES)))
+        source[table] = source[table].withColumn(
+            "copy", F.explode(F.array_repeat(F.lit(1), COPIES))
+        )
     assert measure(lambda: REPORTS[name](spark, source, **options)).most_in_a_task < 100
 
 
@@ -141,7 +145,8 @@ def test_one_old_key_does_not_widen_a_read_to_everything_since(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "keys", [[], [None], [5, 5, None], [-(2**63), -70, 0, 2**63 - 1], [n**3 for n in range(-60, 60)]]
+    "keys",
+    [[], [None], [5, 5, None], [-(2**63), -70, 0, 2**63 - 1], [n**3 for n in range(-60, 60)]],
 )
 def test_key_filters_lose_no_key(spark, keys):
     numbers = spark.createDataFrame([(key,) for key in keys], "id long")

@@ -29,7 +29,7 @@ def five_tickets(tables):
             {"status": "Open", "raised_by": "Customer"},
         ],
         sf_case_cc_details=details(
-            (1, "Fare;Fare"), (1, "App"), (2, "Fare; app"), (3, ";"), (4, "Toll"), (5, ""), (9, "A;B")
+            *enumerate(["Fare;Fare", "Fare; app", ";", "Toll", ""], 1), (1, "App"), (9, "A;B")
         ),
     )
 
@@ -96,7 +96,9 @@ def test_an_open_ticket_lowers_the_rates_but_not_the_median(spark, tables):
 
 def test_the_backlog_has_quiet_days_and_never_falls_below_zero(spark, tables):
     day = 86_400
-    cases = [{"closed_at": after(-day)}, {"closed_at": after(2 * day)}, {"created_at": after(2 * day)}]
+    cases = [
+        {"closed_at": after(-day)}, {"closed_at": after(2 * day)}, {"created_at": after(2 * day)}
+    ]
     assert rows_of(resolution.ticket_backlog_daily(spark, tables(sf_cases=cases))) == [
         (None, date(2023, 3, 15), 2, 1, 1),
         (None, date(2023, 3, 16), 0, 0, 1),
@@ -110,7 +112,9 @@ def test_a_duplicate_names_the_first_ticket_that_was_still_open(spark, tables):
     cases[5]["crn"] = cases[6]["crn"] = "unknown"
     source = tables(
         sf_cases=cases,
-        sf_case_cc_details=details(*enumerate(["Fare", " fare", "App;FARE", "app", "Toll", "x", "x"], 1)),
+        sf_case_cc_details=details(
+            *enumerate(["Fare", " fare", "App;FARE", "app", "Toll", "x", "x"], 1)
+        ),
         delivery_orders=[{"order_id": "A"}] * 2,
     )
     expected = [(2, "A", 1, 0), (3, "A", 2, 9000), (4, "A", 3, 81_000)]
