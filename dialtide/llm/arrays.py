@@ -72,7 +72,8 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """One list per row."""
-    return pa.LargeListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.LargeListArray.from_arrays(offsets, matrix.ravel())
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

@@ -5,9 +5,9 @@ every set. A set is hit by the darts below its weight for that element. Each dar
 coordinate of the signature, which keeps the hit of the earliest rank. Two sets then agree in a
 coordinate with a probability that equals their weighted Jaccard similarity.
 
-Regions are cut into cells of one unit of weight and into strips of rank that double in width. Strips
-are thrown until every coordinate is hit, which takes about ``k log k`` darts for ``k`` coordinates,
-and not ``k`` hashes per element.
+Regions are cut into cells of one unit of weight and into strips of rank that double in width.
+Strips are thrown until every coordinate is hit, which takes about ``k log k`` darts for ``k``
+coordinates, and not ``k`` hashes per element.
 """
 
 from functools import cache

@@ -93,7 +93,8 @@ def _encode_all(encode: Encode, segments: pa.Array) -> pa.Array:
     parts = [pa.array([], pa.list_(pa.int32()))]
     for part in balanced_slices(pc.binary_length(segments).to_numpy(), _CALL_BYTES):
         raw = segments[part].to_numpy(zero_copy_only=False)
-        parts.append(pa.array(encode([each.decode(errors="replace") for each in raw]), parts[0].type))
+        ids = encode([each.decode(errors="replace") for each in raw])
+        parts.append(pa.array(ids, parts[0].type))
     return pa.concat_arrays(parts)
 
 

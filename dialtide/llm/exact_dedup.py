@@ -5,9 +5,9 @@ The leading bits of a text's hash choose a *slot* of the directory, and the slot
 that bucket splits. The owner chains the texts of each key and compares their bytes, so a hash
 collision never merges two texts.
 
-No split can separate copies of one text. A bucket that they overfill gets several *lanes*, each with
-an owner of its own, and only one text per lane meets the others afterwards. The corpus is shuffled
-once, and only built-in functions are used.
+No split can separate copies of one text. A bucket that they overfill gets several *lanes*, each
+with an owner of its own, and only one text per lane meets the others afterwards. The corpus is
+shuffled once, and only built-in functions are used.
 """
 
 from collections.abc import Callable

@@ -3,9 +3,9 @@
     posterior  ∝  P(text | language) · P(declared | language) · suffix odds · P(language | host)
 
 The host's prior is smoothed towards its site's, that towards its suffix's, and that towards the
-corpus. All four, and how far a declaration can be trusted, are sums of *votes*: the posteriors of the
-texts alone. A row's own vote is left out of its prior. So a long text speaks for itself, while a
-short or ambiguous one leans on its markup and its neighbours.
+corpus. All four, and how far a declaration can be trusted, are sums of *votes*: the posteriors of
+the texts alone. A row's own vote is left out of its prior. So a long text speaks for itself, while
+a short or ambiguous one leans on its markup and its neighbours.
 """
 
 from collections.abc import Collection, Sequence
@@ -109,13 +109,13 @@ def identify_languages(
 ) -> DataFrame:
     """Per row: ``language``, ``confidence``, the ``text_language`` alone, and ``accepted``.
 
-    ``host`` and ``declared`` give a row's host name and its declared language tag. A row is accepted
-    if its language is one of ``wanted``, by default any known one, with enough confidence.
+    ``host`` and ``declared`` give a row's host name and its declared language tag. A row is
+    accepted if its language is one of ``wanted``, by default any known one, with enough confidence.
 
     A text without letters, null and empty ones too, is ``und`` with confidence 0, and a text that
-    fits no known language is ``und`` as well; neither is accepted. Long texts are read whole. A null
-    host or declaration is no evidence. A tie goes to the first language in alphabetical order. Rows
-    are judged one by one, so repeated rows and null ids stay. Other columns are ignored.
+    fits no known language is ``und`` as well; neither is accepted. Long texts are read whole. A
+    null host or declaration is no evidence. A tie goes to the first language in alphabetical order.
+    Rows are judged one by one, so repeated rows and null ids stay. Other columns are ignored.
     """
     languages, classes = np.array(model.languages), len(model.languages)
     nothing = F.lit(None).cast("string")

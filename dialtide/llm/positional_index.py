@@ -77,7 +77,7 @@ class PositionalIndex:
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every match of ``phrases`` (unique ``phrase_id``, ``words``), as ``start`` and ``length``.
+        """The ``start`` and ``length`` of each match of ``phrases`` (``phrase_id``, ``words``).
 
         A match has the phrase's words in order, with at most ``slop`` other words among them. From
         each start, the shortest is given. The lists of a phrase's two rarest terms are shifted by
@@ -93,8 +93,9 @@ class PositionalIndex:
         adjusted = seconds.withColumn("position", F.col("position") - F.col("gap") - F.col("shift"))
         together = firsts.join(adjusted, ["probe", "doc_id", "position"], "left_semi")
 
+        askers = plans.select("probe", "phrase_id", "words", "lead", shift)
         candidates = (
-            split_join(together, plans.select("probe", "phrase_id", "words", "lead", shift), "probe")
+            split_join(together, askers, "probe")
             .withColumn("start", F.col("position") - F.col("lead") - F.col("shift"))
             .where(F.col("start") >= 0)
         )

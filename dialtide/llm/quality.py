@@ -1,8 +1,9 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
-One dictionary is built from good texts and one from bad. A text is compressed in small blocks, since
-a compressor soon prefers a text's own past to any dictionary. The bytes saved by the good dictionary
-over the bad, per byte of text, are its *margin*, and Platt scaling makes that a probability.
+One dictionary is built from good texts and one from bad. A text is compressed in small blocks,
+since a compressor soon prefers a text's own past to any dictionary. The bytes saved by the good
+dictionary over the bad, per byte of text, are its *margin*, and Platt scaling makes that a
+probability.
 """
 
 from collections.abc import Iterator, Sequence
@@ -141,9 +142,10 @@ class CompressionClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_bytes``, the good dictionary's ``saving``, and the ``score``.
 
-        The score rests on the whole text and on nothing else. Null and empty texts save nothing, and
-        get the score that calibration gives to such a text. Rows are scored one by one, so repeated
-        rows and null ids stay, and an empty table gives no rows. Other columns are ignored.
+        The score rests on the whole text and on nothing else. Null and empty texts save nothing,
+        and get the score that calibration gives to such a text. Rows are scored one by one, so
+        repeated rows and null ids stay, and an empty table gives no rows. Other columns are
+        ignored.
         """
 
         def compress(batch: pa.RecordBatch) -> Columns:

@@ -32,7 +32,9 @@ from dialtide.session import keep_table, scratch_tables
 _BYTES_PER_WORD = 6
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
-_VISITS = "source_id long, source_start int, colour long, names_edge boolean, doc_id long, start int"
+_VISITS = (
+    "source_id long, source_start int, colour long, names_edge boolean, doc_id long, start int"
+)
 _PATHS = "source_id long, source_start int, colour long, edges int, digest binary"
 _CLEANED = (
     "doc_id long, n_words long, n_removed long, "
@@ -153,8 +155,8 @@ def remove_repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     space after it, if it lies in a window of ``width`` words that a document with a smaller id has
     too. Windows are judged on the input, and repeats within one document alone stay.
 
-    Null, empty and short texts have no window and stay; long ones are searched whole. An empty table
-    gives no rows. For null or repeated ids and other columns see :mod:`dialtide.llm.corpus`.
+    Null, empty and short texts have no window and stay; long ones are searched whole. An empty
+    table gives no rows. For null or repeated ids and other columns see :mod:`dialtide.llm.corpus`.
     """
     texts = document_texts(docs)
     with scratch_tables(docs.sparkSession) as store:

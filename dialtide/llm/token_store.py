@@ -84,7 +84,8 @@ class TokenStore:
             .withColumn("shard", F.spark_partition_id())
         )
         encoded = map_batches(in_order, encode, _TOKENS, batch_bytes=ENCODING_BATCH_BYTES)
-        lengths = write_table(encoded, f"{folder}/tokens", layout.writer_options()).drop("token_ids")
+        written = write_table(encoded, f"{folder}/tokens", layout.writer_options())
+        lengths = written.drop("token_ids")
         offsets = total_before(lengths, [], "doc_id", "n_tokens", F.col("shard"), "start")
         write_table(offsets.drop("shard").sortWithinPartitions("doc_id"), f"{folder}/offsets")
         return cls(spark, folder)

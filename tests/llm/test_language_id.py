@@ -32,7 +32,9 @@ def test_the_sample_pages_are_in_the_language_that_they_declare(spark, sample):
     declared = pages.select("page_id", web_pages.declared_language("html").alias("declared"))
     judged = page_languages(spark, sample).join(declared, "page_id").toPandas()
     assert len(judged) == pages.count()
-    by_text, fused = ((judged[x] == judged["declared"]).mean() for x in ("text_language", "language"))
+    by_text, fused = (
+        (judged[x] == judged["declared"]).mean() for x in ("text_language", "language")
+    )
     assert fused >= by_text > 0.9
 
 

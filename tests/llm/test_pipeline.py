@@ -11,7 +11,10 @@ from tests.support import rows_of
 def corpus(spark, tmp_path):
     def write(rows, item):
         docs = frame(spark, rows).withColumns(
-            {"lang": F.when(F.col("doc_id") != 2, "en"), "source": F.when(F.col("doc_id") > 3, "web")}
+            {
+                "lang": F.when(F.col("doc_id") != 2, "en"),
+                "source": F.when(F.col("doc_id") > 3, "web"),
+            }
         )
         docs.write.parquet(str(tmp_path / "documents.parquet"))
         benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")

@@ -35,7 +35,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_pa
 def test_odd_rows_get_scores_and_the_end_of_a_text_counts(spark):
     # Junk made up for the test: the same words, shouted.
     def text(seed, good, words=150):
-        return " ".join(prose(seed, words, 50)) if good else "!! ".join(prose(seed, words, 50)).upper()
+        plain = " ".join(prose(seed, words, 50))
+        return plain if good else plain.replace(" ", "!! ").upper()
 
     lessons = frame(spark, [*odd_rows(), *((n, text(n, n % 2)) for n in range(120))])
     marks = [*((n, n % 2) for n in range(120)), (1, 1), (2, 1), (None, 1), (9000, 0), (9003, None)]

@@ -30,10 +30,10 @@ def test_a_graph_full_of_branches_and_cycles_equals_brute_force(spark, width, vo
         *((n, " ".join(prose(n, 2 * n, vocabulary))) for n in range(80)),
         *((100 + n, "la " * (20 + n) + f"pause{n} " + "la " * 30) for n in range(20)),
     ]
-    found = [
-        (*counts, {start + k for start, length in spans for k in range(length)}, text.encode().split())
-        for *counts, spans, text in rows_of(remove_repeated_spans(frame(spark, rows), width))
-    ]
+    found = []
+    for *counts, spans, text in rows_of(remove_repeated_spans(frame(spark, rows), width)):
+        gone = {start + k for start, length in spans for k in range(length)}
+        found.append((*counts, gone, text.encode().split()))
     assert found == brute_force(rows, width)
 
 
@@ -60,7 +60,9 @@ def test_a_visit_that_the_words_do_not_bear_out_removes_nothing(spark, monkeypat
 
     monkeypatch.setattr(substring_dedup, "_visits", colliding)
     docs = frame(spark, [(1, "a b c d"), (2, "w x y z"), (3, "a b c d")])
-    assert rows_of(remove_repeated_spans(docs, 3), "doc_id", "n_removed") == [(1, 0), (2, 0), (3, 4)]
+    assert rows_of(remove_repeated_spans(docs, 3), "doc_id", "n_removed") == [
+        (1, 0), (2, 0), (3, 4)
+    ]
 
 
 def test_no_rows(spark):

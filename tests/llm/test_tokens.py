@@ -57,7 +57,9 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(tmp_path):
 
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_counts_of_odd_rows_and_no_rows(spark, rows):
-    expected = [(n, len((text or "").encode()), len(library(PIECES)(text or ""))) for n, text in rows]
+    expected = [
+        (n, len((text or "").encode()), len(library(PIECES)(text or ""))) for n, text in rows
+    ]
     assert_rows(count_tokens(frame(spark, rows), tokenizer_path(PIECES)), expected)
 
 
@@ -73,7 +75,9 @@ def test_the_export_of_the_sample(spark, tiny):
     texts = documents(rows_of(read_corpus(spark, tiny), "doc_id", "text"))
     ids = [np.array([*library(BYTES)(text), 2], "<u4") for text in texts.values()]
     starts = accumulate(map(len, ids), initial=0)
-    assert_rows(export_token_ids(spark, tiny), zip(texts, starts, map(len, ids), map(zlib.crc32, ids)))
+    assert_rows(
+        export_token_ids(spark, tiny), zip(texts, starts, map(len, ids), map(zlib.crc32, ids))
+    )
 
 
 @pytest.mark.parametrize(
