@@ -9,6 +9,7 @@ keep one row per ``doc_id`` and none without one; an empty input gives an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtide.cli import main
 from dialtide.llm.corpus import distinct_documents, drop_documents, read_corpus
 from dialtide.llm.decontamination import find_contamination
 from dialtide.llm.exact_dedup import find_exact_duplicates
@@ -27,11 +28,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is in none of the corpus's languages, such as texts without letters.
 
-    The text model is learnt from the corpus folder's labelled documents; if it has none, nothing
-    can be judged and all stay. A document's ``source`` stands for its host.
+    The text model is learnt from the documents that have a ``lang``; if none has, nothing can be
+    judged and all stay. A document's own label is no evidence, and its ``source`` is its host.
     """
-    model = TrigramModel.fit(read_corpus(spark, sf_dir))
     docs = distinct_documents(docs)
+    model = TrigramModel.fit(docs)
     if model.languages == (UNDETERMINED,):
         return docs
     judged = identify_languages(docs, model, host=F.col("source"))
@@ -75,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataF
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(tasks={"run": run})
