@@ -77,6 +77,8 @@ def map_batches(
             for part in (batch[span] for span in balanced_slices(sizes, batch_bytes)):
                 given = dict(zip(part.schema.names, part.columns))
                 yield _typed({**given, **function(part)}, arrow_schema)
+        # The worker outlives its task, and would idle beside later stages with all it has used.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
