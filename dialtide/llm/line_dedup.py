@@ -1,10 +1,11 @@
 """Removes lines that repeat an earlier line, exactly or within a few edits.
 
-Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line is cut into
-one segment more than the edits allowed, so any line near it holds one of those segments unchanged.
-Each line enters an index under its segments, keyed by its length and the segment's number, and
-probes that index with the few substrings that could be a segment of an equally long or slightly
-shorter line. Only lines that meet under a key are fetched and compared, each distinct one once.
+Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line is cut
+into one segment more than the edits allowed, so any line near it holds one of those segments
+unchanged. Each line enters an index under its segments, keyed by its length and the segment's
+number, and probes that index with the few substrings that could be a segment of an equally long or
+slightly shorter line. Only lines that meet under a key are fetched and compared, each distinct one
+once.
 """
 
 from collections.abc import Iterator
@@ -18,12 +19,11 @@ from dialtide.llm.arrays import begins_run, mix
 from dialtide.llm.corpus import document_texts, read_corpus
 from dialtide.llm.edit_distance import MAX_BOUND, Lines
 from dialtide.llm.shared_keys import make_records, shared_keys
-from dialtide.llm.tasks import Columns, map_batches
-from dialtide.llm.tiles import make_tiles, tile_pairs
+from dialtide.llm.tasks import Columns
+from dialtide.llm.tiles import make_tiles, map_tiles, tile_pairs
 from dialtide.operators.joins import keep_keys, split_join
 from dialtide.session import Store, keep_table, scratch_tables
 
-_INDEXED, _PROBE = 0, 1
 # An odd factor for the rolling hash of substrings, and its inverse modulo 2 ** 64.
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -51,11 +51,13 @@ def substring_choices(max_edits: int) -> Iterator[tuple[int, int, int]]:
     for shorter_by in range(max_edits + 1):
         for segment in range(max_edits + 1):
             after = max_edits - segment
-            for shift in range(max(-segment, shorter_by - after), min(segment, shorter_by + after) + 1):
+            least, most = max(-segment, shorter_by - after), min(segment, shorter_by + after)
+            for shift in range(least, most + 1):
                 yield shorter_by, segment, shift
 
 
 def _segment_keys(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> tuple[np.ndarray, ...]:
+    """A record per line and substring. Its detail is the line's length, negative for a segment."""
     lines, owners = Lines.of(batch["text"]), batch["line"].to_numpy()
     size = len(lines.characters)
     powers, inverses = (np.full(size, x, np.uint64).cumprod() for x in (_FACTOR, _INVERSE))
@@ -68,12 +70,22 @@ def _segment_keys(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> tupl
         start, stop = (origin + length * n // (max_edits + 1) for n in (segment, segment + 1))
         content = (sums[stop] - sums[start]) * inverses[start]
         keys = mix(content + mix(length * (max_edits + 1) + segment))
-        role = _INDEXED if shorter_by == shift == 0 else _PROBE
-        parts.append(make_records(keys, owners[chosen], role))
+        is_own_segment = shorter_by == shift == 0
+        details = lines.lengths[chosen] * (-1 if is_own_segment else 1)
+        parts.append(make_records(keys, owners[chosen], details))
     records = np.concatenate(parts)
     return records, mix(records["key"])
 
 
+def _meetings(records: np.ndarray) -> Columns:
+    return {
+        "bucket": records["key"],
+        "line": records["owner"],
+        "size": np.abs(records["detail"]),
+        "probing": records["detail"] < 0,
+    }
+
+
 def _earliest_matches(tiles: pa.RecordBatch, max_edits: int) -> Columns:
     """For each line of the tiles, the earliest one before it that is within reach."""
     members = tiles["members"].flatten()
@@ -109,21 +121,21 @@ def _near_repeats(
     met = shared_keys(
         _lines(texts.sortWithinPartitions("doc_id")).select("line", "text"),
         lambda batch: _segment_keys(batch, max_edits, min_chars),
-        lambda found: {"bucket": found["key"], "line": found["owner"], "role": found["detail"]},
-        "bucket long, line long, role int",
+        _meetings,
+        "bucket long, line long, size int, probing boolean",
         line_count * len(list(substring_choices(max_edits))),
     )
-    met = store(met.groupBy("bucket", "line").agg((F.min("role") == _INDEXED).alias("probing")))
+    met = store(met.distinct())
     met = keep_keys(met, met.where("probing"), "bucket")
     fetched = store(
         keep_keys(_lines(texts), met, "line")
         .groupBy("line", "text")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .select("line", "text", "first.*", F.octet_length("text").alias("size"))
+        .select("line", "text", "first.*")
     )
-    tiles = make_tiles(met.join(fetched, "line"), "line", ["doc_id", "line_no", "text"])
+    tiles = make_tiles(met, fetched, "line")
     return (
-        map_batches(tiles, lambda batch: _earliest_matches(batch, max_edits), _MATCHES, "size")
+        map_tiles(tiles, lambda batch: _earliest_matches(batch, max_edits), _MATCHES)
         .groupBy("doc_id", "line_no")
         .agg(F.min(F.struct("match_doc_id", "match_line_no", "distance")).alias("match"))
         .select("doc_id", "line_no", "match.*")

@@ -22,13 +22,15 @@ from dialtide.llm.arrays import as_lists, as_matrix, binary_runs, run_offsets, t
 from dialtide.llm.corpus import document_texts, read_corpus
 from dialtide.llm.darts import band_keys, dart_signatures
 from dialtide.llm.tasks import Columns, map_batches
-from dialtide.llm.tiles import blocks_needed, make_tiles, tile_pairs
+from dialtide.llm.tiles import blocks_needed, make_tiles, map_tiles, tile_pairs
 from dialtide.llm.words import Words
 from dialtide.operators.graphs import connected_components, relabel
 from dialtide.operators.joins import keep_keys, lookup, split_join
+from dialtide.operators.ranking import top_per_key
 from dialtide.session import Store, keep_table, scratch_tables
 
-_PIVOTS = 16
+# The pivots of a crowded bucket, and in how many of its buckets a document meets them.
+_PIVOTS, _PIVOT_BUCKETS = 16, 3
 # Sketches may fall this many standard deviations short of the threshold and still be checked.
 _SKETCH_TOLERANCE = 4.5
 _SIGNATURE_BATCH_BYTES = 512 << 10
@@ -174,17 +176,12 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
 def _classes(
     members: DataFrame, candidates: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """The components of the members' labels, after comparing probing members with their buckets."""
-    tiles = make_tiles(
-        members.join(candidates.select("doc_id", "buckets", "sketch"), "doc_id"),
-        "doc_id",
-        ["doc_id", "label", "buckets", "sketch"],
-    )
-    shortlist = map_batches(
+    """The components of the candidates' labels, once probing members have met their buckets."""
+    tiles = make_tiles(members, candidates.select("doc_id", "label", "buckets", "sketch"), "doc_id")
+    shortlist = map_tiles(
         tiles,
         lambda batch: _shortlist(batch, similarity),
         "bucket long, tile long, doc_id long, label long, partners array<long>",
-        sized_by=None,
     )
     with_texts = (
         shortlist.join(candidates.select("doc_id", "text"), "doc_id")
@@ -202,8 +199,17 @@ def _classes(
     return connected_components(store(links))
 
 
-def _outsiders_probing(members: DataFrame) -> DataFrame:
-    """The buckets that hold several labels; all members probe but those of the commonest."""
+def _first_round(members: DataFrame) -> DataFrame:
+    """Meeting pivots only saves later work, so it is enough to meet those of a few buckets."""
+    others = members.where(~F.col("probing"))
+    chosen = top_per_key(others, ["doc_id"], ["bucket"], _PIVOT_BUCKETS, "place").drop("place")
+    return members.where("probing").unionByName(chosen)
+
+
+def _second_round(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The crowded buckets that still hold several classes; all probe but those of the commonest."""
+    crowded = members.where("crowded").withColumn("label", F.col("doc_id"))
+    members = relabel(crowded, "label", classes)
     mixed = (
         members.groupBy("bucket", "label")
         .count()
@@ -212,7 +218,7 @@ def _outsiders_probing(members: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     return split_join(members, mixed, "bucket").select(
-        "bucket", "doc_id", "size", "label", (F.col("label") != F.col("commonest")).alias("probing")
+        "bucket", "doc_id", "size", (F.col("label") != F.col("commonest")).alias("probing")
     )
 
 
@@ -233,15 +239,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         labelled = store(lookup(signed, first_copies, "digest").select("doc_id", "label"))
         originals = labelled.where(F.col("doc_id") == F.col("label"))
         members = store(_bucket_members(signed.join(originals, "doc_id", "left_semi")))
-        members = members.withColumn("label", F.col("doc_id"))
         candidates = store(keep_keys(signed, members, "doc_id").join(texts, "doc_id"))
+        candidates = candidates.withColumn("label", F.col("doc_id"))
 
-        classes = _classes(members, candidates, similarity, store)
+        classes = _classes(_first_round(members), candidates, similarity, store)
         labelled = relabel(labelled, "label", classes)
-        unsettled = store(_outsiders_probing(relabel(members.where("crowded"), "label", classes)))
+        unsettled = store(_second_round(members, classes))
         if not unsettled.isEmpty():
-            classes = _classes(unsettled, candidates, similarity, store)
-            labelled = relabel(labelled, "label", classes)
+            involved = relabel(keep_keys(candidates, unsettled, "doc_id"), "label", classes)
+            merged = _classes(unsettled, store(involved), similarity, store)
+            labelled = relabel(labelled, "label", merged)
 
         named = labelled.groupBy("label").agg(
             F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")

@@ -5,7 +5,7 @@ blocks of about ``BLOCK_BYTES``, and a tile is one block of each. Tiles spread o
 their pairs exist only as slices of index arrays inside a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtide.llm.arrays import balanced_slices, enumerate_runs, run_offsets, run_sums
+from dialtide.llm.tasks import Columns, map_batches
 from dialtide.operators.joins import split_join
 
 BLOCK_BYTES = 1 << 20
 # What a member counts for besides its text, which holds a block to about 256 members.
 MEMBER_BYTES = 4096
-PAIRS_AT_ONCE = 50_000
+_BLOCKS_AT_ONCE, _PAIRS_AT_ONCE = 16, 50_000
 
 
 def blocks_needed(size: Column) -> Column:
@@ -26,11 +27,12 @@ def blocks_needed(size: Column) -> Column:
     return F.ceil(F.sum(size.cast("long") + MEMBER_BYTES) / BLOCK_BYTES)
 
 
-def make_tiles(members: DataFrame, item: str, payload: list[str]) -> DataFrame:
+def make_tiles(members: DataFrame, payloads: DataFrame, item: str) -> DataFrame:
     """One row per tile: its ``bucket``, its number ``tile``, its ``members`` and their ``size``.
 
-    The input has the columns ``bucket``, ``item``, ``size``, ``probing`` and ``payload``. A member
-    of a tile has the payload, and says whether it ``probes`` or ``is_probed`` there, or both.
+    ``members`` has the columns ``bucket``, ``item``, ``size`` and ``probing``. In a tile, a member
+    has its item's columns of ``payloads``, and says whether it ``probes`` or ``is_probed`` there.
+    Members are sorted, so that a repeated task sees each tile as the first attempt did.
     """
     size = F.col("size")
     shapes = (
@@ -38,8 +40,9 @@ def make_tiles(members: DataFrame, item: str, payload: list[str]) -> DataFrame:
         .agg(
             blocks_needed(F.when(F.col("probing"), size)).alias("rows"),
             blocks_needed(size).alias("columns"),
+            F.count("*").alias("count"),
         )
-        .where(F.col("rows") > 0)
+        .where((F.col("rows") > 0) & (F.col("count") > 1))
     )
     rows, columns = F.col("rows"), F.col("columns")
     own_row, own_column = F.pmod(F.xxhash64(item), rows), F.pmod(F.xxhash64(item), columns)
@@ -49,16 +52,25 @@ def make_tiles(members: DataFrame, item: str, payload: list[str]) -> DataFrame:
     member = F.struct(
         (F.col("probing") & (F.expr("tile div columns") == own_row)).alias("probes"),
         (F.col("tile") % columns == own_column).alias("is_probed"),
-        *payload,
+        *payloads.columns,
     )
     return (
         split_join(members, shapes, "bucket")
+        .join(payloads, item)
         .withColumn("tile", F.explode(numbers))
         .groupBy("bucket", "tile")
-        .agg(F.collect_list(member).alias("members"), F.sum("size").alias("size"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"), F.sum("size").alias("size"))
     )
 
 
+def map_tiles(
+    tiles: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Apply ``function`` to batches of many small tiles or a few full ones."""
+    weighed = tiles.withColumn("size", F.col("size") + F.size("members") * MEMBER_BYTES)
+    return map_batches(weighed, function, schema, "size", _BLOCKS_AT_ONCE * BLOCK_BYTES)
+
+
 def tile_pairs(tiles: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of a batch of tiles, some at a time, as indices into the flattened members."""
     members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
@@ -67,7 +79,7 @@ def tile_pairs(tiles: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     probed, probed_per_tile = np.flatnonzero(is_probed), run_sums(is_probed, run_offsets(sizes))
     tile = enumerate_runs(sizes)[0][probes]
     partners, first_partner = probed_per_tile[tile], run_offsets(probed_per_tile)[tile]
-    for part in balanced_slices(partners, PAIRS_AT_ONCE):
+    for part in balanced_slices(partners, _PAIRS_AT_ONCE):
         probe, place = enumerate_runs(partners[part])
         left, right = probes[part][probe], probed[first_partner[part][probe] + place]
         yield left[left != right], right[left != right]
