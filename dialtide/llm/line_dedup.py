@@ -22,6 +22,7 @@ from dialtide.llm.shared_keys import make_records, shared_keys
 from dialtide.llm.tasks import Columns
 from dialtide.llm.tiles import make_tiles, map_tiles, tile_pairs
 from dialtide.operators.joins import keep_keys, split_join
+from dialtide.operators.key_filters import may_occur
 from dialtide.session import Store, keep_table, scratch_tables
 
 # An odd factor for the rolling hash of substrings, and its inverse modulo 2 ** 64.
@@ -126,9 +127,10 @@ def _near_repeats(
         line_count * len(list(substring_choices(max_edits))),
     )
     met = store(met.distinct())
-    met = keep_keys(met, met.where("probing"), "bucket")
+    met = store(keep_keys(met, met.where("probing"), "bucket"))
     fetched = store(
-        keep_keys(_lines(texts), met, "line")
+        _lines(texts)
+        .where(may_occur(met, "line"))
         .groupBy("line", "text")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
         .select("line", "text", "first.*")
