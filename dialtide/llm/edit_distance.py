@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dialtide.llm.arrays import run_offsets, text_bytes
+from dialtide.llm.arrays import mix, run_offsets, text_bytes
 
 # The band of 2 * bound + 1 cells must fit into one machine word.
 MAX_BOUND = 30
@@ -32,6 +32,19 @@ class Lines:
         bits = np.uint64(1) << (self.characters & 63).astype(np.uint64)
         return np.bitwise_xor.reduceat(bits, self.starts)
 
+    def projections(self, classes: int) -> np.ndarray:
+        """Per line and class of characters, a hash of the line without all other characters.
+
+        One edit changes at most two of them.
+        """
+        hashes, mixed = np.empty((len(self.starts), classes), np.uint64), mix(self.characters)
+        for number in range(classes):
+            own = self.characters % classes == number
+            before = np.cumsum(own) - own
+            place = before - np.repeat(before[self.starts], self.lengths)
+            hashes[:, number] = np.add.reduceat(mix(mixed + place.view("u8")) * own, self.starts)
+        return hashes.view(np.int64)
+
     def distances(self, one: np.ndarray, other: np.ndarray, bound: int) -> np.ndarray:
         """The Levenshtein distance of each pair of lines, or ``bound + 1`` if it is greater.
 
@@ -50,7 +63,8 @@ class Lines:
         row, column = self.starts[longer[pair]] - bound, self.starts[shorter[pair]]
         end, score = column + self.lengths[shorter[pair]], excess[pair]
         diagonal = 1 << (score + bound)
-        rises, falls = np.full(len(pair), band ^ above_first_row), np.full(len(pair), above_first_row)
+        falls = np.full(len(pair), above_first_row)
+        rises = falls ^ band
         cells = np.arange(2 * bound + 1)[:, None]
 
         while len(pair):

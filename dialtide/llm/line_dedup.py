@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtide.llm.arrays import begins_run, mix
+from dialtide.llm.arrays import as_lists, begins_run, mix
 from dialtide.llm.corpus import document_texts, read_corpus
 from dialtide.llm.edit_distance import MAX_BOUND, Lines
 from dialtide.llm.shared_keys import make_records, shared_keys
-from dialtide.llm.tasks import Columns
-from dialtide.llm.tiles import make_tiles, map_tiles, tile_pairs
-from dialtide.operators.joins import keep_keys, split_join
+from dialtide.llm.tasks import Columns, map_batches
+from dialtide.llm.tiles import blocks_needed, make_tiles, map_tiles, tile_pairs
+from dialtide.operators.joins import exclude_keys, keep_keys, split_join
 from dialtide.operators.key_filters import may_occur
 from dialtide.session import Store, keep_table, scratch_tables
 
@@ -115,6 +115,28 @@ def _earliest_matches(tiles: pa.RecordBatch, max_edits: int) -> Columns:
     }
 
 
+def _split_crowds(met: DataFrame, fetched: DataFrame, max_edits: int) -> DataFrame:
+    """Divide the buckets of segments that very many lines have, such as a common opening.
+
+    With more than twice as many classes of characters as edits, two near lines have the same
+    characters in the same order in at least one class. So they meet again under that projection.
+    """
+    crowded = met.groupBy("bucket").agg(blocks_needed(F.col("size")).alias("blocks"))
+    crowded = crowded.where(F.col("blocks") > 1)
+    crowds = keep_keys(met, crowded, "bucket")
+    projected = map_batches(
+        keep_keys(fetched, crowds, "line"),
+        lambda batch: {"hashes": as_lists(Lines.of(batch["text"]).projections(2 * max_edits + 1))},
+        "line long, hashes array<long>",
+    )
+    divided = (
+        crowds.join(projected, "line")
+        .select("*", F.posexplode("hashes").alias("number", "hash"))
+        .withColumn("bucket", F.xxhash64("bucket", "number", "hash"))
+    )
+    return exclude_keys(met, crowded, "bucket").unionByName(divided.select(*met.columns))
+
+
 def _near_repeats(
     texts: DataFrame, line_count: int, max_edits: int, min_chars: int, store: Store
 ) -> DataFrame:
@@ -135,7 +157,7 @@ def _near_repeats(
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
         .select("line", "text", "first.*")
     )
-    tiles = make_tiles(met, fetched, "line")
+    tiles = make_tiles(store(_split_crowds(met, fetched, max_edits)), fetched, "line")
     return (
         map_tiles(tiles, lambda batch: _earliest_matches(batch, max_edits), _MATCHES)
         .groupBy("doc_id", "line_no")

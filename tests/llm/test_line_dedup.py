@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dialtide.llm import line_dedup
 from dialtide.llm.edit_distance import Lines
 from dialtide.llm.line_dedup import remove_repeated_lines, repeated_lines
 from tests.llm.texts import documents, frame, odd_rows, prose
@@ -36,7 +37,9 @@ def brute_force(rows, max_edits, min_chars):
             line = raw.strip(" \t\v\f\r")
             match = line if line in firsts else next((x for x in firsts if near(x, line)), None)
             if match:
-                removed.append((line_no, *firsts[match], match != line and levenshtein(match, line)))
+                removed.append(
+                    (line_no, *firsts[match], match != line and levenshtein(match, line))
+                )
             else:
                 kept.append(raw)
             if line:
@@ -53,7 +56,9 @@ def mistyped(line, draw, edits):
 
 
 @settings(database=None, deadline=None, max_examples=200)
-@given(st.lists(st.text("ab🙂", min_size=1, max_size=12), min_size=1), st.sampled_from([0, 1, 3, 30]))
+@given(
+    st.lists(st.text("ab🙂", min_size=1, max_size=12), min_size=1), st.sampled_from([0, 1, 3, 30])
+)
 def test_banded_distances_equal_the_full_table(texts, bound):
     one, other = np.divmod(np.arange(len(texts) ** 2), len(texts))
     found = Lines.of(pa.array(texts)).distances(one, other, bound)
@@ -71,6 +76,23 @@ def test_families_of_mistyped_lines_equal_brute_force(spark, monkeypatch, max_ed
     assert rows_of(found) == brute_force(rows, max_edits, min_chars)
 
 
+def test_lines_with_a_common_opening_are_not_all_compared(spark, monkeypatch):
+    draw, compared, make_tiles = random.Random(0), [], line_dedup.make_tiles
+    lines = [f"Posted by the editors under {draw.randbytes(16).hex()}" for _ in range(3000)]
+
+    def counting(*arguments):
+        tiles = make_tiles(*arguments)
+        compared.extend(size**2 for (size,) in tiles.selectExpr("size(members)").collect())
+        return tiles
+
+    monkeypatch.setattr(line_dedup, "make_tiles", counting)
+    cleaned = remove_repeated_lines(
+        frame(spark, enumerate([*lines, lines[5][:30] + lines[5][31:-1]]))
+    )
+    assert rows_of(cleaned.where("n_removed > 0"), "doc_id", "removed") == [(3000, [(0, 5, 0, 2)])]
+    assert sum(compared) < len(lines) ** 2 / 50
+
+
 def test_long_lines_are_compared_to_their_ends(spark):
     line = " ".join(prose(1, 2000))
     rows = [(1, f"a{line}a"), (2, f"intro\r\n\nb{line}b\r\n\nintro"), (3, f"c{line}cc")]
