@@ -11,7 +11,7 @@ from dialtide.operators.changes import differences
 from dialtide.operators.joins import exclude_keys, union_all
 from dialtide.plans.callbacks.facts import DIMENSIONS, CallbackFacts, callback_requests
 from dialtide.plans.callbacks.summaries import attempts, funnel, turnaround
-from dialtide.session import cached, new_folder
+from dialtide.session import cached, new_folder, side_by_side
 from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START
 from dialtide.sources.schemas import DATE, TEXT, columns, no_rows
 from dialtide.sources.stored import KeyedTable
@@ -77,11 +77,14 @@ def callback_report_job(
         wanted = exclude_keys(requests, finished, "date")
         facts = CallbackFacts.snapshot(spark, source, wanted, start, campaign)
 
-    written = {}
     with warehouse.joint_load() as append:
-        for table, (summarize, _) in REPORT_TABLES.items():
+
+        def publish(table: str) -> DataFrame:
+            summarize, _ = REPORT_TABLES[table]
             with job_stage(f"append {table}"):
-                written[table] = append(table, summarize(facts), ["date"])
+                return append(table, summarize(facts), ["date"])
+
+        written = dict(zip(REPORT_TABLES, side_by_side(spark, publish, list(REPORT_TABLES))))
         with job_stage("record run"):
             append("runs", _run_record(written["funnel"], start, as_of, campaign), [])
 

@@ -5,6 +5,7 @@ first makes the shuffle follow the week. Both summaries have a fixed greatest si
 keys through, so the exact join must still follow.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -65,6 +66,20 @@ def may_occur(keys: DataFrame, column: str) -> Column:
     return in_range & (F.get(bitmap.scalar(), word).bitwiseAND(mark) == mark)
 
 
+def narrowed_to(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, most rows whose ``column`` is not in ``keys``.
+
+    Keys that are within the session's broadcast threshold go to the tasks as they are. Any others
+    go as the bitmap of :func:`may_occur`, which takes two more passes over them.
+    """
+    keys = keys.select(column)
+    size = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return lambda rows: rows.join(F.broadcast(keys), column, "left_semi").select(*rows.columns)
+    test = may_occur(keys, column)
+    return lambda rows: rows.where(test)
+
+
 @dataclass(frozen=True)
 class Ranges:
     """A few ranges that cover a set of whole numbers. File scans skip what lies between them."""

@@ -13,9 +13,9 @@ from dialtide.functions.periods import Period
 from dialtide.functions.text import blank_to_null, json_object, phone_suffix, placeholder_id
 from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import fan_out, keep_keys, lookup, split_join
-from dialtide.operators.key_filters import may_occur
+from dialtide.operators.key_filters import narrowed_to
 from dialtide.operators.ranking import dense_rank
-from dialtide.session import materialize
+from dialtide.session import materialize, side_by_side
 from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START, DRIVER_CALLER, HOME, Market
 from dialtide.sources.tables import Source, read_legs, read_table
 
@@ -69,7 +69,7 @@ class CallbackFacts:
         """The facts of ``requests``, stored, so that several summaries read once and agree."""
         stored = materialize(requests.drop("requested_time_ist"))
         facts = cls._of(spark, source, stored, start, campaign)
-        return cls(stored, materialize(facts.dials), materialize(facts.segments))
+        return cls(stored, *side_by_side(spark, materialize, [facts.dials, facts.segments]))
 
     @classmethod
     def _of(
@@ -130,7 +130,7 @@ def counted_dials(
     links = (
         read_table(spark, source, "outbound_call_dispositions")
         .withColumnsRenamed({"outbound_request_log_id": "id", "disposition_id": "disposed_call_id"})
-        .where(may_occur(requests, "id"))
+        .transform(narrowed_to(requests, "id"))
         .groupBy("id", "disposed_call_id")
         .agg(F.count("*").alias("copies"))
     )
@@ -147,7 +147,7 @@ class RequestingCalls:
 
     def __init__(self, spark: SparkSession, source: Source, requests: DataFrame):
         self._spark, self._source = spark, source
-        self._may_be_wanted = may_occur(requests, "source_id")
+        self._narrow = narrowed_to(requests, "source_id")
 
     def key_lists(self) -> DataFrame:
         """The distinct lists of keys pressed in each call."""
@@ -166,7 +166,7 @@ class RequestingCalls:
 
     def _rows(self, table: str) -> DataFrame:
         rows = read_table(self._spark, self._source, table)
-        return rows.withColumnRenamed("customer_crt_id", "source_id").where(self._may_be_wanted)
+        return self._narrow(rows.withColumnRenamed("customer_crt_id", "source_id"))
 
 
 def _label_responses(spark: SparkSession, source: Source, responses: DataFrame) -> DataFrame:

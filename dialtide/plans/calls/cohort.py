@@ -13,7 +13,7 @@ from dialtide.functions.numbers import holds
 from dialtide.functions.text import json_text
 from dialtide.operators.aggregates import filtered_counts
 from dialtide.operators.joins import fallback_lookup, lookup, split_join
-from dialtide.operators.key_filters import may_occur
+from dialtide.operators.key_filters import narrowed_to
 from dialtide.settings import NO_MENU, TWO_WHEELER
 from dialtide.sources.tables import Source, read_table
 
@@ -33,7 +33,7 @@ def _of_cohort(
 ) -> DataFrame:
     """The distinct values of ``columns`` in each test driver's rows of ``table``."""
     cohort = _cohort(spark, source).select("driver_id")
-    rows = read_table(spark, source, table).where(may_occur(cohort, "driver_id"))
+    rows = read_table(spark, source, table).transform(narrowed_to(cohort, "driver_id"))
     return split_join(
         rows.select("driver_id", *columns).distinct(), cohort, "driver_id", "left_semi"
     )

@@ -11,10 +11,10 @@ from dialtide.functions.periods import trailing_weeks
 from dialtide.functions.rules import cancel_attribution
 from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import split_join
-from dialtide.operators.key_filters import may_occur
+from dialtide.operators.key_filters import narrowed_to
 from dialtide.operators.ranking import latest_per_key
 from dialtide.plans.orders.selections import finished_orders, order_responses
-from dialtide.session import materialize
+from dialtide.session import keep_table
 from dialtide.settings import AS_OF, CANCELLED, HOME, Market
 from dialtide.sources.tables import Source, read_legs, read_table
 
@@ -71,12 +71,12 @@ def calls_per_cancelled_order(
         "id", "name", local_week("picked_up_at").alias("order_week")
     )
     responses = order_responses(spark, source, "customer_crt_id", about=cancelled).distinct()
-    contacts = materialize(split_join(responses, orders, "id"))
+    contacts = keep_table(split_join(responses, orders, "id"), "contacts")
     called = contacts.select("id", F.lit(True).alias("called")).distinct()
     order_rows = orders.join(called, "id", "left").select(*keys, "called")
 
     sessions = contacts.drop("id").distinct()
-    legs = read_legs(spark, source).where(may_occur(contacts, "customer_crt_id"))
+    legs = read_legs(spark, source).transform(narrowed_to(contacts, "customer_crt_id"))
     last_legs = latest_per_key(legs, ["customer_crt_id"], "created_at").select(
         "customer_crt_id", F.col("id").alias("leg_id")
     )

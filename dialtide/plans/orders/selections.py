@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dialtide.functions.clock import from_epoch, local_month
 from dialtide.functions.periods import Period
-from dialtide.operators.key_filters import may_occur
+from dialtide.operators.key_filters import narrowed_to
 from dialtide.settings import CANCELLED, COMPLETED, ORDINARY_ORDER
 from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from dialtide.sources.stored import KeyedTable
@@ -56,8 +56,9 @@ def order_responses(
 
     Given the orders that a report is ``about``, nearly all others are dropped at the scan.
     """
-    return (
+    responses = (
         read_table(spark, source, "caller_responses")
         .select(F.col("order_id").alias("id"), *columns)
-        .where(F.col("id").isNotNull() if about is None else may_occur(about, "id"))
+        .where(F.col("id").isNotNull())
     )
+    return responses if about is None else responses.transform(narrowed_to(about, "id"))

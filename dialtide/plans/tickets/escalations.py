@@ -12,7 +12,7 @@ from dialtide.functions.text import json_text
 from dialtide.operators.aggregates import distinct_counts, grand_total
 from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import split_join
-from dialtide.operators.key_filters import may_occur
+from dialtide.operators.key_filters import narrowed_to
 from dialtide.session import materialize, shuffle_partitions
 from dialtide.settings import AS_OF, COMMENT_KEY
 from dialtide.sources.tables import Source, read_table
@@ -111,6 +111,8 @@ def escalated_case_comments(
     """Agents' comments on issues escalated in more than ``threshold`` of a period's new cases."""
     period = Period(start, end, closed=True)
     cases = read_table(spark, source, "sf_cases", period).select(F.col("id").alias("case_cc_id"))
-    details = read_table(spark, source, "sf_case_cc_details").where(may_occur(cases, "case_cc_id"))
+    details = read_table(spark, source, "sf_case_cc_details").transform(
+        narrowed_to(cases, "case_cc_id")
+    )
     escalations = split_join(_escalations(details), cases, "case_cc_id", "left_semi")
     return _comments_on_heavy_issues(escalations, "case_cc_id", threshold)

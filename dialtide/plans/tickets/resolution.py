@@ -19,7 +19,7 @@ from dialtide.functions.periods import Period
 from dialtide.functions.rules import resolution_flags
 from dialtide.operators.history import with_history
 from dialtide.operators.joins import split_join, union_all
-from dialtide.operators.key_filters import may_occur
+from dialtide.operators.key_filters import narrowed_to
 from dialtide.operators.percentiles import group_percentiles
 from dialtide.operators.ranking import top_per_key
 from dialtide.sources.schemas import BIGINT, DATE, INT, TEXT, columns, conform
@@ -66,7 +66,7 @@ def ticket_resolution(
     entries = (
         read_table(spark, source, "sf_case_cc_details")
         .select(F.col("case_cc_id").alias("id"), "order_stage_v2", "issue_v2")
-        .where(may_occur(cases, "id"))
+        .transform(narrowed_to(cases, "id"))
         .groupBy("id", "order_stage_v2", "issue_v2")
         .agg(F.count("*").alias("entries"))
     )
@@ -82,7 +82,7 @@ def ticket_resolution(
         read_table(spark, order_source or source, "delivery_orders")
         .withColumnsRenamed({"order_id": "crn_id", "created_at": "order_created"})
         .select("geo_region_id", "vehicle_id", "crn_id", "order_created")
-        .where(may_occur(cases.select(F.col("crn").alias("crn_id")), "crn_id"))
+        .transform(narrowed_to(cases.select(F.col("crn").alias("crn_id")), "crn_id"))
     )
     return conform(counts, TICKET_COUNTS).join(orders, F.col("crn") == F.col("crn_id"))
 

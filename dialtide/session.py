@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -126,3 +129,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(
+    spark: SparkSession, step: Callable[[Any], DataFrame], items: Sequence
+) -> list[DataFrame]:
+    """Run an eager ``step`` on a few independent items at once, so that none leaves cores idle.
+
+    All steps have ended by the time that the first one's error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [run.result() for run in runs]

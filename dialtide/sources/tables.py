@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 from os import PathLike
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +61,23 @@ def _unless(condition: str) -> Iterator[None]:
             raise
 
 
+@lru_cache(maxsize=256)
+def _map_columns(spark: SparkSession, file: str) -> tuple[str, ...]:
+    types = spark.read.parquet(unquote(file)).dtypes
+    return tuple(name for name, kind in types if kind == KEY_VALUES.simpleString())
+
+
 def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Parquet files with the declared types, but for a key-value column that they hold as a map."""
-    types = {field.name: field.dataType for field in SCHEMAS[name]}
-    if column := KEY_VALUE_COLUMNS.get(name):
-        with _unless("UNABLE_TO_INFER_SCHEMA"):
-            stored = spark.read.parquet(path)
-            if (column, KEY_VALUES.simpleString()) in stored.dtypes:
-                types[column] = KEY_VALUES
-            if {(key, kind.simpleString()) for key, kind in types.items()} <= set(stored.dtypes):
-                return stored
+    """Parquet files with the declared types, but for a key-value column that they hold as a map.
+
+    As in Spark's own schema inference, one file speaks for all.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    column = KEY_VALUE_COLUMNS.get(name)
+    file = column and next(iter(rows._jdf.inputFiles()), None)
+    if not file or column not in _map_columns(spark, file):
+        return rows
+    types = {field.name: field.dataType for field in SCHEMAS[name]} | {column: KEY_VALUES}
     return spark.read.schema(columns(**types)).parquet(path)
 
 

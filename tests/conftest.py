@@ -125,7 +125,10 @@ def stop_at(monkeypatch):
         commit, seen = StoredTable.mark_complete, []
 
         def commit_or_stop(table, folder):
-            seen.extend([folder] if path in (None, table.path) else [])
+            if path not in (None, table.path):
+                commit(table, folder)
+                return
+            seen.append(folder)
             if len(seen) < count or after_commit:
                 commit(table, folder)
             if len(seen) >= count:

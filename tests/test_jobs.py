@@ -42,7 +42,7 @@ def test_job_equals_its_statement(spark, any_source, job):
 
 
 def test_a_stopped_report_names_its_stage_and_can_be_repeated(spark, messy, tmp_path, stop_at):
-    with stop_at(2, StageFailed) as failure:
+    with stop_at(1, StageFailed, path=f"{tmp_path}/turnaround") as failure:
         callback_report_job(spark, messy, target=str(tmp_path))
     assert failure.value.stage == "append turnaround"
 
