@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is partitioned by document: each task sorts the postings of its own documents by term and
-writes them as one segment. So building it needs no shuffle, and the commonest word is spread as
-evenly as the documents are. Only built-in functions are used.
+writes them as one segment. So no posting is shuffled to build it, and the commonest word is spread
+as evenly as the documents are. Only built-in functions are used.
 """
 
 from dataclasses import dataclass
@@ -55,12 +55,17 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str) -> "PositionalIndex":
-        """Write the postings of every word of every document to a new ``folder``."""
+        """Write the postings of every word of every document to a new ``folder``.
+
+        Sorting postings takes over ten times the memory of their text. So the texts are first dealt
+        into segments of the session's advisory partition size, whatever their files' size.
+        """
         texts = document_texts(docs)
         words_and_end = F.concat(search_words("text"), F.array(F.lit(None).cast("string")))
         term = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
         postings = (
-            texts.select("doc_id", F.posexplode(words_and_end).alias("position", "word"))
+            texts.hint("rebalance", "doc_id")
+            .select("doc_id", F.posexplode(words_and_end).alias("position", "word"))
             .select(term.alias("term"), "doc_id", "position")
             .sortWithinPartitions("term")
         )
