@@ -6,11 +6,12 @@ as evenly as the documents are. Only built-in functions are used.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtide.llm.corpus import ascii_lower, document_texts
+from dialtide.llm.corpus import document_texts
 from dialtide.operators.joins import lookup, split_join
 from dialtide.session import keep_table, write_table
 
@@ -19,13 +20,18 @@ BROADCAST_TERMS = 2_000_000
 # Candidates are checked in stretches of 2 ** 14 words, so a very long text makes no huge row.
 _STRETCH_BITS = 14
 
-# Digits, small letters, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words consist of digits, letters, and everything beyond ASCII.
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def search_words(text: Column | str) -> Column:
-    """The words of a text as the index knows them: A to Z lower-cased, ASCII punctuation gone."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+    """The words of a text as the index knows them: A to Z lower-cased, ASCII punctuation gone.
+
+    Splitting at a plain space takes a fraction of the time of matching each word with a pattern.
+    """
+    blanks = " " * len(_SEPARATORS)
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + blanks)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _match_length(phrase: Column, found: Column) -> Column:

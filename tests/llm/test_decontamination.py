@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 from dialtide.llm import positional_index
 from dialtide.llm.decontamination import benchmark_contamination, find_contamination
-from dialtide.llm.positional_index import PositionalIndex
-from tests.llm.texts import documents, frame, odd_rows, prose
+from dialtide.llm.positional_index import PositionalIndex, search_words
+from tests.llm.texts import ODD_TEXTS, documents, frame, odd_rows, prose
 from tests.support import assert_matches_statement, assert_rows, rows_of
 
 
@@ -19,6 +21,14 @@ def shortest_match(words, start, phrase, slop):
     return None
 
 
+def test_words_end_at_every_ascii_character_but_letters_and_digits(spark):
+    texts = ["", *filter(None, ODD_TEXTS), *(f"{x}Ab{x}{x}É9{x}" for x in map(chr, range(300)))]
+    lowered = (text.encode().lower().decode() for text in texts)
+    expected = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text) for text in lowered]
+    found = frame(spark, enumerate(texts)).select("doc_id", search_words("text"))
+    assert_rows(found, enumerate(expected))
+
+
 def test_the_sample_equals_its_statement(spark, sample, without_python):
     found = benchmark_contamination(spark, sample)
     assert_matches_statement(found, sample, "benchmark_contamination")
