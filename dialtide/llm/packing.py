@@ -20,6 +20,7 @@ from dialtide.llm.arrays import binary_runs
 from dialtide.llm.corpus import corpus_size, document_texts, read_corpus, text_or_empty
 from dialtide.llm.encoding import ENCODING_BATCH_BYTES, tokenizer_path, worker_encoder
 from dialtide.llm.tasks import Columns, map_batches, map_groups
+from dialtide.operators.intervals import explode_range
 from dialtide.operators.ranking import slice_by_range, total_before
 from dialtide.session import materialize
 
@@ -29,7 +30,7 @@ ID_BYTES = 4
 POOL_PIECES = 2000
 _BYTES_PER_TOKEN = 4
 
-_PIECE_KEY = ("doc_id", "part", "start")
+_PIECE_KEY = ("doc_id", "part", "start", "ids", "loss_mask")
 _PIECES = (
     "doc_id long, part long, start long, length long, loss_tokens long, doc_tokens long, "
     "sequence_id long, offset long, ids binary, loss_mask string"
@@ -88,14 +89,14 @@ def _loss_cuts(max_loss: int) -> Column:
     return F.coalesce(ends, F.array(F.lit(0), "doc_tokens"))
 
 
-def _cut(examples: DataFrame, limits: Limits, part: Column | int) -> DataFrame:
+def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
     """An example that fits a sequence stays whole; any other is cut where a limit is reached."""
     start, length, end = F.col("start"), F.col("length"), F.get("cuts", F.col("stretch") + 1)
     unmasked_step = min(limits.tokens, limits.loss_tokens)
     step = F.when(F.col("loss_mask").isNull(), unmasked_step).otherwise(limits.tokens)
     ones = F.octet_length(F.replace("loss_mask", F.lit("0")))
     return (
-        examples.select(F.col("doc_id").cast("long"), F.lit(part).alias("part"), "ids", "loss_mask")
+        examples.select(F.col("doc_id").cast("long"), "part", "ids", "loss_mask")
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("int"))
         .where(F.col("doc_tokens") > 0)
         .withColumn("cuts", _loss_cuts(limits.loss_tokens))
@@ -110,29 +111,14 @@ def _cut(examples: DataFrame, limits: Limits, part: Column | int) -> DataFrame:
     )
 
 
-def pack_examples(
-    examples: DataFrame,
-    limits: Limits = Limits(),
-    expected_pieces: int | None = None,
-    part: Column | int = 0,
-) -> DataFrame:
-    """Cut examples (``doc_id``, ``ids``, ``loss_mask``) into pieces and give each a place.
-
-    A piece has its ``start`` and ``length`` in an example of ``doc_tokens`` ids, its ``ids``,
-    ``loss_mask`` and ``loss_tokens``, and its ``offset`` in ``sequence_id``. Pieces are dealt into
-    pools by a hash, so no source or long example can crowd a task, and the result does not depend
-    on the input's order. ``expected_pieces`` saves the pass that counts them, and ``part`` tells
-    examples of one ``doc_id`` apart.
-
-    A null mask means that every id bears loss. An example without ids has no piece, and repeated
-    rows are each packed. Other columns are ignored.
-    """
-    pieces = _cut(examples, limits, part)
+def _pack(examples: DataFrame, limits: Limits, expected_pieces: int | None = None) -> DataFrame:
+    """Pack distinct examples that have a ``part``. ``expected_pieces`` saves a pass to count."""
+    pieces = _cut(examples, limits)
     pools = (pieces.count() if expected_pieces is None else expected_pieces) // POOL_PIECES + 1
     capacity = np.array(astuple(limits))
 
     def pack(pool: pa.RecordBatch) -> Columns:
-        pool = pool.sort_by([(name, "ascending") for name in (*_PIECE_KEY, "ids")])
+        pool = pool.sort_by([(name, "ascending") for name in _PIECE_KEY])
         lengths = pool["length"].to_numpy()
         demands = np.stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
         bins, offsets = place(demands, capacity)
@@ -146,6 +132,23 @@ def pack_examples(
     return map_groups(pooled, "pool", pack, _PIECES)
 
 
+def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Cut examples (``doc_id``, ``ids``, ``loss_mask``) into pieces and give each a place.
+
+    A piece has its ``start`` and ``length`` in an example of ``doc_tokens`` ids, its ``ids``,
+    ``loss_mask`` and ``loss_tokens``, and its ``offset`` in ``sequence_id``. Pieces are dealt into
+    pools by a hash, so no source, id or long example can crowd a task, and the result does not
+    depend on the input's order.
+
+    A null mask means that every id bears loss, and an example without ids has no piece. Repeated
+    rows are each packed, and numbered by ``part`` so that they spread over the pools too. A
+    ``doc_id`` may be null or shared. Other columns are ignored.
+    """
+    counted = examples.groupBy("doc_id", "ids", "loss_mask").count()
+    copies = explode_range(counted, F.lit(0), F.col("count") - 1, "part")
+    return _pack(materialize(copies), limits)
+
+
 def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """The rows with ``ids``, which end in ``end_id``, in place of their ``text``."""
 
@@ -167,10 +170,10 @@ def pack_documents(
     """
     texts = document_texts(docs)
     rows, size = corpus_size(texts)
-    no_mask = F.lit(None).cast("string")
-    examples = _encoded(texts, tokenizer, end_id).withColumn("loss_mask", no_mask)
+    whole_and_unmasked = {"part": F.lit(0), "loss_mask": F.lit(None).cast("string")}
+    examples = _encoded(texts, tokenizer, end_id).withColumns(whole_and_unmasked)
     longest = min(limits.tokens, limits.loss_tokens)
-    return pack_examples(examples, limits, rows + size // (_BYTES_PER_TOKEN * longest))
+    return _pack(examples, limits, rows + size // (_BYTES_PER_TOKEN * longest))
 
 
 def pack_conversations(
@@ -205,7 +208,7 @@ def pack_conversations(
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumns({"ids": _joined("turns.ids"), "loss_mask": F.array_join("turns.mask", "")})
     )
-    return pack_examples(materialize(examples.drop("turns")), limits, part=F.col("part"))
+    return _pack(materialize(examples.drop("turns")), limits)
 
 
 def assemble_sequences(pieces: DataFrame, width: int = 2048, pad_id: int = 0) -> DataFrame:

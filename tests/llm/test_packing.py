@@ -5,6 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from dialtide.llm import packing
 from dialtide.llm.corpus import read_corpus
 from dialtide.llm.encoding import tokenizer_path
 from dialtide.llm.packing import (
@@ -76,6 +77,18 @@ def test_odd_rows_and_no_rows_in_any_order(spark, rows):
     assert sorted(again.collect()) == sorted(pieces)
 
 
+@pytest.mark.parametrize(("doc_id", "variants"), [(1, 1), (1, 600), (None, 600)])
+def test_copies_and_examples_of_one_id_spread_over_the_pools(spark, monkeypatch, doc_id, variants):
+    monkeypatch.setattr(packing, "POOL_PIECES", 50)
+    rows = [(doc_id, (n % variants).to_bytes(4, "little"), None) for n in range(600)]
+    examples = spark.createDataFrame(rows, "doc_id long, ids binary, loss_mask string")
+    # With room for all examples in one sequence, each pool fills exactly one.
+    limits = Limits(segments=len(rows))
+    pieces = pack_examples(examples, limits).collect()
+    assert sorted(ids_of(pieces)) == sorted(n % variants for n in range(600))
+    assert max(map(len, sequences_within(pieces, limits).values())) < 100
+
+
 def test_only_answers_bear_loss(spark):
     # Chat turns made up for the test.
     turns = [
