@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dialtide.functions.numbers import as_column
+from dialtide.session import materialize
 
 # A bitmap goes to every task. It takes up to 16 MiB.
 _MAX_BITMAP_BITS = 1 << 27
@@ -37,9 +38,10 @@ def _bit(place: Column) -> Column:
 def may_occur(keys: DataFrame, column: str) -> Column:
     """A test of ``column`` that holds for every value it has in ``keys``, and for few others.
 
-    A bitmap marks the occupied stretches of the keys' range. Whole numbers stand for themselves, so
-    ids that rise with time are told apart however many there are. Other keys are hashed to three
-    bits, as in a Bloom filter, which works up to some tens of millions of them.
+    Each word of a bitmap covers a stretch of the keys' range. Whole numbers stand for themselves,
+    so ids that rise with time are told apart however many there are. Other keys are hashed, which
+    works up to some tens of millions of them. Unless there is a bit for every value, a key sets
+    three hashed bits of its word, as in a Bloom filter, so a stray key lets no neighbours in.
     """
     is_number = isinstance(keys.schema[column].dataType, IntegralType)
     number = F.col(column).cast("long") if is_number else F.xxhash64(column)
@@ -52,7 +54,8 @@ def may_occur(keys: DataFrame, column: str) -> Column:
     in_range = number.between(low, high)
     cell = F.when(in_range, F.shiftright(number, shift) - (low >> shift))
     word = F.shiftright(cell, 6).cast("int")
-    places = [cell] if is_number else [F.shiftright(number, bits) for bits in (0, 6, 12)]
+    hashed = F.xxhash64(number) if is_number else number
+    places = [F.shiftright(hashed, bits) for bits in (0, 6, 12)] if shift else [cell]
     mark = reduce(Column.bitwiseOR, map(_bit, places))
     blank = keys.sparkSession.range(((high >> shift) - (low >> shift)) // 64 + 1, numPartitions=1)
     bitmap = (
@@ -66,6 +69,13 @@ def may_occur(keys: DataFrame, column: str) -> Column:
     return in_range & (F.get(bitmap.scalar(), word).bitwiseAND(mark) == mark)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts the size of ``rows`` within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def narrowed_to(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, without a shuffle, most rows whose ``column`` is not in ``keys``.
 
@@ -73,13 +83,24 @@ def narrowed_to(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame
     go as the bitmap of :func:`may_occur`, which takes two more passes over them.
     """
     keys = keys.select(column)
-    size = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if fits_broadcast(keys):
         return lambda rows: rows.join(F.broadcast(keys), column, "left_semi").select(*rows.columns)
     test = may_occur(keys, column)
     return lambda rows: rows.where(test)
 
 
+def with_linked_part(rows: DataFrame, link: str, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows``, and little more of ``table`` than the rows whose ``id`` is their ``link``.
+
+    That reads ``rows`` several times, so they are stored first. A table that is within the
+    broadcast threshold would not be shuffled anyway, and both are then returned as they are.
+    """
+    if fits_broadcast(table):
+        return rows, table
+    rows = materialize(rows)
+    return rows, table.transform(narrowed_to(rows.select(F.col(link).alias("id")), "id"))
+
+
 @dataclass(frozen=True)
 class Ranges:
     """A few ranges that cover a set of whole numbers. File scans skip what lies between them."""

@@ -13,7 +13,7 @@ from dialtide.functions.periods import Period
 from dialtide.functions.text import blank_to_null, json_object, phone_suffix, placeholder_id
 from dialtide.operators.intervals import repeat_rows
 from dialtide.operators.joins import fan_out, keep_keys, lookup, split_join
-from dialtide.operators.key_filters import narrowed_to
+from dialtide.operators.key_filters import fits_broadcast, narrowed_to, with_linked_part
 from dialtide.operators.ranking import dense_rank
 from dialtide.session import materialize, side_by_side
 from dialtide.settings import AS_OF, CALLBACK_CAMPAIGN, CALLBACK_START, DRIVER_CALLER, HOME, Market
@@ -140,17 +140,17 @@ def counted_dials(
 
 
 class RequestingCalls:
-    """The calls in which ``requests`` were made, and a few others until they are joined to those.
+    """The calls in which ``requests`` were made.
 
     Other calls are filtered out at the scan, and copies of a row are merged before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, source: Source, requests: DataFrame):
-        self._spark, self._source = spark, source
-        self._narrow = narrowed_to(requests, "source_id")
+        self._spark, self._source, self._calls = spark, source, requests.select("source_id")
+        self._narrow = narrowed_to(self._calls, "source_id")
 
     def key_lists(self) -> DataFrame:
-        """The distinct lists of keys pressed in each call."""
+        """The distinct lists of keys pressed in each call, and in a few other calls."""
         return self._rows("abandoned_calls").select("source_id", "dtmf_inputs").distinct()
 
     def contexts(self) -> DataFrame:
@@ -162,7 +162,11 @@ class RequestingCalls:
         info = F.json_tuple(json_object("caller_info"), "user_city", "channel")
         codes = ["source_id", "order_id", "driver_id", "queue_name", "caller_type", "ivr"]
         responses = self._rows("caller_responses").select(*codes, info.alias("city", "channel"))
-        return _label_responses(self._spark, self._source, responses.distinct())
+        responses = responses.distinct()
+        if not fits_broadcast(self._calls):
+            # The few other calls that pass the scan's filter would ask for orders of any age.
+            responses = keep_keys(responses, self._calls, "source_id")
+        return _label_responses(self._spark, self._source, responses)
 
     def _rows(self, table: str) -> DataFrame:
         rows = read_table(self._spark, self._source, table)
@@ -171,11 +175,10 @@ class RequestingCalls:
 
 def _label_responses(spark: SparkSession, source: Source, responses: DataFrame) -> DataFrame:
     orders = read_table(spark, source, "delivery_orders").select(
-        F.col("id").alias("order_id"),
-        F.col("order_id").alias("crn"),
-        F.col("vehicle_id").alias("order_vehicle"),
-        "status",
+        "id", F.col("order_id").alias("crn"), F.col("vehicle_id").alias("order_vehicle"), "status"
     )
+    responses, orders = with_linked_part(responses, "order_id", orders)
+    orders = orders.withColumnRenamed("id", "order_id")
     drivers = read_table(spark, source, "drivers").select(
         F.col("id").alias("driver_id"), F.col("vehicle_id").alias("driver_vehicle")
     )
@@ -250,8 +253,7 @@ def callback_call_context(
     """The calls in which callbacks were asked for: city, menu, caller, order, vehicle and keys."""
     requests = callback_requests(spark, source, start=start, as_of=as_of)
     calls = RequestingCalls(spark, source, requests)
-    contexts = keep_keys(calls.contexts(), requests, "source_id")
-    return fan_out(materialize(contexts), calls.key_lists(), "source_id").select(
+    return fan_out(materialize(calls.contexts()), calls.key_lists(), "source_id").select(
         "source_id",
         "order_id",
         "driver_id",

@@ -13,7 +13,7 @@ from dialtide.functions.numbers import holds
 from dialtide.functions.text import json_text
 from dialtide.operators.aggregates import filtered_counts
 from dialtide.operators.joins import fallback_lookup, lookup, split_join
-from dialtide.operators.key_filters import narrowed_to
+from dialtide.operators.key_filters import narrowed_to, with_linked_part
 from dialtide.settings import NO_MENU, TWO_WHEELER
 from dialtide.sources.tables import Source, read_table
 
@@ -53,7 +53,8 @@ def _count_by_stage(spark: SparkSession, source: Source, unknown_label: str) ->
     responses = _of_cohort(
         spark, source, "caller_responses", "id", "order_id", stage.alias("vicinity")
     )
-    orders = read_table(spark, source, "delivery_orders")
+    orders = read_table(spark, source, "delivery_orders").select("id", *PLACEMENT)
+    responses, orders = with_linked_part(responses, "order_id", orders)
     return (
         place_responses(responses, orders, _cohort(spark, source).select("driver_id", *PLACEMENT))
         .groupBy(*PLACEMENT, "vicinity")

@@ -19,11 +19,14 @@ from dialtide.functions.periods import Period
 from dialtide.operators.aggregates import filtered_counts
 from dialtide.operators.intervals import hourly_concurrency
 from dialtide.operators.joins import lookup, split_join
+from dialtide.operators.key_filters import with_linked_part
 from dialtide.settings import MONTH_END, MONTH_START, TWO_WHEELER
 from dialtide.sources.tables import Source, read_legs, read_table
 
 MICROS_PER_MILLI = MILLIS_PER_SECOND = 1000
 
+_CALLER_IDS = ("order_id", "driver_id", "customer_id")
+
 
 def _handle_ms() -> Column:
     """Talk plus hold time; unknown if either is."""
@@ -32,9 +35,7 @@ def _handle_ms() -> Column:
 
 def _caller_segments() -> dict[str, Column]:
     """The overlapping segments of the cost report. ``or`` is order-related and ``nor`` is not."""
-    order, driver, customer = (
-        F.col(name).isNotNull() for name in ("order_id", "driver_id", "customer_id")
-    )
+    order, driver, customer = (F.col(name).isNotNull() for name in _CALLER_IDS)
     return {
         "total_inbound": F.lit(True),
         "or": order,
@@ -49,8 +50,14 @@ def _caller_segments() -> dict[str, Column]:
     }
 
 
+def _vehicles(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """The vehicle of each order, and of each driver."""
+    tables = ("delivery_orders", "drivers")
+    return [read_table(spark, source, table).select("id", "vehicle_id") for table in tables]
+
+
 def _handle_times(
-    spark: SparkSession, source: Source, responses: DataFrame, legs: DataFrame, *keys: str
+    responses: DataFrame, legs: DataFrame, orders: DataFrame, drivers: DataFrame, *keys: str
 ) -> DataFrame:
     """Per ``keys``, the sessions and average handle seconds of each segment.
 
@@ -58,11 +65,9 @@ def _handle_times(
     reduced to one row per session and multiplied, in place of pairing responses with legs.
     """
     segments, session = _caller_segments(), [*keys, "customer_crt_id"]
-    responses = responses.groupBy(*session, "order_id", "driver_id", "customer_id").count()
-    for table, role in (("delivery_orders", "order"), ("drivers", "driver")):
-        vehicles = read_table(spark, source, table).select(
-            F.col("id").alias(f"{role}_id"), F.col("vehicle_id").alias(f"{role}_vehicle")
-        )
+    responses = responses.groupBy(*session, *_CALLER_IDS).count()
+    for table, role in ((orders, "order"), (drivers, "driver")):
+        vehicles = table.withColumnsRenamed({"id": f"{role}_id", "vehicle_id": f"{role}_vehicle"})
         responses = lookup(responses, vehicles, f"{role}_id", spread_by="customer_crt_id")
     weights = responses.groupBy(*session).agg(
         *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in segments.items())
@@ -85,7 +90,11 @@ def handle_time_by_segment(
     """One row with the sessions and average handle seconds of ten caller segments, for costing."""
     period = Period(start, end, closed=True)
     responses = read_table(spark, source, "caller_responses", period)
-    return _handle_times(spark, source, responses, read_legs(spark, source, period))
+    orders, drivers = _vehicles(spark, source)
+    responses, orders = with_linked_part(
+        responses.select("customer_crt_id", *_CALLER_IDS), "order_id", orders
+    )
+    return _handle_times(responses, read_legs(spark, source, period), orders, drivers)
 
 
 def handle_time_by_month(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,7 +108,7 @@ def handle_time_by_month(spark: SparkSession, source: Source) -> DataFrame:
     )
     responses = read_table(spark, source, "caller_responses").withColumn("month", month)
     legs = read_legs(spark, source).withColumn("month", month)
-    return _handle_times(spark, source, responses, legs, "month")
+    return _handle_times(responses, legs, *_vehicles(spark, source), "month")
 
 
 def agent_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ from dialtide.settings import AS_OF
 from dialtide.sources.schemas import SCHEMAS
 from dialtide.sources.tables import read_table
 from dialtide.streaming.runtime import within_ranges
-from tests.support import rows_of
+from tests.support import assert_matches_statement, rows_of
 
 COPIES = 200_000
 
@@ -78,6 +78,9 @@ def with_earlier_years(rows, years):
         "calls_per_cancelled_order",
         "ticket_resolution",
         "escalated_case_comments",
+        "callback_call_context",
+        "callback_funnel",
+        "handle_time_by_segment",
     ],
 )
 def test_ten_more_years_of_history_are_hardly_shuffled(spark, sample, measure, name):
@@ -90,6 +93,25 @@ def test_ten_more_years_of_history_are_hardly_shuffled(spark, sample, measure, n
     assert after.shuffled < 1.5 * before.shuffled
 
 
+@pytest.mark.parametrize(
+    "name", ["cohort_calls_by_stage", "callback_call_context", "handle_time_by_segment"]
+)
+def test_orders_that_no_chosen_call_names_are_hardly_shuffled(spark, sample, measure, name):
+    more = frames(spark, sample)
+    more["delivery_orders"] = with_earlier_years(more["delivery_orders"], 10)
+    before, after = (measure(lambda: REPORTS[name](spark, source)) for source in (sample, more))
+    assert after.rows == before.rows
+    assert after.shuffled < 1.1 * before.shuffled
+
+
+@pytest.mark.parametrize(
+    "name", ["cohort_calls_by_stage", "callback_call_context", "handle_time_by_segment"]
+)
+def test_narrowing_the_orders_changes_no_result(spark, conf, any_source, name):
+    conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_statement(REPORTS[name](spark, any_source), any_source, name)
+
+
 @pytest.mark.parametrize(
     ("name", "options"),
     [
@@ -158,3 +180,9 @@ def test_key_filters_lose_no_key(spark, keys):
     others = spark.range(10_000).select(F.concat(F.lit("x"), "id").alias("id"))
     assert texts.where(may_occur(texts, "id")).count() == len(expected)
     assert others.where(may_occur(texts, "id")).count() < 1000
+
+
+def test_a_stray_key_does_not_let_its_neighbours_through(spark):
+    keys = spark.range(10**9, 10**9 + 100).union(spark.range(7, 8))
+    passed = rows_of(spark.range(10_000).where(may_occur(keys, "id")))
+    assert (7,) in passed and len(passed) < 20
