@@ -53,12 +53,12 @@ def pieces(text: Column | str, separator: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of letters, of any script, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
 
 
 def token_count(text: Column | str, separator: str) -> Column:
     """The number of separators plus one, so 1 for empty text."""
-    return F.regexp_count(text, F.lit(re.escape(separator))) + 1
+    return F.array_size(F.split(text, re.escape(separator)))
 
 
 def dtmf_steps(keys: Column | str) -> dict[str, Column]:
