@@ -150,8 +150,10 @@ def _near_repeats(
     )
     met = store(met.distinct())
     met = store(keep_keys(met, met.where("probing"), "bucket"))
+    # As a generated column, a line's hash cannot be inlined into every term of the filter.
     fetched = store(
         _lines(texts)
+        .withColumn("line", F.explode(F.array("line")))
         .where(may_occur(met, "line"))
         .groupBy("line", "text")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
