@@ -5,8 +5,9 @@ only the first bucket that it shares: first by its sketches, one byte per coordi
 are close enough, by its exact similarity. No pair is checked whose ends are already connected.
 
 Identical texts take part once. In a *crowded* bucket, a few pivots are compared with all members
-first, which unites a group of near copies of any size in linear work. Then the members that are
-outside the bucket's largest class are compared with all others, so no link is lost to the crowd.
+first, which unites a group of near copies of any size in linear work. A crowd of texts that merely
+share a template dissolves in linear work too, as each has too many shingles of its own. Whoever is
+then left outside the bucket's largest class is compared with all others, so no link is lost.
 """
 
 from dataclasses import dataclass
@@ -206,10 +207,9 @@ def _first_round(members: DataFrame) -> DataFrame:
     return members.where("probing").unionByName(chosen)
 
 
-def _second_round(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _second_round(crowds: DataFrame, classes: DataFrame) -> DataFrame:
     """The crowded buckets that still hold several classes; all probe but those of the commonest."""
-    crowded = members.where("crowded").withColumn("label", F.col("doc_id"))
-    members = relabel(crowded, "label", classes)
+    members = relabel(crowds.withColumn("label", F.col("doc_id")), "label", classes)
     mixed = (
         members.groupBy("bucket", "label")
         .count()
@@ -222,6 +222,50 @@ def _second_round(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The ``doc_id`` of each of ``texts`` that could be similar to one with another ``label``.
+
+    No similarity exceeds the share of a text's shingles that occur under another label at all.
+    """
+
+    def spell_out(batch: pa.RecordBatch) -> Columns:
+        shingles, counts = zip(*similarity.bags(batch["text"]))
+        owners = np.repeat(np.arange(len(batch)), [len(own) for own in shingles])
+        return {
+            "doc_id": batch["doc_id"].take(owners),
+            "label": batch["label"].take(owners),
+            "shingle": np.concatenate(shingles).view(np.int64),
+            "count": np.concatenate(counts),
+        }
+
+    shingles = map_batches(
+        texts.select("doc_id", "label", "text"),
+        spell_out,
+        "doc_id long, label long, shingle long, count long",
+    )
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared"))
+    ceiling = F.sum(F.when(F.col("shared"), F.col("count"))) / F.sum("count")
+    return (
+        lookup(shingles, store(spread.where("shared")), "shingle")
+        .groupBy("doc_id")
+        .agg(ceiling.alias("ceiling"))
+        .where(F.col("ceiling") >= similarity.threshold)
+        .select("doc_id")
+    )
+
+
+def _unsettled(
+    members: DataFrame, texts: DataFrame, classes: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The members of crowded buckets that may have a link which the pivots missed."""
+    mixed = store(_second_round(members.where("crowded"), classes))
+    if mixed.isEmpty():
+        return mixed
+    involved = relabel(keep_keys(texts, mixed, "doc_id"), "label", classes)
+    hopeful = store(_within_reach(involved, similarity, store))
+    return store(_second_round(keep_keys(mixed, hopeful, "doc_id"), classes))
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: its ``class_id``, the ``class_size``, and whether it is the one ``kept``.
 
@@ -244,7 +288,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
         classes = _classes(_first_round(members), candidates, similarity, store)
         labelled = relabel(labelled, "label", classes)
-        unsettled = store(_second_round(members, classes))
+        unsettled = _unsettled(members, candidates, classes, similarity, store)
         if not unsettled.isEmpty():
             involved = relabel(keep_keys(candidates, unsettled, "doc_id"), "label", classes)
             merged = _classes(unsettled, store(involved), similarity, store)

@@ -70,14 +70,40 @@ def test_the_threshold_chains_weights_and_odd_rows(spark):
     assert planted == [(0, 0), (1, 0), (2, 0), (3, 3), (10, 10), (11, 11), (12, 10)]
 
 
-def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
+@pytest.fixture
+def rounds(monkeypatch):
+    """Crowds every bucket, leaves it a single pivot, and notes who takes part in each round."""
+    compare, seen = near_dedup._classes, []
+
+    def note_and_compare(members, *arguments):
+        seen.append({doc_id for (doc_id,) in rows_of(members, "doc_id")})
+        return compare(members, *arguments)
+
     monkeypatch.setattr("dialtide.llm.tiles.BLOCK_BYTES", 6000)
     monkeypatch.setattr(near_dedup, "_PIVOTS", 0)
+    monkeypatch.setattr(near_dedup, "_classes", note_and_compare)
+    return seen
+
+
+def test_no_link_is_lost_in_crowded_buckets(spark, rounds):
     words = prose(2, 150)
     rows = [(n, edited(words, n, 2 if n < 25 else 1 + n % 4)) for n in range(50)]
     expected = brute_force(rows)
     assert 2 < len({class_id for _, class_id, *_ in expected}) < 25
     assert_rows(find_near_duplicates(frame(spark, rows)), expected)
+    assert len(rounds) == 2
+
+
+def test_texts_that_only_share_a_template_are_not_all_compared(spark, monkeypatch, rounds):
+    monkeypatch.setattr(near_dedup, "_first_round", lambda members: members.limit(0))
+    template, own = prose(3, 120), prose(4, 84)
+    rows = [(n, " ".join(template + prose(100 + n, 32))) for n in range(40)]
+    # With 200 and 160 shingles, these two are exactly at the threshold.
+    rows += [(50, " ".join(template + own)), (51, " ".join(template + own[:44]))]
+    expected = brute_force(rows)
+    assert expected[-1] == (51, 50, 2, False)
+    assert_rows(find_near_duplicates(frame(spark, rows)), expected)
+    assert rounds[1] == {50, 51}
 
 
 def test_no_rows(spark):
