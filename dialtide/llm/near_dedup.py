@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from dialtide.llm.arrays import as_lists, as_matrix, binary_runs, run_offsets, text_bytes
 from dialtide.llm.corpus import document_texts, read_corpus
 from dialtide.llm.darts import band_keys, dart_signatures
+from dialtide.llm.shared_keys import make_records, unshared_weights
 from dialtide.llm.tasks import Columns, map_batches
 from dialtide.llm.tiles import blocks_needed, make_tiles, map_tiles, tile_pairs
 from dialtide.llm.words import Words
 from dialtide.operators.graphs import connected_components, relabel
-from dialtide.operators.joins import keep_keys, lookup, split_join
+from dialtide.operators.joins import exclude_keys, keep_keys, lookup, split_join
 from dialtide.operators.ranking import top_per_key
 from dialtide.session import Store, keep_table, scratch_tables
 
@@ -90,6 +91,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
         offsets = np.arange(len(batch) + 1) * similarity.coordinates
         return {
             "size": pc.binary_length(batch["text"]),
+            "shingles": [own.sum() for own in counts],
             "buckets": as_lists(band_keys(signatures, similarity.bands)),
             "sketch": binary_runs(signatures.astype(np.uint8).ravel(), offsets),
         }
@@ -97,7 +99,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(
         texts.withColumn("digest", F.unhex(F.sha2("text", 256))),
         sign,
-        "doc_id long, digest binary, size long, buckets array<long>, sketch binary",
+        "doc_id long, digest binary, size long, shingles long, buckets array<long>, sketch binary",
         batch_bytes=_SIGNATURE_BATCH_BYTES,
     )
 
@@ -222,34 +224,22 @@ def _second_round(crowds: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The ``doc_id`` of each of ``texts`` that could be similar to one with another ``label``.
+def _out_of_reach(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` of each of ``texts`` that has too much of its own to be similar to another.
 
-    No similarity exceeds the share of a text's shingles that occur under another label at all.
+    No similarity exceeds the share of a text's shingles that occur in another text at all.
     """
 
-    def spell_out(batch: pa.RecordBatch) -> Columns:
+    def shingle_records(batch: pa.RecordBatch) -> np.ndarray:
         shingles, counts = zip(*similarity.bags(batch["text"]))
-        owners = np.repeat(np.arange(len(batch)), [len(own) for own in shingles])
-        return {
-            "doc_id": batch["doc_id"].take(owners),
-            "label": batch["label"].take(owners),
-            "shingle": np.concatenate(shingles).view(np.int64),
-            "count": np.concatenate(counts),
-        }
+        owners = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in shingles])
+        return make_records(np.concatenate(shingles), owners, np.concatenate(counts))
 
-    shingles = map_batches(
-        texts.select("doc_id", "label", "text"),
-        spell_out,
-        "doc_id long, label long, shingle long, count long",
-    )
-    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared"))
-    ceiling = F.sum(F.when(F.col("shared"), F.col("count"))) / F.sum("count")
+    expected = texts.agg(F.sum("shingles")).first()[0]
+    own = unshared_weights(texts.select("doc_id", "text"), shingle_records, expected)
     return (
-        lookup(shingles, store(spread.where("shared")), "shingle")
-        .groupBy("doc_id")
-        .agg(ceiling.alias("ceiling"))
-        .where(F.col("ceiling") >= similarity.threshold)
+        texts.join(own.withColumnRenamed("owner", "doc_id"), "doc_id")
+        .where((F.col("shingles") - F.col("weight")) / F.col("shingles") < similarity.threshold)
         .select("doc_id")
     )
 
@@ -261,9 +251,8 @@ def _unsettled(
     mixed = store(_second_round(members.where("crowded"), classes))
     if mixed.isEmpty():
         return mixed
-    involved = relabel(keep_keys(texts, mixed, "doc_id"), "label", classes)
-    hopeful = store(_within_reach(involved, similarity, store))
-    return store(_second_round(keep_keys(mixed, hopeful, "doc_id"), classes))
+    loners = store(_out_of_reach(keep_keys(texts, mixed, "doc_id"), similarity))
+    return store(_second_round(exclude_keys(mixed, loners, "doc_id"), classes))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -24,6 +24,7 @@ RECORDS_PER_SHARD = 1_000_000
 
 # ``detail`` is the caller's own; of an owner's records of one key, that with the least one stays.
 RECORD = np.dtype([("key", "<i8"), ("owner", "<i8"), ("detail", "<i4")])
+_PARCELS = "shard long, parcel binary"
 
 
 def make_records(keys: np.ndarray, owners: np.ndarray, details: np.ndarray | int) -> np.ndarray:
@@ -44,16 +45,11 @@ def _sort_out(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.concatenate([by_key[~repeats], rest[leads]])), rest[has_company(leads)]
 
 
-def _parcels(records: np.ndarray, routes: np.ndarray, shards: int) -> Columns:
+def _wrap(records: np.ndarray, chosen: np.ndarray, routes: np.ndarray, shards: int) -> Columns:
     """One parcel per shard, its bytes transposed so that the shuffle's compression can bite."""
-    least, shared = _sort_out(records)
-    leads = begins_run(records["key"][shared])
-    salts = mix(records["owner"][shared][leads])[np.cumsum(leads) - 1]
-    shard = np.concatenate([routes[least], mix(routes[shared] + salts)]) % np.uint64(shards)
-    shard = shard.astype(np.min_scalar_type(shards))
+    shard = (routes % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
-    table = records.view(np.uint8).reshape(-1, RECORD.itemsize)
-    sent = table.take(np.concatenate([least, shared])[order], axis=0)
+    sent = records.view(np.uint8).reshape(-1, RECORD.itemsize).take(chosen[order], axis=0)
     starts = np.flatnonzero(begins_run(shard[order]))
     return {
         "shard": shard[order[starts]],
@@ -61,13 +57,29 @@ def _parcels(records: np.ndarray, routes: np.ndarray, shards: int) -> Columns:
     }
 
 
-def _groups(parcels: pa.Array) -> np.ndarray:
+def _unwrap(parcels: pa.Array) -> np.ndarray:
     parts = [np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels]
     table = np.concatenate([part.reshape(RECORD.itemsize, -1).T for part in parts])
-    records = np.ascontiguousarray(table).reshape(-1).view(RECORD)
+    return np.ascontiguousarray(table).reshape(-1).view(RECORD)
+
+
+def _parcels(records: np.ndarray, routes: np.ndarray, shards: int) -> Columns:
+    least, shared = _sort_out(records)
+    leads = begins_run(records["key"][shared])
+    salts = mix(records["owner"][shared][leads])[np.cumsum(leads) - 1]
+    routes = np.concatenate([routes[least], mix(routes[shared] + salts)])
+    return _wrap(records, np.concatenate([least, shared]), routes, shards)
+
+
+def _groups(parcels: pa.Array) -> np.ndarray:
+    records = _unwrap(parcels)
     return records[_sort_out(records)[1]]
 
 
+def _shards_for(rows: DataFrame, expected_records: int) -> int:
+    return max(shuffle_partitions(rows.sparkSession), expected_records // RECORDS_PER_SHARD)
+
+
 def shared_keys(
     rows: DataFrame,
     extract: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
@@ -81,8 +93,42 @@ def shared_keys(
     that chooses its key's home shard. The rows of a partition must come in a fixed order, so that a
     repeated task forms the same batches.
     """
-    shards = max(shuffle_partitions(rows.sparkSession), expected_records // RECORDS_PER_SHARD)
-    parcels = map_batches(
-        rows, lambda batch: _parcels(*extract(batch), shards), "shard long, parcel binary"
-    )
+    shards = _shards_for(rows, expected_records)
+    parcels = map_batches(rows, lambda batch: _parcels(*extract(batch), shards), _PARCELS)
     return map_groups(parcels, "shard", lambda shard: report(_groups(shard["parcel"])), schema)
+
+
+def _once_each(records: np.ndarray) -> np.ndarray:
+    """One record per key, which keeps its detail only if the key had no other."""
+    _, first, copies = np.unique(records["key"], return_index=True, return_counts=True)
+    distinct = records[first]
+    distinct["detail"][copies > 1] = 0
+    return distinct
+
+
+def unshared_weights(
+    rows: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray], expected_records: int
+) -> DataFrame:
+    """The summed ``weight`` of the keys that an ``owner`` has to itself; no row if it has none.
+
+    ``extract`` gives a record per key and owner of a batch, with a positive weight as its detail. A
+    batch sends each key once, so a key that very many owners have crowds no shard.
+    """
+    shards = _shards_for(rows, expected_records)
+
+    def to_keys(batch: pa.RecordBatch) -> Columns:
+        records = _once_each(extract(batch))
+        return _wrap(records, np.arange(len(records)), mix(records["key"]), shards)
+
+    def to_owners(shard: pa.RecordBatch) -> Columns:
+        records = _once_each(_unwrap(shard["parcel"]))
+        alone = np.flatnonzero(records["detail"])
+        return _wrap(records, alone, mix(records["owner"][alone]), shards)
+
+    def add_up(shard: pa.RecordBatch) -> Columns:
+        records = _unwrap(shard["parcel"])
+        owners, place = np.unique(records["owner"], return_inverse=True)
+        return {"owner": owners, "weight": np.bincount(place, records["detail"]).astype(np.int64)}
+
+    unshared = map_groups(map_batches(rows, to_keys, _PARCELS), "shard", to_owners, _PARCELS)
+    return map_groups(unshared, "shard", add_up, "owner long, weight long")
